@@ -1,0 +1,19 @@
+"""Reference SQL for queries whose result plain SQL can state.
+
+Each ``sql/<name>.sql`` file computes the named query over the raw tables
+registered as views under their own names (DuckDB dialect).  Tests run the
+file and compare its rows with the Spark job's.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+
+
+def load_sql(name: str) -> str:
+    return (SQL_DIR / f"{name}.sql").read_text()
+
+
+ORACLE_SQL: dict[str, str] = {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
