@@ -1,19 +1,35 @@
 """Reference SQL for queries whose result plain SQL can state.
 
-Each ``sql/<name>.sql`` file computes the named query over the raw tables
-registered as views under their own names (DuckDB dialect).  Tests run the
-file and compare its rows with the Spark job's.
+``sql/_lake.sql`` defines the lake's shared tables as common table
+expressions over the raw tables (DuckDB dialect, tables registered as views
+under their own names).  Each ``sql/<name>.sql`` file holds the final query
+of one job, optionally preceded by further definitions of its own.  Tests run
+the composed text and compare its rows with the Spark job's.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
+_DEFINITION = re.compile(r"^\s*\w+\s+AS\s*\(", re.IGNORECASE)
+
+
+def _strip_comments(text: str) -> str:
+    return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
+
+
+def compose(body: str, shared: str | None = None) -> str:
+    """Prefix a query with the shared definitions."""
+    shared = _strip_comments(shared if shared is not None else (SQL_DIR / "_lake.sql").read_text()).strip()
+    body = _strip_comments(body).strip()
+    joiner = ",\n" if _DEFINITION.match(body) else "\n"
+    return f"WITH {shared}{joiner}{body}"
 
 
 def load_sql(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text()
+    return compose((SQL_DIR / f"{name}.sql").read_text())
 
 
-ORACLE_SQL: dict[str, str] = {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+ORACLE_SQL: dict[str, str] = {p.stem: load_sql(p.stem) for p in sorted(SQL_DIR.glob("[!_]*.sql"))}

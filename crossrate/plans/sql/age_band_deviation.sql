@@ -1,0 +1,2 @@
+-- age_band_deviation
+SELECT * FROM age_band_deviation

@@ -1,0 +1,6 @@
+-- age_gradient
+SELECT age_code, age_band, count(*) AS ratings, count(DISTINCT tconst) AS titles, round(avg(rating), 3) AS raw_mean,
+  round(avg(rating - title_mean), 3) AS deviation,
+  round(avg(rating - title_mean) FILTER (WHERE gender = 'F'), 3) AS deviation_f,
+  round(avg(rating - title_mean) FILTER (WHERE gender = 'M'), 3) AS deviation_m
+FROM panel_centered GROUP BY age_code, age_band

@@ -1,0 +1,6 @@
+-- arbitration_report
+SELECT b.tconst, b.primary_id, b.secondary_id, v.tmdb_id AS winner_id,
+  CASE WHEN v.method = 'nao_validado' THEN 'neither' WHEN v.tmdb_id = b.primary_id THEN 'primary'
+       WHEN v.tmdb_id = b.secondary_id THEN 'secondary' ELSE 'other' END AS right_source
+FROM bridge_full b JOIN verified_bridge v ON v.tconst = b.tconst
+WHERE b.primary_id IS NOT NULL AND b.secondary_id IS NOT NULL AND b.primary_id <> b.secondary_id

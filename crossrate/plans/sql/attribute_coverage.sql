@@ -1,0 +1,12 @@
+-- attribute_coverage
+SELECT *, (((2000 * (with_record) + (titles)) // (2 * (titles))) / 10.0) AS pct_record, (((2000 * (with_country) + (titles)) // (2 * (titles))) / 10.0) AS pct_country,
+  (((2000 * (with_rating_br) + (titles)) // (2 * (titles))) / 10.0) AS pct_rating_br, (((2000 * (with_cert_us) + (titles)) // (2 * (titles))) / 10.0) AS pct_cert_us FROM (
+  SELECT 'total' AS grouping, NULL::INTEGER AS decade, count(*) AS titles, count(r.tconst) AS with_record, count(*) FILTER (WHERE len(r.production_countries) > 0) AS with_country,
+  count(*) FILTER (WHERE len(r.production_countries) = 1) AS one_country, count(r.cert_br) AS with_cert_br,
+  count(r.rating_br) AS with_rating_br, count(*) FILTER (WHERE r.rating_br IS NOT NULL AND r.cert_br_type IN (2, 3)) AS cinema_rating_br,
+  count(r.cert_us) AS with_cert_us, count(*) FILTER (WHERE r.cert_br IS NULL AND r.cert_us IS NOT NULL) AS only_cert_us FROM population p LEFT JOIN verified_records r ON r.tconst = p.tconst
+  UNION ALL
+  SELECT 'decade', p.decade, count(*) AS titles, count(r.tconst) AS with_record, count(*) FILTER (WHERE len(r.production_countries) > 0) AS with_country,
+  count(*) FILTER (WHERE len(r.production_countries) = 1) AS one_country, count(r.cert_br) AS with_cert_br,
+  count(r.rating_br) AS with_rating_br, count(*) FILTER (WHERE r.rating_br IS NOT NULL AND r.cert_br_type IN (2, 3)) AS cinema_rating_br,
+  count(r.cert_us) AS with_cert_us, count(*) FILTER (WHERE r.cert_br IS NULL AND r.cert_us IS NOT NULL) AS only_cert_us FROM population p LEFT JOIN verified_records r ON r.tconst = p.tconst GROUP BY p.decade)

@@ -1,0 +1,7 @@
+-- balanced_panel_drift
+r AS (SELECT * FROM (SELECT d.tconst, d.rating_year - p.year AS distance, d.mean_rating - d.title_mean AS deviation,
+   CASE WHEN p.vote_rank >= 0.75 THEN 'canon' ELSE 'other' END AS canon_group
+ FROM drift d JOIN population p ON p.tconst = d.tconst WHERE d.n_ratings >= 30 AND d.rating_year - p.year >= 0) WHERE distance <= 10)
+SELECT distance, canon_group, count(DISTINCT tconst) AS n_titles, avg(deviation) AS mean_deviation
+FROM r WHERE tconst IN (SELECT tconst FROM r GROUP BY tconst HAVING count(DISTINCT distance) = 11)
+GROUP BY distance, canon_group

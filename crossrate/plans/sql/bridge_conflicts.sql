@@ -1,0 +1,6 @@
+-- bridge_conflicts
+SELECT b.tconst,
+  CASE WHEN b.method = 'divergente' AND coalesce(n.n, 0) > 1 THEN 'both' WHEN b.method = 'divergente' THEN 'conflict' ELSE 'shared_slug' END AS kind,
+  b.primary_id, b.secondary_id, b.slug, n.n AS n_titles_on_slug
+FROM bridge_full b LEFT JOIN (SELECT slug, count(*) AS n FROM bridge_full WHERE slug IS NOT NULL GROUP BY slug) n ON n.slug = b.slug
+WHERE b.method = 'divergente' OR coalesce(n.n, 0) > 1

@@ -1,0 +1,4 @@
+-- bridge_method_shares
+SELECT stage, method, titles, (((2000 * (titles) + (sum(titles) OVER (PARTITION BY stage))) // (2 * (sum(titles) OVER (PARTITION BY stage)))) / 10.0) AS pct FROM (
+  SELECT 'before' AS stage, method, count(*) AS titles FROM bridge GROUP BY method
+  UNION ALL SELECT 'after', method, count(*) FROM verified_bridge GROUP BY method)

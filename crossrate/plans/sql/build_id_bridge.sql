@@ -1,0 +1,2 @@
+-- build_id_bridge
+SELECT * FROM bridge

@@ -1,0 +1,2 @@
+-- build_population
+SELECT tconst, title, original_title, year, decade, runtime, genres, vote_rank FROM population

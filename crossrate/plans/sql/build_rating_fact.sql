@@ -1,0 +1,2 @@
+-- build_rating_fact
+SELECT * FROM rating_fact

@@ -1,0 +1,3 @@
+-- build_segment_fact
+SELECT tconst, age_band, age_code, gender, avg(rating::DOUBLE) AS mean_rating, count(*) AS n_ratings,
+  DATE '2003-02-28' AS collected_on, 'janela' AS measure FROM panel_rated GROUP BY tconst, age_band, age_code, gender

@@ -1,0 +1,3 @@
+-- canon_trend
+SELECT p.decade, n.source, count(*) AS n, avg(n.score) AS mean_score, avg(n.z) AS mean_z
+FROM normalized n JOIN population p ON p.tconst = n.tconst WHERE p.vote_rank >= 0.75 GROUP BY p.decade, n.source

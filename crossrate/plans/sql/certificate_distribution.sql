@@ -1,0 +1,4 @@
+-- certificate_distribution
+SELECT rating_br, CASE WHEN rating_br = 'L' THEN 0 ELSE rating_br::INTEGER END AS sort_order, count(*) AS titles,
+  (((2000 * (count(*)) + (sum(count(*)) OVER ())) // (2 * (sum(count(*)) OVER ()))) / 10.0) AS pct, count(*) FILTER (WHERE cert_br_type IN (2, 3)) AS cinema
+FROM verified_records WHERE rating_br IS NOT NULL GROUP BY rating_br

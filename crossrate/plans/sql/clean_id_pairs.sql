@@ -1,0 +1,2 @@
+-- clean_id_pairs
+SELECT * FROM clean_pairs

@@ -1,0 +1,10 @@
+-- coverage_crosstab
+SELECT decade, col_kind, col_value, count(*) AS titles, count(*) < 30 AS small,
+  count(*) FILTER (WHERE has_30) AS has_30, count(*) FILTER (WHERE has_100) AS has_100,
+  (((2000 * (count(*) FILTER (WHERE has_30)) + (count(*))) // (2 * (count(*)))) / 10.0) AS pct_30, (((2000 * (count(*) FILTER (WHERE has_100)) + (count(*))) // (2 * (count(*)))) / 10.0) AS pct_100
+FROM (SELECT f.decade, 'vote_band' AS col_kind, f.vote_band AS col_value, f.has_30, f.has_100 FROM link_flags f
+      UNION ALL
+      SELECT f.decade, 'quartile', CASE WHEN p.vote_rank >= 0.75 THEN 'q4 top 25%' WHEN p.vote_rank >= 0.5 THEN 'q3'
+                                        WHEN p.vote_rank >= 0.25 THEN 'q2' ELSE 'q1 base 25%' END, f.has_30, f.has_100
+      FROM link_flags f JOIN population p ON p.tconst = f.tconst)
+GROUP BY decade, col_kind, col_value

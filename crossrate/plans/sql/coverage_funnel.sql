@@ -1,0 +1,6 @@
+-- coverage_funnel
+SELECT grouping, group_value, titles, has_slug, in_catalog, has_1, has_30, has_100,
+  (((2000 * (has_slug) + (titles)) // (2 * (titles))) / 10.0) AS pct_slug, (((2000 * (in_catalog) + (titles)) // (2 * (titles))) / 10.0) AS pct_catalog, (((2000 * (has_30) + (titles)) // (2 * (titles))) / 10.0) AS pct_30, (((2000 * (has_100) + (titles)) // (2 * (titles))) / 10.0) AS pct_100
+FROM (SELECT 'total' AS grouping, NULL::VARCHAR AS group_value, count(*) AS titles, count(*) FILTER (WHERE has_slug) AS has_slug, count(*) FILTER (WHERE in_catalog) AS in_catalog, count(*) FILTER (WHERE has_1) AS has_1, count(*) FILTER (WHERE has_30) AS has_30, count(*) FILTER (WHERE has_100) AS has_100 FROM link_flags
+      UNION ALL SELECT 'decade', decade::VARCHAR, count(*) AS titles, count(*) FILTER (WHERE has_slug) AS has_slug, count(*) FILTER (WHERE in_catalog) AS in_catalog, count(*) FILTER (WHERE has_1) AS has_1, count(*) FILTER (WHERE has_30) AS has_30, count(*) FILTER (WHERE has_100) AS has_100 FROM link_flags GROUP BY decade
+      UNION ALL SELECT 'vote_band', vote_band, count(*) AS titles, count(*) FILTER (WHERE has_slug) AS has_slug, count(*) FILTER (WHERE in_catalog) AS in_catalog, count(*) FILTER (WHERE has_1) AS has_1, count(*) FILTER (WHERE has_30) AS has_30, count(*) FILTER (WHERE has_100) AS has_100 FROM link_flags GROUP BY vote_band)

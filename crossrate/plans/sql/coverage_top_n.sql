@@ -1,0 +1,6 @@
+-- coverage_top_n
+SELECT decade, count(*) AS titles, count(*) FILTER (WHERE rk <= 200) AS top_titles,
+  (((2000 * (count(*) FILTER (WHERE has_30)) + (count(*))) // (2 * (count(*)))) / 10.0) AS pct_30_all, (((2000 * (count(*) FILTER (WHERE has_100)) + (count(*))) // (2 * (count(*)))) / 10.0) AS pct_100_all,
+  (((2000 * (count(*) FILTER (WHERE rk <= 200 AND has_30)) + (count(*) FILTER (WHERE rk <= 200))) // (2 * (count(*) FILTER (WHERE rk <= 200)))) / 10.0) AS pct_30_top,
+  (((2000 * (count(*) FILTER (WHERE rk <= 200 AND has_100)) + (count(*) FILTER (WHERE rk <= 200))) // (2 * (count(*) FILTER (WHERE rk <= 200)))) / 10.0) AS pct_100_top
+FROM (SELECT *, row_number() OVER (PARTITION BY decade ORDER BY numVotes DESC, tconst) AS rk FROM link_flags) GROUP BY decade

@@ -1,0 +1,4 @@
+-- decade_profile
+SELECT (startYear // 10) * 10 AS decade, count(*) AS films, round(avg(averageRating::DOUBLE), 2) AS mean_score,
+  round(avg(numVotes::DOUBLE), 0) AS mean_votes, median(numVotes::DOUBLE) AS median_votes
+FROM movies WHERE numVotes >= 1000 AND startYear IS NOT NULL AND startYear >= 1920 GROUP BY 1

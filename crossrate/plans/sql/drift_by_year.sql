@@ -1,0 +1,4 @@
+-- drift_by_year
+SELECT rating_year, count(*) AS titles, sum(n_ratings)::BIGINT AS ratings,
+  count(*) FILTER (WHERE n_ratings >= 30) AS titles_30, count(*) FILTER (WHERE n_ratings >= 100) AS titles_100
+FROM drift GROUP BY rating_year

@@ -1,0 +1,6 @@
+-- drift_curve
+SELECT distance, canon_group, count(DISTINCT tconst) AS n_titles,
+  CASE WHEN count(DISTINCT tconst) >= 30 THEN avg(deviation) END AS mean_deviation
+FROM (SELECT d.tconst, d.rating_year - p.year AS distance, d.mean_rating - d.title_mean AS deviation,
+   CASE WHEN p.vote_rank >= 0.75 THEN 'canon' ELSE 'other' END AS canon_group
+ FROM drift d JOIN population p ON p.tconst = d.tconst WHERE d.n_ratings >= 30 AND d.rating_year - p.year >= 0) GROUP BY distance, canon_group

@@ -1,0 +1,11 @@
+-- duplicate_causes
+SELECT side, cause, count(*) AS keys, sum(n)::BIGINT AS rows FROM (
+  SELECT 'imdb' AS side, CASE WHEN s > 1 AND t > 1 THEN 'slug and tmdb differ' WHEN s > 1 THEN 'slug differs'
+                              WHEN t > 1 THEN 'tmdb differs' ELSE 'identical rows' END AS cause, n
+  FROM (SELECT imdb_id, count(*) AS n, count(DISTINCT letterboxd_slug) AS s, count(DISTINCT tmdb_id) AS t
+        FROM id_pairs_typed WHERE imdb_id IS NOT NULL GROUP BY imdb_id HAVING count(*) > 1)
+  UNION ALL
+  SELECT 'slug', CASE WHEN i > 1 THEN 'different imdb' ELSE 'same imdb' END, n
+  FROM (SELECT letterboxd_slug, count(*) AS n, count(DISTINCT imdb_id) AS i
+        FROM id_pairs_typed WHERE letterboxd_slug IS NOT NULL GROUP BY letterboxd_slug HAVING count(*) > 1))
+GROUP BY side, cause

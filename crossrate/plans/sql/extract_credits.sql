@@ -1,0 +1,2 @@
+-- extract_credits
+SELECT tconst_esperado, tmdb_id, directors[1] AS director, directors, top_cast FROM parsed

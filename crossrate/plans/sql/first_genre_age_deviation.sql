@@ -1,0 +1,7 @@
+-- first_genre_age_deviation
+g AS (
+  SELECT split_part(p.genres, ',', 1) AS genre, a.* FROM age_band_deviation a JOIN population p ON p.tconst = a.tconst
+  WHERE p.genres IS NOT NULL),
+c AS (SELECT genre, age_code, age_band, count(DISTINCT tconst) AS n_titles, sum(n_ratings)::BIGINT AS n_ratings, avg(mean_deviation) AS mean_deviation
+      FROM g GROUP BY genre, age_code, age_band)
+SELECT * FROM c WHERE genre IN (SELECT genre FROM c GROUP BY genre HAVING min(n_titles) >= 30)

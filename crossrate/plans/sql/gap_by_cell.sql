@@ -1,0 +1,4 @@
+-- gap_by_cell
+SELECT 'imdb_letterboxd' AS pair, decade, quartile, count(*) AS n, avg(gap_z) AS mean_gap, count(*) < 30 AS small
+FROM (SELECT x.*, p.decade, p.vote_rank, p.runtime, CASE WHEN p.vote_rank >= 0.75 THEN 'q4' WHEN p.vote_rank >= 0.5 THEN 'q3' WHEN p.vote_rank >= 0.25 THEN 'q2' ELSE 'q1' END AS quartile
+  FROM pairs x JOIN population p ON p.tconst = x.tconst WHERE x.source_a = 'imdb' AND x.source_b = 'letterboxd') GROUP BY decade, quartile

@@ -1,0 +1,7 @@
+-- genre_age_deviation
+g AS (
+  SELECT trim(unnest(string_split(p.genres, ','))) AS genre, a.* FROM age_band_deviation a JOIN population p ON p.tconst = a.tconst
+  WHERE a.n_ratings >= 10),
+c AS (SELECT genre, age_code, age_band, count(DISTINCT tconst) AS n_titles, sum(n_ratings)::BIGINT AS n_ratings, avg(mean_deviation) AS mean_deviation
+      FROM g WHERE genre IS NOT NULL GROUP BY genre, age_code, age_band)
+SELECT * FROM c WHERE genre IN (SELECT genre FROM c GROUP BY genre HAVING min(n_titles) >= 50)

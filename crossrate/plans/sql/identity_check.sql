@@ -1,0 +1,4 @@
+-- identity_check
+SELECT tconst_esperado, tmdb_id, imdb_id, title, release_date,
+  CASE WHEN imdb_id IS NULL THEN 'missing' ELSE 'different' END AS outcome
+FROM parsed WHERE imdb_id IS DISTINCT FROM tconst_esperado

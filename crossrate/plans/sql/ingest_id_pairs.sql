@@ -1,0 +1,2 @@
+-- ingest_id_pairs
+SELECT * FROM id_pairs_typed

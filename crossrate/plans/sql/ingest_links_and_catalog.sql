@@ -1,0 +1,2 @@
+-- ingest_links_and_catalog
+SELECT f.film_id, f.film_name, f.year, f.poster_url, coalesce(v.n_slug_ratings, 0) AS n_ratings FROM slug_films f LEFT JOIN slug_volume v ON v.slug = f.film_id

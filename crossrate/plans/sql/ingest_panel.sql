@@ -1,0 +1,2 @@
+-- ingest_panel
+SELECT u.*, (SELECT count(*) FROM panel_ratings r WHERE r.user_id = u.user_id) AS n_ratings FROM panel_users u

@@ -1,0 +1,2 @@
+-- ingest_timed_ratings
+SELECT movieId, rating_year, n_ratings, mean_rating FROM timed_rollup

@@ -1,0 +1,2 @@
+-- ingest_title_dump
+SELECT b.*, r.averageRating, r.numVotes FROM title_basics b LEFT JOIN title_ratings r ON r.tconst = b.tconst

@@ -1,0 +1,7 @@
+-- key_profile
+SELECT count(*) AS rows, count(DISTINCT imdb_id) AS distinct_imdb, count(DISTINCT letterboxd_slug) AS distinct_slug,
+  count(DISTINCT lower(letterboxd_slug)) AS distinct_slug_lower, count(DISTINCT (imdb_id, letterboxd_slug)) AS distinct_pairs,
+  count(*) FILTER (WHERE imdb_id IS NULL) AS imdb_null,
+  count(*) FILTER (WHERE imdb_id IS NOT NULL AND NOT regexp_full_match(imdb_id, 'tt[0-9]+')) AS imdb_not_tt,
+  count(*) FILTER (WHERE letterboxd_slug IS NULL) AS slug_null, count(*) FILTER (WHERE letterboxd_slug = 'null') AS slug_literal_null
+FROM id_pairs_typed

@@ -1,0 +1,7 @@
+-- link_coverage
+SELECT *, (((2000 * (linked) + (titles)) // (2 * (titles))) / 10.0) AS pct_linked FROM (
+  SELECT 'total' AS grouping, NULL::VARCHAR AS band, count(*) AS titles, count(l.tconst) AS linked, count(l.tmdbId) AS with_provider_id,
+  count(*) FILTER (WHERE l.tmdbId IS NULL) AS needs_lookup, count(*) FILTER (WHERE s.in_catalog) AS via_slug FROM link_flags f LEFT JOIN links l ON l.tconst = f.tconst LEFT JOIN slug_per_title s ON s.tconst = f.tconst
+  UNION ALL
+  SELECT 'vote_band', f.vote_band, count(*) AS titles, count(l.tconst) AS linked, count(l.tmdbId) AS with_provider_id,
+  count(*) FILTER (WHERE l.tmdbId IS NULL) AS needs_lookup, count(*) FILTER (WHERE s.in_catalog) AS via_slug FROM link_flags f LEFT JOIN links l ON l.tconst = f.tconst LEFT JOIN slug_per_title s ON s.tconst = f.tconst GROUP BY f.vote_band)

@@ -1,0 +1,2 @@
+-- link_flags
+SELECT tconst, decade, vote_band, has_slug, in_catalog, has_1, has_30, has_100, n_slug_ratings FROM link_flags

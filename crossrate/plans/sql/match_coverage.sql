@@ -1,0 +1,16 @@
+-- match_coverage
+SELECT *, (((2000 * (m100) + (titles)) // (2 * (titles))) / 10.0) AS pct_100 FROM (
+  SELECT 'band' AS grouping, CASE WHEN m.numVotes >= 100000 THEN 'a. 100k+' WHEN m.numVotes >= 25000 THEN 'b. 25k-100k'
+         WHEN m.numVotes >= 5000 THEN 'c. 5k-25k' ELSE 'd. 1k-5k' END AS group_value, count(*) AS titles, count(x.tconst) AS matched, count(*) FILTER (WHERE x.n_ratings >= 30) AS m30, count(*) FILTER (WHERE x.n_ratings >= 100) AS m100, count(*) FILTER (WHERE x.n_ratings >= 1000) AS m1000
+  FROM movies m LEFT JOIN (SELECT m.tconst, m.numVotes, m.startYear AS year, f.film_id, coalesce(v.n_slug_ratings, 0) AS n_ratings
+  FROM movies m JOIN slug_films f ON lower(f.film_name) = lower(m.primaryTitle) AND f.year = m.startYear
+  LEFT JOIN slug_volume v ON v.slug = f.film_id
+  WHERE m.numVotes >= 1000
+  QUALIFY row_number() OVER (PARTITION BY m.tconst ORDER BY coalesce(v.n_slug_ratings, 0) DESC, f.film_id) = 1) x ON x.tconst = m.tconst WHERE m.numVotes >= 1000 GROUP BY 2
+  UNION ALL
+  SELECT 'decade', ((m.startYear // 10) * 10)::VARCHAR, count(*) AS titles, count(x.tconst) AS matched, count(*) FILTER (WHERE x.n_ratings >= 30) AS m30, count(*) FILTER (WHERE x.n_ratings >= 100) AS m100, count(*) FILTER (WHERE x.n_ratings >= 1000) AS m1000
+  FROM movies m LEFT JOIN (SELECT m.tconst, m.numVotes, m.startYear AS year, f.film_id, coalesce(v.n_slug_ratings, 0) AS n_ratings
+  FROM movies m JOIN slug_films f ON lower(f.film_name) = lower(m.primaryTitle) AND f.year = m.startYear
+  LEFT JOIN slug_volume v ON v.slug = f.film_id
+  WHERE m.numVotes >= 1000
+  QUALIFY row_number() OVER (PARTITION BY m.tconst ORDER BY coalesce(v.n_slug_ratings, 0) DESC, f.film_id) = 1) x ON x.tconst = m.tconst WHERE m.numVotes >= 1000 GROUP BY 2)

@@ -1,0 +1,3 @@
+-- multi_valid_candidates
+SELECT v.tconst, p.title, v.old_id, v.tmdb_id AS chosen_id, v.candidates
+FROM verified_bridge v JOIN population p ON p.tconst = v.tconst WHERE v.n_valid > 1

@@ -1,0 +1,6 @@
+-- name_year_match
+SELECT * FROM (SELECT m.tconst, m.numVotes, m.startYear AS year, f.film_id, coalesce(v.n_slug_ratings, 0) AS n_ratings
+  FROM movies m JOIN slug_films f ON lower(f.film_name) = lower(m.primaryTitle) AND f.year = m.startYear
+  LEFT JOIN slug_volume v ON v.slug = f.film_id
+  WHERE m.numVotes >= 1000
+  QUALIFY row_number() OVER (PARTITION BY m.tconst ORDER BY coalesce(v.n_slug_ratings, 0) DESC, f.film_id) = 1)

@@ -1,0 +1,2 @@
+-- normalize_scores
+SELECT tconst, source, score, votes, scale_min, scale_max, z, pct FROM normalized

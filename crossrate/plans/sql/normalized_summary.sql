@@ -1,0 +1,3 @@
+-- normalized_summary
+SELECT source, count(*) AS n, round(avg(score), 3) AS mean_score, round(stddev_samp(score), 3) AS sd_score,
+  round(min(z), 2) AS z_min, round(max(z), 2) AS z_max FROM normalized GROUP BY source

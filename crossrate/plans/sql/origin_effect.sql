@@ -1,0 +1,9 @@
+-- origin_effect
+SELECT origin, count(*) AS n, avg(residual) AS effect, stddev_samp(residual) AS sd,
+  1.96 * stddev_samp(residual) / sqrt(count(*)) AS half_width FROM (
+  SELECT *, CASE WHEN n_countries >= 2 THEN CASE WHEN has_anchor THEN 'co-production with US' ELSE 'co-production without US' END
+                 WHEN n_countries = 1 THEN sole_country END AS origin FROM (SELECT r.*, r.gap_z - avg(r.gap_z) OVER (PARTITION BY r.decade, r.quartile) AS residual,
+   t.n_countries, t.sole_country, t.has_anchor
+ FROM (SELECT x.*, p.decade, p.vote_rank, p.runtime, CASE WHEN p.vote_rank >= 0.75 THEN 'q4' WHEN p.vote_rank >= 0.5 THEN 'q3' WHEN p.vote_rank >= 0.25 THEN 'q2' ELSE 'q1' END AS quartile
+  FROM pairs x JOIN population p ON p.tconst = x.tconst WHERE x.source_a = 'imdb' AND x.source_b = 'letterboxd') r LEFT JOIN title_countries t ON t.tconst = r.tconst))
+WHERE origin IS NOT NULL GROUP BY origin HAVING count(*) >= 100

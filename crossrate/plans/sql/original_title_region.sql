@@ -1,0 +1,7 @@
+-- original_title_region
+SELECT label, count(*) AS films FROM (
+  SELECT m.tconst, CASE WHEN count(DISTINCT a.region) = 1 THEN min(a.region)
+                        ELSE '(ambiguous: ' || count(DISTINCT a.region) || ' regions)' END AS label
+  FROM (SELECT tconst, originalTitle FROM movies WHERE numVotes >= 1000) m JOIN alt_titles a ON a.titleId = m.tconst AND lower(a.title) = lower(m.originalTitle) AND a.region IS NOT NULL
+  GROUP BY m.tconst)
+GROUP BY label ORDER BY films DESC, label LIMIT 30

@@ -1,0 +1,6 @@
+-- pair_agreement
+SELECT source_a, source_b, count(*) AS n,
+  round(CASE WHEN stddev_samp(z_a) FILTER (WHERE z_a IS NOT NULL AND z_b IS NOT NULL) * stddev_samp(z_b) FILTER (WHERE z_a IS NOT NULL AND z_b IS NOT NULL) > 0
+             THEN covar_samp(z_a, z_b) / (stddev_samp(z_a) FILTER (WHERE z_a IS NOT NULL AND z_b IS NOT NULL) * stddev_samp(z_b) FILTER (WHERE z_a IS NOT NULL AND z_b IS NOT NULL)) END, 3) AS correlation,
+  round(stddev_samp(gap_z), 3) AS sd_gap, round(avg(abs(gap_z)), 3) AS mean_abs_gap
+FROM pairs GROUP BY source_a, source_b

@@ -1,0 +1,7 @@
+-- pair_dispersion
+SELECT * FROM (
+  SELECT x.source_a, x.source_b, p.decade, 'all' AS subset, count(*) AS n, stddev_samp(x.gap_z) AS sd_gap
+  FROM pairs x JOIN population p ON p.tconst = x.tconst GROUP BY ALL
+  UNION ALL
+  SELECT x.source_a, x.source_b, p.decade, 'canon', count(*), stddev_samp(x.gap_z)
+  FROM pairs x JOIN population p ON p.tconst = x.tconst WHERE p.vote_rank >= 0.75 GROUP BY ALL) WHERE n >= 30

@@ -1,0 +1,2 @@
+-- pair_divergence
+SELECT * FROM pairs

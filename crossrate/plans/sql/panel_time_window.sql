@@ -1,0 +1,3 @@
+-- panel_time_window
+SELECT year(to_timestamp(ts) AT TIME ZONE 'UTC')::INTEGER AS rating_year, count(*) AS ratings, count(DISTINCT user_id) AS users,
+  (((2000 * (count(*)) + (sum(count(*)) OVER ())) // (2 * (sum(count(*)) OVER ()))) / 10.0) AS pct FROM panel_ratings GROUP BY 1

@@ -1,0 +1,9 @@
+-- pending_requests
+SELECT p.* FROM (SELECT DISTINCT * FROM (
+  SELECT 'find' AS tipo, tconst, NULL::BIGINT AS tmdb_id FROM bridge_full WHERE tmdb_id IS NULL
+  UNION ALL SELECT 'movie', tconst, tmdb_id FROM bridge_full WHERE tmdb_id IS NOT NULL
+  UNION ALL SELECT 'movie', b.tconst, t.tmdb_id FROM bridge_full b JOIN id_pairs_typed t ON t.imdb_id = b.tconst
+            WHERE b.method = 'divergente' AND t.tmdb_id IS NOT NULL
+  UNION ALL SELECT 'movie', tconst_esperado, unnest(hits) FROM request_state WHERE tipo = 'find' AND status = 200)) p
+WHERE NOT EXISTS (SELECT 1 FROM request_state s WHERE s.done AND s.tipo = p.tipo AND s.tconst_esperado = p.tconst
+                  AND s.tmdb_id IS NOT DISTINCT FROM p.tmdb_id)

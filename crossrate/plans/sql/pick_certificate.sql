@@ -1,0 +1,2 @@
+-- pick_certificate
+SELECT tconst_esperado, tmdb_id, cert_br, cert_br_type, cert_us, cert_us_type FROM parsed

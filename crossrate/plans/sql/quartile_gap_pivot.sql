@@ -1,0 +1,5 @@
+-- quartile_gap_pivot
+c AS (SELECT decade, quartile, CASE WHEN count(*) >= 30 THEN avg(gap_z) END AS g FROM (SELECT x.*, p.decade, p.vote_rank, p.runtime, CASE WHEN p.vote_rank >= 0.75 THEN 'q4' WHEN p.vote_rank >= 0.5 THEN 'q3' WHEN p.vote_rank >= 0.25 THEN 'q2' ELSE 'q1' END AS quartile
+  FROM pairs x JOIN population p ON p.tconst = x.tconst WHERE x.source_a = 'imdb' AND x.source_b = 'letterboxd') GROUP BY decade, quartile)
+SELECT decade, max(g) FILTER (WHERE quartile = 'q1') AS q1, max(g) FILTER (WHERE quartile = 'q2') AS q2,
+  max(g) FILTER (WHERE quartile = 'q3') AS q3, max(g) FILTER (WHERE quartile = 'q4') AS q4 FROM c GROUP BY decade

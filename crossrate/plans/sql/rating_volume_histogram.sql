@@ -1,0 +1,5 @@
+-- rating_volume_histogram
+SELECT band, count(*) AS films, sum(n)::BIGINT AS ratings FROM (
+  SELECT count(*) AS n, CASE WHEN count(*) >= 1000 THEN 'a. 1000+' WHEN count(*) >= 100 THEN 'b. 100-1000' WHEN count(*) >= 30 THEN 'c. 30-100'
+                             WHEN count(*) >= 10 THEN 'd. 10-30' ELSE 'e. <10' END AS band
+  FROM slug_ratings GROUP BY film_id) GROUP BY band

@@ -1,0 +1,3 @@
+-- region_reach
+SELECT region, count(DISTINCT titleId) AS films, (((2000 * (count(DISTINCT titleId)) + ((SELECT count(*) FROM (SELECT tconst, originalTitle FROM movies WHERE numVotes >= 1000)))) // (2 * ((SELECT count(*) FROM (SELECT tconst, originalTitle FROM movies WHERE numVotes >= 1000))))) / 10.0) AS pct
+FROM alt_titles WHERE titleId IN (SELECT tconst FROM (SELECT tconst, originalTitle FROM movies WHERE numVotes >= 1000)) GROUP BY region ORDER BY films DESC, region NULLS LAST LIMIT 25

@@ -1,0 +1,2 @@
+-- rejected_certificates
+SELECT cert_br, count(*) AS titles FROM verified_records WHERE cert_br IS NOT NULL AND rating_br IS NULL GROUP BY cert_br

@@ -1,0 +1,2 @@
+-- request_state
+SELECT * FROM request_state

@@ -1,0 +1,10 @@
+-- request_summary
+SELECT (SELECT count(*) FROM bridge) AS titles,
+  (SELECT count(DISTINCT tconst_esperado) FROM request_state WHERE tipo = 'movie' AND status = 200 AND echoed_key = tconst_esperado) AS verified,
+  (SELECT count(*) FROM bridge) - (SELECT count(DISTINCT tconst_esperado) FROM request_state WHERE tipo = 'movie' AND status = 200 AND echoed_key = tconst_esperado) AS unverified,
+  (SELECT count(*) FROM request_state WHERE tipo = 'movie' AND status = 200 AND echoed_key IS DISTINCT FROM tconst_esperado) AS wrong_identity,
+  (SELECT count(*) FROM request_state WHERE tipo = 'movie' AND status = 404) AS not_found,
+  (SELECT count(*) FROM request_state WHERE tipo = 'movie' AND (status IS NULL OR status NOT IN (200, 404))) AS failed,
+  (SELECT count(*) FROM parsed) AS parsed_rows,
+  (SELECT count(*) FROM parsed WHERE cert_br IS NOT NULL) AS with_cert_br,
+  (SELECT count(*) FROM parsed WHERE len(production_countries) > 0) AS with_country

@@ -1,0 +1,3 @@
+-- reverse_link_coverage
+SELECT coalesce(b.titleType, 'missing') AS kind, count(*) AS links, (((2000 * (count(*)) + (sum(count(*)) OVER ())) // (2 * (sum(count(*)) OVER ()))) / 10.0) AS pct
+FROM keyed_links k LEFT JOIN title_basics b ON b.tconst = k.tconst GROUP BY ALL

@@ -1,0 +1,2 @@
+-- row_counts
+SELECT 'title_basics' AS table_name, count(*) AS n_rows FROM title_basics UNION ALL SELECT 'title_ratings' AS table_name, count(*) AS n_rows FROM title_ratings UNION ALL SELECT 'alt_titles' AS table_name, count(*) AS n_rows FROM alt_titles UNION ALL SELECT 'id_links' AS table_name, count(*) AS n_rows FROM id_links UNION ALL SELECT 'id_pairs' AS table_name, count(*) AS n_rows FROM id_pairs UNION ALL SELECT 'slug_films' AS table_name, count(*) AS n_rows FROM slug_films UNION ALL SELECT 'slug_ratings' AS table_name, count(*) AS n_rows FROM slug_ratings UNION ALL SELECT 'timed_ratings' AS table_name, count(*) AS n_rows FROM timed_ratings UNION ALL SELECT 'panel_users' AS table_name, count(*) AS n_rows FROM panel_users UNION ALL SELECT 'panel_ratings' AS table_name, count(*) AS n_rows FROM panel_ratings UNION ALL SELECT 'panel_items' AS table_name, count(*) AS n_rows FROM panel_items UNION ALL SELECT 'request_log' AS table_name, count(*) AS n_rows FROM request_log

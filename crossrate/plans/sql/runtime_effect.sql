@@ -1,0 +1,10 @@
+-- runtime_effect
+SELECT band, count(*) AS n, avg(gap_z) AS raw_mean, stddev_samp(gap_z) AS raw_sd,
+  1.96 * stddev_samp(gap_z) / sqrt(count(*)) AS raw_half, avg(residual) AS ctrl_mean, stddev_samp(residual) AS ctrl_sd,
+  1.96 * stddev_samp(residual) / sqrt(count(*)) AS ctrl_half FROM (
+  SELECT *, CASE WHEN runtime > 0 AND runtime <= 89 THEN 'short' WHEN runtime > 89 AND runtime <= 120 THEN 'medium'
+                 WHEN runtime > 120 AND runtime <= 10000 THEN 'long' END AS band FROM (SELECT r.*, r.gap_z - avg(r.gap_z) OVER (PARTITION BY r.decade, r.quartile) AS residual,
+   t.n_countries, t.sole_country, t.has_anchor
+ FROM (SELECT x.*, p.decade, p.vote_rank, p.runtime, CASE WHEN p.vote_rank >= 0.75 THEN 'q4' WHEN p.vote_rank >= 0.5 THEN 'q3' WHEN p.vote_rank >= 0.25 THEN 'q2' ELSE 'q1' END AS quartile
+  FROM pairs x JOIN population p ON p.tconst = x.tconst WHERE x.source_a = 'imdb' AND x.source_b = 'letterboxd') r LEFT JOIN title_countries t ON t.tconst = r.tconst))
+WHERE band IS NOT NULL GROUP BY band

@@ -1,0 +1,2 @@
+-- slug_per_title
+SELECT * FROM slug_per_title

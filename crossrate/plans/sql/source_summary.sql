@@ -1,0 +1,5 @@
+-- source_summary
+SELECT source, count(*) AS titles, (((2000 * (count(*)) + ((SELECT count(*) FROM population))) // (2 * ((SELECT count(*) FROM population)))) / 10.0) AS pct_population,
+  round(avg(score), 3) AS mean_score, round(stddev_samp(score), 3) AS sd_score, median(votes::DOUBLE) AS median_votes,
+  count(*) FILTER (WHERE votes < 30) AS under_30, min(scale_min) AS scale_min, max(scale_max) AS scale_max
+FROM rating_fact GROUP BY source

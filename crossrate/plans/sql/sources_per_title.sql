@@ -1,0 +1,2 @@
+-- sources_per_title
+SELECT n AS n_sources, count(*) AS titles FROM (SELECT tconst, count(*) AS n FROM rating_fact GROUP BY tconst) GROUP BY n

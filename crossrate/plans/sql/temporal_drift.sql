@@ -1,0 +1,2 @@
+-- temporal_drift
+SELECT tconst, rating_year, n_ratings, mean_rating, title_mean, mean_rating - title_mean AS deviation FROM drift

@@ -1,0 +1,2 @@
+-- title_countries
+SELECT * FROM title_countries

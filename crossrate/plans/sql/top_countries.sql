@@ -1,0 +1,5 @@
+-- top_countries
+SELECT country, count(*) AS titles, (((2000 * (count(*)) + ((SELECT count(*) FROM population))) // (2 * ((SELECT count(*) FROM population)))) / 10.0) AS pct_population,
+  count(*) FILTER (WHERE sole) AS as_sole FROM (
+  SELECT unnest(production_countries) AS country, len(production_countries) = 1 AS sole FROM verified_records)
+GROUP BY country ORDER BY titles DESC, country LIMIT 20

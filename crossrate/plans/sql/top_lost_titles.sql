@@ -1,0 +1,8 @@
+-- top_lost_titles
+SELECT step, rk::INTEGER AS rank, tconst, title, year, numVotes, slug FROM (
+  SELECT *, row_number() OVER (PARTITION BY step ORDER BY numVotes DESC, tconst) AS rk FROM (
+    SELECT CASE WHEN NOT f.has_slug THEN 'no_slug' WHEN NOT f.in_catalog THEN 'not_in_catalog' END AS step,
+           f.tconst, p.title, p.year, p.numVotes, b.slug
+    FROM link_flags f JOIN population p ON p.tconst = f.tconst JOIN bridge b ON b.tconst = f.tconst)
+  WHERE step IS NOT NULL)
+WHERE rk <= 15

@@ -1,0 +1,3 @@
+-- unverified_titles
+SELECT tconst, tmdb_id, method FROM bridge b WHERE NOT EXISTS (
+  SELECT 1 FROM request_state s WHERE s.tipo = 'movie' AND s.status = 200 AND s.echoed_key = b.tconst AND s.tconst_esperado = b.tconst)

@@ -1,0 +1,5 @@
+-- us_presence_gap
+SELECT r.decade, t.has_anchor, count(*) AS n, avg(r.gap_z) AS mean_gap, stddev_samp(r.gap_z) AS sd,
+  1.96 * stddev_samp(r.gap_z) / sqrt(count(*)) AS half_width
+FROM (SELECT x.*, p.decade, p.vote_rank, p.runtime, CASE WHEN p.vote_rank >= 0.75 THEN 'q4' WHEN p.vote_rank >= 0.5 THEN 'q3' WHEN p.vote_rank >= 0.25 THEN 'q2' ELSE 'q1' END AS quartile
+  FROM pairs x JOIN population p ON p.tconst = x.tconst WHERE x.source_a = 'imdb' AND x.source_b = 'letterboxd') r LEFT JOIN title_countries t ON t.tconst = r.tconst WHERE r.vote_rank >= 0.75 GROUP BY r.decade, t.has_anchor

@@ -1,0 +1,2 @@
+-- verified_records
+SELECT tconst, tmdb_id, imdb_id, title, vote_average, vote_count, production_countries, cert_br, cert_br_type, rating_br FROM verified_records

@@ -1,0 +1,2 @@
+-- verify_bridge
+SELECT tconst, tmdb_id, slug, method, slug_ambiguous, slug_shared, n_valid FROM verified_bridge

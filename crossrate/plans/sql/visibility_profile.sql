@@ -1,0 +1,14 @@
+-- visibility_profile
+SELECT 'cell' AS grouping, decade, quartile, NULL::VARCHAR AS origin, count(*) AS n, median(ratio) AS median_ratio
+FROM (SELECT p.tconst, p.decade, CASE WHEN p.vote_rank >= 0.75 THEN 'q4' WHEN p.vote_rank >= 0.5 THEN 'q3' WHEN p.vote_rank >= 0.25 THEN 'q2' ELSE 'q1' END AS quartile, a.votes AS votes_a, coalesce(b.votes, 0) AS votes_b,
+   1000.0 * coalesce(b.votes, 0) / nullif(a.votes, 0) AS ratio
+ FROM population p JOIN rating_fact a ON a.tconst = p.tconst AND a.source = 'imdb' AND a.votes >= 0
+ LEFT JOIN rating_fact b ON b.tconst = p.tconst AND b.source = 'letterboxd') GROUP BY decade, quartile
+UNION ALL
+SELECT 'origin', NULL::INTEGER, NULL::VARCHAR, origin, count(*), median(ratio) FROM (
+  SELECT v.*, CASE WHEN t.n_countries >= 2 THEN 'co-production' ELSE t.sole_country END AS origin
+  FROM (SELECT p.tconst, p.decade, CASE WHEN p.vote_rank >= 0.75 THEN 'q4' WHEN p.vote_rank >= 0.5 THEN 'q3' WHEN p.vote_rank >= 0.25 THEN 'q2' ELSE 'q1' END AS quartile, a.votes AS votes_a, coalesce(b.votes, 0) AS votes_b,
+   1000.0 * coalesce(b.votes, 0) / nullif(a.votes, 0) AS ratio
+ FROM population p JOIN rating_fact a ON a.tconst = p.tconst AND a.source = 'imdb' AND a.votes >= 0
+ LEFT JOIN rating_fact b ON b.tconst = p.tconst AND b.source = 'letterboxd') v JOIN title_countries t ON t.tconst = v.tconst WHERE t.n_countries >= 1)
+GROUP BY origin HAVING count(*) >= 100

@@ -1,0 +1,5 @@
+-- visibility_ratio
+SELECT * FROM (SELECT p.tconst, p.decade, CASE WHEN p.vote_rank >= 0.75 THEN 'q4' WHEN p.vote_rank >= 0.5 THEN 'q3' WHEN p.vote_rank >= 0.25 THEN 'q2' ELSE 'q1' END AS quartile, a.votes AS votes_a, coalesce(b.votes, 0) AS votes_b,
+   1000.0 * coalesce(b.votes, 0) / nullif(a.votes, 0) AS ratio
+ FROM population p JOIN rating_fact a ON a.tconst = p.tconst AND a.source = 'imdb' AND a.votes >= 0
+ LEFT JOIN rating_fact b ON b.tconst = p.tconst AND b.source = 'letterboxd')

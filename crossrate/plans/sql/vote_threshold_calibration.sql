@@ -1,0 +1,6 @@
+-- vote_threshold_calibration
+SELECT band, count(*) AS films, sum(count(*)) OVER (ORDER BY band) AS cumulative,
+  round(avg(averageRating::DOUBLE), 2) AS mean_score, round(stddev_samp(averageRating::DOUBLE), 2) AS sd_score FROM (
+  SELECT *, CASE WHEN numVotes >= 100000 THEN 'a. 100k+' WHEN numVotes >= 25000 THEN 'b. 25k-100k' WHEN numVotes >= 5000 THEN 'c. 5k-25k'
+                 WHEN numVotes >= 1000 THEN 'd. 1k-5k' WHEN numVotes >= 100 THEN 'e. 100-1k' ELSE 'f. <100' END AS band FROM movies)
+GROUP BY band

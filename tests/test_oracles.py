@@ -1,0 +1,22 @@
+"""Every job with reference SQL returns the same rows as that SQL."""
+
+import pytest
+
+from crossrate.plans.oracles import ORACLE_SQL
+from tests.compare import diff_rows, duck_rows
+from tests.jobs import JOBS
+
+NAMES = sorted(ORACLE_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+@pytest.mark.parametrize("name", NAMES)
+def test_job_matches_reference_sql(spark, request, which, name):
+    root = request.getfixturevalue(which)
+    df = JOBS[name](spark, root)
+    cols, ref = duck_rows(root, ORACLE_SQL[name])
+    # the reference names the required columns; a job may carry more after them
+    assert set(cols) <= set(df.columns), (cols, df.columns)
+    got = [tuple(r[c] for c in cols) for r in df.collect()]
+    problems = diff_rows(got, ref)
+    assert not problems, "\n".join(problems)
