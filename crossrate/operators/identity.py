@@ -42,17 +42,15 @@ def count_by(df: DataFrame, key: str, out: str) -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias(out))
 
 
-def best_alias(pairs: DataFrame, population: DataFrame, catalog_keys: DataFrame,
-               volume: DataFrame) -> DataFrame:
-    """One alias per population entity: in the catalogue first, then most
-    ratings (missing is 0), then alphabetical by code point.
+def best_alias(pairs: DataFrame, catalog_keys: DataFrame, volume: DataFrame) -> DataFrame:
+    """One alias per entity key: in the catalogue first, then most ratings
+    (missing is 0), then alphabetical by code point.
 
     ``catalog_keys`` has one column ``slug`` of catalogue keys; ``volume`` has
     ``slug, n_slug_ratings``.
     """
     cat = catalog_keys.select("slug").distinct().withColumn("in_catalog", F.lit(True))
-    cand = (pairs.join(population.select(F.col("tconst").alias("imdb_id")), "imdb_id")
-            .join(cat, "slug", "left")
+    cand = (pairs.join(cat, "slug", "left")
             .join(volume, "slug", "left")
             .select(F.col("imdb_id").alias("tconst"), "slug", "tmdb_id", "n_tmdb",
                     "slug_ambiguous", "slug_shared",
@@ -84,14 +82,16 @@ def dedup_links(links: DataFrame, raw_key: str = "imdbId", local_id: str = "movi
 def build_bridge(population: DataFrame, primary: DataFrame, secondary: DataFrame) -> DataFrame:
     """One row per entity; the primary ID wins.
 
-    ``primary``: (tconst, tmdbId); ``secondary``: slug-per-title rows.
+    ``primary``: (tconst, movieId, tmdbId); ``secondary``: slug-per-title rows.
     method: 'ambos' (equal), 'divergente' (both, different), 'movielens'
-    (primary only), 'wikidata' (secondary only), 'nenhum'.
+    (primary only), 'wikidata' (secondary only), 'nenhum'.  The entity's own
+    columns and the link's local id are carried along.
     """
-    p = primary.select("tconst", F.col("tmdbId").alias("_p"))
+    p = primary.select("tconst", "movieId", F.col("tmdbId").alias("_p"))
     s = secondary.select("tconst", "slug", F.col("tmdb_id_graph").alias("_s"),
                          "slug_ambiguous", "slug_shared")
-    j = population.select("tconst").join(p, "tconst", "left").join(s, "tconst", "left")
+    j = population.join(p, "tconst", "left").join(s, "tconst", "left")
+    extra = [c for c in population.columns if c != "tconst"] + ["movieId"]
     method = (F.when(F.col("_p").isNotNull() & (F.col("_p") == F.col("_s")), "ambos")
               .when(F.col("_p").isNotNull() & F.col("_s").isNotNull(), "divergente")
               .when(F.col("_p").isNotNull(), "movielens")
@@ -101,7 +101,7 @@ def build_bridge(population: DataFrame, primary: DataFrame, secondary: DataFrame
                     method.alias("method"),
                     F.coalesce("slug_ambiguous", F.lit(False)).alias("slug_ambiguous"),
                     F.coalesce("slug_shared", F.lit(False)).alias("slug_shared"),
-                    F.col("_p").alias("primary_id"), F.col("_s").alias("secondary_id"))
+                    F.col("_p").alias("primary_id"), F.col("_s").alias("secondary_id"), *extra)
 
 
 def bridge_conflicts(bridge: DataFrame) -> DataFrame:
@@ -118,26 +118,37 @@ def bridge_conflicts(bridge: DataFrame) -> DataFrame:
 
 
 def verify_bridge(bridge: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Re-label the bridge with verified provider IDs; a pure function of its inputs.
-
-    Valid candidates of an entity are parsed responses requested for it whose
-    echoed key equals it.  ``chosen`` is the bridge ID if valid, else the
-    smallest valid one, else null; ``n_valid`` counts valid candidates and
-    ``candidates`` lists them sorted.  Method, first rule that applies: no ID
-    at all -> 'nenhum'; nothing verified -> 'nao_validado' (old ID kept); was
-    'divergente' -> 'arbitrado_tmdb'; was 'nenhum' -> 'tmdb_find'; ID changed
-    -> 'corrigido_tmdb'; else unchanged.
+    """Re-label the bridge with verified provider IDs and attach the verified record.
+
+    A pure function of the unverified bridge and the parsed responses, in one
+    pass: each entity's parsed responses are joined to its bridge row and
+    aggregated per entity.  Valid candidates are responses requested for the
+    entity whose echoed key equals it.  ``chosen`` is the bridge ID if valid,
+    else the smallest valid one, else null; ``n_valid`` counts valid
+    candidates and ``candidates`` lists them sorted.  Method, first rule that
+    applies: no ID at all -> 'nenhum'; nothing verified -> 'nao_validado'
+    (old ID kept); was 'divergente' -> 'arbitrado_tmdb'; was 'nenhum' ->
+    'tmdb_find'; ID changed -> 'corrigido_tmdb'; else unchanged.  ``record``
+    is the chosen candidate's parsed row (null when nothing is verified).
+    All bridge columns are carried through.
     """
-    valid = (parsed.filter(F.col("imdb_id") == F.col("tconst_esperado"))
-             .select(F.col("tconst_esperado").alias("tconst"), F.col("tmdb_id").alias("_cand")))
+    cols = [c for c in parsed.columns if c != "tconst_esperado"]
+    p = parsed.select(F.col("tconst_esperado").alias("tconst"), F.col("tmdb_id").alias("_cand"),
+                      (F.col("imdb_id") == F.col("tconst_esperado")).alias("_valid"),
+                      F.struct(*cols).alias("_rec"))
     keep = [c for c in bridge.columns if c != "tconst"]
-    j = bridge.join(valid, "tconst", "left")
+    j = bridge.join(p, "tconst", "left")
+    valid = F.coalesce(F.col("_valid"), F.lit(False))
+    cand = F.when(valid, F.col("_cand"))
+    preference = F.struct(~(valid & (F.col("_cand") == F.col("tmdb_id"))).alias("not_kept"),
+                          (~valid).alias("not_valid"), F.col("_cand").alias("cand"))
     agg = j.groupBy("tconst").agg(
         *[F.first(c).alias(c) for c in keep],
-        F.max(F.when(F.col("_cand") == F.col("tmdb_id"), F.col("_cand"))).alias("_kept"),
-        F.min("_cand").alias("_smallest"),
-        F.count_distinct("_cand").alias("n_valid"),
-        F.array_sort(F.collect_set("_cand")).alias("candidates"))
+        F.max(F.when(cand == F.col("tmdb_id"), cand)).alias("_kept"),
+        F.min(cand).alias("_smallest"),
+        F.count_distinct(cand).alias("n_valid"),
+        F.array_sort(F.collect_set(cand)).alias("candidates"),
+        F.min_by(F.when(valid, F.col("_rec")), preference).alias("_best"))
     chosen, old = F.coalesce("_kept", "_smallest"), F.col("tmdb_id")
     method = (F.when(chosen.isNull() & old.isNull(), "nenhum")
               .when(chosen.isNull(), "nao_validado")
@@ -145,9 +156,12 @@ def verify_bridge(bridge: DataFrame, parsed: DataFrame) -> DataFrame:
               .when(F.col("method") == "nenhum", "tmdb_find")
               .when(chosen != old, "corrigido_tmdb")
               .otherwise(F.col("method")))
-    return agg.select("tconst", F.coalesce(chosen, old).alias("tmdb_id"), "slug", method.alias("method"),
-                      "slug_ambiguous", "slug_shared", F.col("n_valid").cast("bigint").alias("n_valid"),
-                      old.alias("old_id"), F.col("method").alias("old_method"), "candidates")
+    return agg.select(
+        "tconst", *[c for c in keep if c not in ("tmdb_id", "method")],
+        F.coalesce(chosen, old).alias("tmdb_id"), method.alias("method"),
+        F.col("n_valid").cast("bigint").alias("n_valid"), old.alias("old_id"),
+        F.col("method").alias("old_method"), "candidates",
+        F.when(chosen.isNotNull(), F.col("_best")).alias("record"))
 
 
 def arbitrate_sources(bridge: DataFrame, verified: DataFrame) -> DataFrame:

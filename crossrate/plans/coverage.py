@@ -37,8 +37,7 @@ def coverage_funnel(spark: SparkSession, root: str) -> DataFrame:
 
 def coverage_crosstab(spark: SparkSession, root: str, min_n: int = 30) -> DataFrame:
     """Slug-source coverage per decade crossed with vote band and with quartile."""
-    lake = FilmLake(spark, root)
-    flags = lake.link_flags.join(lake.population.select("tconst", "vote_rank"), "tconst")
+    flags = FilmLake(spark, root).link_flags_full
     by_band = flags.select("decade", F.lit("vote_band").alias("col_kind"), F.col("vote_band").alias("col_value"),
                            "has_30", "has_100")
     by_q = flags.select("decade", F.lit("quartile").alias("col_kind"), quartile_long("vote_rank").alias("col_value"),
@@ -59,8 +58,7 @@ def coverage_quartile_wide(spark: SparkSession, root: str) -> DataFrame:
 
 def coverage_top_n(spark: SparkSession, root: str, n: int = 200) -> DataFrame:
     """Per decade, coverage of the n most voted titles beside that of the whole decade."""
-    lake = FilmLake(spark, root)
-    flags = lake.link_flags.join(lake.population_full.select("tconst", "numVotes"), "tconst")
+    flags = FilmLake(spark, root).link_flags_full
     ranked = top_n_within(flags, "decade", [F.col("numVotes").desc(), F.col("tconst").asc()], n)
     top = F.col("rank") <= n
     g = ranked.groupBy("decade").agg(
@@ -74,10 +72,7 @@ def coverage_top_n(spark: SparkSession, root: str, n: int = 200) -> DataFrame:
 
 def top_lost_titles(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
     """The most voted population titles lost at each link step, for review."""
-    lake = FilmLake(spark, root)
-    j = (lake.link_flags.select("tconst", "has_slug", "in_catalog")
-         .join(lake.population_full.select("tconst", "title", "year", "numVotes"), "tconst")
-         .join(lake.bridge.select("tconst", "slug"), "tconst", "left"))
+    j = FilmLake(spark, root).link_flags_full
     step = F.when(~F.col("has_slug"), "no_slug").when(~F.col("in_catalog"), "not_in_catalog")
     lost = j.withColumn("step", step).filter(F.col("step").isNotNull())
     ranked = top_n_within(lost, "step", [F.col("numVotes").desc(), F.col("tconst").asc()], k)
@@ -134,13 +129,13 @@ def certificate_distribution(spark: SparkSession, root: str) -> DataFrame:
 def link_coverage(spark: SparkSession, root: str) -> DataFrame:
     """How many population titles the link file reaches and with a provider id."""
     lake = FilmLake(spark, root)
-    via = lake.slug_per_title.filter(F.col("in_catalog")).select("tconst", F.lit(True).alias("_via"))
-    j = (lake.population_full.select("tconst", vote_band("numVotes").alias("band"))
-         .join(lake.links.select("tconst", F.lit(True).alias("_linked"), "tmdbId"), "tconst", "left")
+    via = lake.slug_per_key.filter(F.col("in_catalog")).select("tconst", F.lit(True).alias("_via"))
+    # the bridge carries each title's lowest-movieId link: its movieId and its tmdbId (primary_id)
+    j = (lake.bridge_full.select("tconst", vote_band("numVotes").alias("band"), "movieId", "primary_id")
          .join(via, "tconst", "left"))
-    counts = {"linked": F.count_if(F.col("_linked").isNotNull()),
-              "with_provider_id": F.count_if(F.col("tmdbId").isNotNull()),
-              "needs_lookup": F.count_if(F.col("tmdbId").isNull()),
+    counts = {"linked": F.count_if(F.col("movieId").isNotNull()),
+              "with_provider_id": F.count_if(F.col("primary_id").isNotNull()),
+              "needs_lookup": F.count_if(F.col("primary_id").isNull()),
               "via_slug": F.count_if(F.col("_via").isNotNull())}
     g = grouped_counts(j, {"total": None, "vote_band": "band"}, counts, value="band")
     return add_pcts(g, {"pct_linked": "linked"})

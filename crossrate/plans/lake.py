@@ -141,9 +141,15 @@ class FilmLake:
         return self._keep(idn.clean_id_pairs(self.id_pairs_typed))
 
     @cached_property
-    def slug_per_title(self) -> DataFrame:
+    def slug_per_key(self) -> DataFrame:
+        """Best slug for every title key of the cleaned pairs (not only the population)."""
         catalog = self.raw("slug_films").select(F.col("film_id").alias("slug"))
-        return self._keep(idn.best_alias(self.clean_pairs, self.population, catalog, self.slug_volume))
+        return self._keep(idn.best_alias(self.clean_pairs, catalog, self.slug_volume))
+
+    @cached_property
+    def slug_per_title(self) -> DataFrame:
+        """Best slug per population title."""
+        return self.slug_per_key.join(self.population.select("tconst"), "tconst", "left_semi")
 
     @cached_property
     def links(self) -> DataFrame:
@@ -152,7 +158,8 @@ class FilmLake:
 
     @cached_property
     def bridge_full(self) -> DataFrame:
-        return self._keep(idn.build_bridge(self.population, self.links, self.slug_per_title))
+        """The bridge with both source ids and the population and link columns carried along."""
+        return self._keep(idn.build_bridge(self.population_full, self.links, self.slug_per_key))
 
     @cached_property
     def bridge(self) -> DataFrame:
@@ -167,10 +174,15 @@ class FilmLake:
     def state(self) -> DataFrame:
         return self._keep(pl.request_state(self.raw("request_log")))
 
+    @cached_property
+    def verification(self) -> DataFrame:
+        """One row per population title: the bridge, its verified id and method, and the verified record."""
+        return self._keep(idn.verify_bridge(self.bridge_full, self.parsed))
+
     @cached_property
     def verified_bridge_full(self) -> DataFrame:
         """Verified bridge with the old id and method and the sorted valid candidates."""
-        return self._keep(idn.verify_bridge(self.bridge, self.parsed))
+        return self.verification
 
     @cached_property
     def verified_bridge(self) -> DataFrame:
@@ -179,16 +191,18 @@ class FilmLake:
 
     @cached_property
     def verified_records(self) -> DataFrame:
-        v = self.verified_bridge.filter(~F.col("method").isin("nenhum", "nao_validado")) \
-            .select("tconst", "tmdb_id")
-        p = self.parsed.withColumnRenamed("tconst_esperado", "tconst")
-        rec = v.join(p, ["tconst", "tmdb_id"])
-        return self._keep(rec.withColumn("rating_br", normalize_age_rating("cert_br")))
+        return self._keep(self._records(self.verification))
+
+    @staticmethod
+    def _records(verification: DataFrame) -> DataFrame:
+        v = verification.filter(~F.col("method").isin("nenhum", "nao_validado") & F.col("record").isNotNull())
+        return v.select("tconst", "record.*").withColumn("rating_br", normalize_age_rating("cert_br"))
 
     @cached_property
     def title_countries(self) -> DataFrame:
-        recs = self.population.select("tconst").join(
-            self.verified_records.select("tconst", "production_countries"), "tconst", "left")
+        v = self.verification
+        verified = ~F.col("method").isin("nenhum", "nao_validado") & F.col("record").isNotNull()
+        recs = v.select("tconst", F.when(verified, F.col("record.production_countries")).alias("production_countries"))
         return self._keep(fx.membership_attributes(recs, anchor=ANCHOR_COUNTRY))
 
     @cached_property
@@ -204,22 +218,36 @@ class FilmLake:
     # ---- facts --------------------------------------------------------
     @cached_property
     def rating_fact(self) -> DataFrame:
-        pop = self.population_full
-        imdb = fx.fact_rows(pop, "imdb", "averageRating", "numVotes", SCALES["imdb"], COLLECTED_ON["imdb"])
-        tmdb = fx.fact_rows(self.verified_records.filter(F.col("vote_count") > 0), "tmdb",
-                            "vote_average", "vote_count", SCALES["tmdb"], COLLECTED_ON["tmdb"])
-        slug_totals = fx.item_totals(self.raw("slug_ratings"), "film_id")
-        # the verified bridge carries the bridge's slugs unchanged, one row per title
-        lb = fx.rated_through(self.bridge.filter(F.col("slug").isNotNull()).select("tconst", "slug"),
-                              "slug", slug_totals, "film_id")
-        letterboxd = fx.fact_rows(lb, "letterboxd", "score", "votes", SCALES["letterboxd"],
-                                  COLLECTED_ON["letterboxd"])
-        timed_totals = fx.item_totals(self.raw("timed_ratings"), "movieId")
-        ml_keys = self.links.join(pop.select("tconst"), "tconst").select("tconst", "movieId")
-        ml = fx.rated_through(ml_keys, "movieId", timed_totals, "movieId")
-        ml32 = fx.fact_rows(ml, "ml32", "score", "votes", SCALES["ml32"], COLLECTED_ON["ml32"])
-        return self._keep(imdb.unionByName(tmdb).unionByName(letterboxd).unionByName(ml32) \
-            .filter(F.col("votes") > 0))
+        """Long rating fact, fanned out from one row per title.
+
+        Every source's figures are first joined to the title's verification
+        row (rating inputs pre-aggregated per film), then one ``explode``
+        turns the row into one fact row per source present.
+        """
+        slug_totals = fx.item_totals(self.raw("slug_ratings"), "film_id").select(
+            F.col("film_id").alias("slug"), F.col("n_rows").alias("lb_votes"),
+            F.try_divide(F.col("sum_values"), F.col("n_values")).alias("lb_score"))
+        timed_totals = fx.item_totals(self.raw("timed_ratings"), "movieId").select(
+            "movieId", F.col("n_rows").alias("ml_votes"),
+            F.try_divide(F.col("sum_values"), F.col("n_values")).alias("ml_score"))
+        v = self.verification
+        verified = ~F.col("method").isin("nenhum", "nao_validado") & F.col("record").isNotNull()
+        t = (v.select("tconst", "slug", "movieId", "averageRating", "numVotes",
+                      F.when(verified, F.col("record.vote_average")).alias("tmdb_score"),
+                      F.when(verified, F.col("record.vote_count")).alias("tmdb_votes"))
+             .join(slug_totals, "slug", "left").join(timed_totals, "movieId", "left"))
+
+        def entry(source, score, votes):
+            lo, hi = SCALES[source]
+            return F.struct(F.lit(source).alias("source"), F.col(score).cast("double").alias("score"),
+                            F.lit(lo).alias("scale_min"), F.lit(hi).alias("scale_max"),
+                            F.col(votes).cast("bigint").alias("votes"),
+                            F.lit(COLLECTED_ON[source]).alias("collected_on"),
+                            F.lit("acumulado").alias("measure"))
+        rows = F.array(entry("imdb", "averageRating", "numVotes"), entry("tmdb", "tmdb_score", "tmdb_votes"),
+                       entry("letterboxd", "lb_score", "lb_votes"), entry("ml32", "ml_score", "ml_votes"))
+        fact = t.select("tconst", F.explode(rows).alias("f")).select("tconst", "f.*")
+        return self._keep(fact.filter(F.col("votes") > 0))
 
     @cached_property
     def segment_cells(self) -> DataFrame:
@@ -261,17 +289,23 @@ class FilmLake:
 
     # ---- shared report inputs ------------------------------------------
     @cached_property
-    def link_flags(self) -> DataFrame:
-        spt = self.slug_per_title.select("tconst", "in_catalog", "n_slug_ratings")
-        j = (self.population_full.select("tconst", "decade", "numVotes")
-             .join(self.bridge.select("tconst", "slug"), "tconst", "left")
-             .join(spt, "tconst", "left"))
+    def link_flags_full(self) -> DataFrame:
+        """Link flags with the title's votes, rank, name, year and slug kept for reports."""
+        spt = self.slug_per_key.select("tconst", "in_catalog", "n_slug_ratings")
+        j = self.bridge_full.select("tconst", "decade", "numVotes", "vote_rank", "title", "year", "slug") \
+            .join(spt, "tconst", "left")
         n = F.coalesce("n_slug_ratings", F.lit(0)).cast("bigint")
-        return self._keep(j.select("tconst", "decade", vote_band("numVotes").alias("vote_band"),
-                        F.col("slug").isNotNull().alias("has_slug"),
-                        F.coalesce("in_catalog", F.lit(False)).alias("in_catalog"),
-                        (n >= 1).alias("has_1"), (n >= 30).alias("has_30"), (n >= 100).alias("has_100"),
-                        n.alias("n_slug_ratings")))
+        return self._keep(j.select(
+            "tconst", "decade", vote_band("numVotes").alias("vote_band"),
+            F.col("slug").isNotNull().alias("has_slug"),
+            F.coalesce("in_catalog", F.lit(False)).alias("in_catalog"),
+            (n >= 1).alias("has_1"), (n >= 30).alias("has_30"), (n >= 100).alias("has_100"),
+            n.alias("n_slug_ratings"), "numVotes", "vote_rank", "title", "year", "slug"))
+
+    @cached_property
+    def link_flags(self) -> DataFrame:
+        return self.link_flags_full.select("tconst", "decade", "vote_band", "has_slug", "in_catalog", "has_1",
+                                           "has_30", "has_100", "n_slug_ratings")
 
     def pair_rows(self, source_a: str = "imdb", source_b: str = "letterboxd") -> DataFrame:
         """One pair's divergence rows with the population's attributes and quartile."""

@@ -70,7 +70,8 @@ def run_lake(spark: SparkSession, root: str, out_root: str | None = None, versio
 
     lake.population_full = store.put("silver", "population", lake.population_full)
     lake.clean_pairs = store.put("silver", "clean_id_pairs", lake.clean_pairs)
-    lake.slug_per_title = store.put("silver", "slug_per_title", lake.slug_per_title)
+    lake.slug_per_key = store.put("silver", "slug_per_key", lake.slug_per_key)
+    store.put("silver", "slug_per_title", lake.slug_per_title)
     lake.links = store.put("silver", "links", lake.links)
     lake.bridge_full = store.put("silver", "id_bridge", lake.bridge_full)
 
@@ -78,6 +79,7 @@ def run_lake(spark: SparkSession, root: str, out_root: str | None = None, versio
     if not bronze["request_log"].isEmpty():
         lake.parsed = store.put("silver", "parsed_responses", lake.parsed)
         lake.state = store.put("silver", "request_state", lake.state)
+        lake.verification = store.put("silver", "verification", lake.verification)
         lake.verified_bridge = store.put("silver", "verified_bridge", lake.verified_bridge)
         lake.verified_records = store.put("silver", "verified_records", lake.verified_records)
         lake.title_country_members = store.put("silver", "title_country", lake.title_country_members)
@@ -91,7 +93,7 @@ def run_lake(spark: SparkSession, root: str, out_root: str | None = None, versio
         lake.drift = store.put("gold", "temporal_drift", lake.drift)
         lake.age_band_deviation = store.put("gold", "age_band_deviation", lake.age_band_deviation)
         lake.age_gradient = store.put("gold", "age_gradient", lake.age_gradient)
-        lake.link_flags = store.put("gold", "link_flags", lake.link_flags)
+        lake.link_flags_full = store.put("gold", "link_flags", lake.link_flags_full)
         _write_coverage(lake, store)
         checks_df = store.put("gold", "quality_checks", checks.lake_rules(lake, min_titles))
         failed = checks_df.filter(~F.col("passed")).select("rule", "violations").collect()

@@ -114,8 +114,8 @@ def arbitration_tally(spark: SparkSession, root: str) -> DataFrame:
 def multi_valid_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Titles the provider confirmed under more than one id."""
     lake = FilmLake(spark, root)
-    c = lake.verified_bridge_full.filter(F.col("n_valid") > 1)
-    return c.join(lake.population.select("tconst", "title"), "tconst").select(
+    # the verification rows carry the population's title
+    return lake.verification.filter(F.col("n_valid") > 1).select(
         "tconst", "title", "old_id", F.col("tmdb_id").alias("chosen_id"), "candidates")
 
 
