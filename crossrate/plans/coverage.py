@@ -29,7 +29,11 @@ def _funnel_counts():
 
 def coverage_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Counts and percentages of each link step: overall, by decade, by vote band."""
-    flags = FilmLake(spark, root).link_flags
+    return funnel_table(FilmLake(spark, root))
+
+
+def funnel_table(lake: FilmLake) -> DataFrame:
+    flags = lake.link_flags
     g = grouped_counts(flags, {"total": None, "decade": "decade", "vote_band": "vote_band"}, _funnel_counts())
     return add_pcts(g, {"pct_slug": "has_slug", "pct_catalog": "in_catalog", "pct_30": "has_30",
                         "pct_100": "has_100"})
@@ -37,7 +41,11 @@ def coverage_funnel(spark: SparkSession, root: str) -> DataFrame:
 
 def coverage_crosstab(spark: SparkSession, root: str, min_n: int = 30) -> DataFrame:
     """Slug-source coverage per decade crossed with vote band and with quartile."""
-    flags = FilmLake(spark, root).link_flags_full
+    return crosstab_table(FilmLake(spark, root), min_n)
+
+
+def crosstab_table(lake: FilmLake, min_n: int = 30) -> DataFrame:
+    flags = lake.link_flags_full
     by_band = flags.select("decade", F.lit("vote_band").alias("col_kind"), F.col("vote_band").alias("col_value"),
                            "has_30", "has_100")
     by_q = flags.select("decade", F.lit("quartile").alias("col_kind"), quartile_long("vote_rank").alias("col_value"),
@@ -52,7 +60,11 @@ def coverage_crosstab(spark: SparkSession, root: str, min_n: int = 30) -> DataFr
 
 def coverage_quartile_wide(spark: SparkSession, root: str) -> DataFrame:
     """Wide decade-by-quartile view of the 100-rating coverage."""
-    x = coverage_crosstab(spark, root).filter(F.col("col_kind") == "quartile")
+    return quartile_wide_table(crosstab_table(FilmLake(spark, root)))
+
+
+def quartile_wide_table(crosstab: DataFrame) -> DataFrame:
+    x = crosstab.filter(F.col("col_kind") == "quartile")
     return pivot_report(x, "decade", "col_value", "pct_100", QUARTILE_LABELS)
 
 

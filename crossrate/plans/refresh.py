@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossrate.operators import quality as q
-from crossrate.plans import checks, coverage, ingest
+from crossrate.plans import checks, coverage
 from crossrate.plans.lake import COLLECTED_ON, FilmLake
 from crossrate.session import shared_folder
 from crossrate.sources.raw import RAW_TABLES
@@ -62,61 +62,67 @@ def run_lake(spark: SparkSession, root: str, out_root: str | None = None, versio
     base = out_root or f"{shared_folder(spark)}/crossrate-lake"
     store = LayerStore(spark, base, version)
     raw = FilmLake(spark, root, cache_layers=False)
-    bronze = {name: store.put("bronze", name, raw.raw(name)) for name in RAW_TABLES}
+    # each wave holds tables that depend only on earlier waves; a wave's tables are written concurrently
+    bronze = store.put_many([("bronze", name, raw.raw(name)) for name in RAW_TABLES])
     lake = FilmLake(spark, root, tables=bronze, cache_layers=False)
-    lake.id_pairs_typed = store.put("bronze", "id_pairs_typed", lake.id_pairs_typed)
-    lake.timed_rollup = store.put("bronze", "timed_rollup", lake.timed_rollup)
-    lake.slug_volume = store.put("silver", "slug_volume", lake.slug_volume)
-
-    lake.population_full = store.put("silver", "population", lake.population_full)
+    has_log = not bronze["request_log"].isEmpty()
+    w = store.put_many([("bronze", "id_pairs_typed", lake.id_pairs_typed),
+                        ("bronze", "timed_rollup", lake.timed_rollup),
+                        ("silver", "slug_volume", lake.slug_volume),
+                        ("silver", "population", lake.population_full),
+                        ("silver", "links", lake.links)]
+                       + ([("silver", "parsed_responses", lake.parsed), ("silver", "request_state", lake.state)]
+                          if has_log else []))
+    lake.id_pairs_typed, lake.timed_rollup, lake.slug_volume = w["id_pairs_typed"], w["timed_rollup"], w["slug_volume"]
+    lake.population_full, lake.links = w["population"], w["links"]
+    if has_log:
+        lake.parsed, lake.state = w["parsed_responses"], w["request_state"]
     lake.clean_pairs = store.put("silver", "clean_id_pairs", lake.clean_pairs)
     lake.slug_per_key = store.put("silver", "slug_per_key", lake.slug_per_key)
-    store.put("silver", "slug_per_title", lake.slug_per_title)
-    lake.links = store.put("silver", "links", lake.links)
-    lake.bridge_full = store.put("silver", "id_bridge", lake.bridge_full)
+    w = store.put_many([("silver", "slug_per_title", lake.slug_per_title),
+                        ("silver", "id_bridge", lake.bridge_full),
+                        ("silver", "segment_cells", lake.segment_cells),
+                        ("gold", "temporal_drift", lake.drift)])
+    lake.bridge_full, lake.segment_cells, lake.drift = w["id_bridge"], w["segment_cells"], w["temporal_drift"]
 
     checks_df, passed = None, None
-    if not bronze["request_log"].isEmpty():
-        lake.parsed = store.put("silver", "parsed_responses", lake.parsed)
-        lake.state = store.put("silver", "request_state", lake.state)
+    if has_log:
         lake.verification = store.put("silver", "verification", lake.verification)
-        lake.verified_bridge = store.put("silver", "verified_bridge", lake.verified_bridge)
-        lake.verified_records = store.put("silver", "verified_records", lake.verified_records)
-        lake.title_country_members = store.put("silver", "title_country", lake.title_country_members)
-        lake.title_countries = store.put("silver", "title_countries", lake.title_countries)
-        store.put("silver", "population_with_countries", lake.population_with_countries)
-        lake.rating_fact = store.put("silver", "rating_fact", lake.rating_fact, partition_by=["source"])
-        lake.segment_cells = store.put("silver", "segment_cells", lake.segment_cells)
-        lake.segment_fact = store.put("silver", "segment_fact", lake.segment_fact)
-        lake.normalized = store.put("gold", "normalized_scores", lake.normalized)
-        lake.pairs = store.put("gold", "pair_divergence", lake.pairs)
-        lake.drift = store.put("gold", "temporal_drift", lake.drift)
-        lake.age_band_deviation = store.put("gold", "age_band_deviation", lake.age_band_deviation)
-        lake.age_gradient = store.put("gold", "age_gradient", lake.age_gradient)
-        lake.link_flags_full = store.put("gold", "link_flags", lake.link_flags_full)
-        _write_coverage(lake, store)
-        checks_df = store.put("gold", "quality_checks", checks.lake_rules(lake, min_titles))
+        w = store.put_many([("silver", "verified_bridge", lake.verified_bridge),
+                            ("silver", "verified_records", lake.verified_records),
+                            ("silver", "title_countries", lake.title_countries),
+                            ("silver", "rating_fact", lake.rating_fact, ["source"]),
+                            ("silver", "segment_fact", lake.segment_fact),
+                            ("gold", "age_band_deviation", lake.age_band_deviation),
+                            ("gold", "age_gradient", lake.age_gradient),
+                            ("gold", "link_flags", lake.link_flags_full)])
+        lake.verified_bridge, lake.verified_records = w["verified_bridge"], w["verified_records"]
+        lake.title_countries, lake.rating_fact, lake.segment_fact = (
+            w["title_countries"], w["rating_fact"], w["segment_fact"])
+        lake.age_band_deviation, lake.age_gradient, lake.link_flags_full = (
+            w["age_band_deviation"], w["age_gradient"], w["link_flags"])
+        w = store.put_many([("silver", "title_country", lake.title_country_members),
+                            ("silver", "population_with_countries", lake.population_with_countries),
+                            ("gold", "normalized_scores", lake.normalized),
+                            ("gold", "pair_divergence", lake.pairs),
+                            ("gold", "coverage_funnel", coverage.funnel_table(lake)),
+                            ("gold", "coverage_crosstab", coverage.crosstab_table(lake))])
+        lake.title_country_members, lake.normalized, lake.pairs = (
+            w["title_country"], w["normalized_scores"], w["pair_divergence"])
+        store.put_many([("gold", "coverage_quartile_wide", coverage.quartile_wide_table(w["coverage_crosstab"])),
+                        ("gold", "quality_checks", checks.lake_rules(lake, min_titles))])
+        checks_df = store.get("quality_checks")
         failed = checks_df.filter(~F.col("passed")).select("rule", "violations").collect()
         passed = not failed
         if failed:
             log.warning("quality gate failed: %s", ", ".join(f"{r.rule}={r.violations}" for r in failed))
-    counts = [(name, spark.read.parquet(path).count()) for name, path in store.written.items()]
+    counts = store.row_counts()
     result = RefreshResult(spark.createDataFrame(counts, COUNTS_SCHEMA), checks_df, passed, store)
     if strict and passed is False:
         q.enforce(checks_df)
     return result
 
 
-def _write_coverage(lake: FilmLake, store: LayerStore) -> None:
-    flags = lake.link_flags
-    from crossrate.operators.coverage import add_pcts, grouped_counts
-    g = grouped_counts(flags, {"total": None, "decade": "decade", "vote_band": "vote_band"},
-                       coverage._funnel_counts())
-    funnel = add_pcts(g, {"pct_slug": "has_slug", "pct_catalog": "in_catalog", "pct_30": "has_30",
-                          "pct_100": "has_100"})
-    store.put("gold", "coverage_funnel", funnel)
-
-
 def lake_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Run the whole lake from raw inputs to gold and checks; one row per written table."""
     return run_lake(spark, root).counts

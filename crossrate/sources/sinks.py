@@ -9,6 +9,7 @@ replacing the old one.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,5 +65,25 @@ class LayerStore:
         self.written[table] = path
         return self.spark.read.parquet(path)
 
+    def put_many(self, items: list[tuple], parallelism: int = 8) -> dict[str, DataFrame]:
+        """Write independent tables concurrently: ``(layer, table, df[, partition_by])`` items.
+
+        Each write is its own Spark job submitted from its own driver thread,
+        so small tables of one layer share the cluster instead of queueing.
+        """
+        def one(item):
+            layer, table, df = item[:3]
+            return table, self.put(layer, table, df, item[3] if len(item) > 3 else None)
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(items)))) as pool:
+            return dict(pool.map(one, items))
+
+    def row_counts(self, parallelism: int = 8) -> list[tuple[str, int]]:
+        """(table, rows) of every table written so far."""
+        def one(item):
+            name, path = item
+            return name, self.spark.read.parquet(path).count()
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            return list(pool.map(one, list(self.written.items())))
+
     def get(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.written[table])
