@@ -73,21 +73,20 @@ def rated_through(keys: DataFrame, key_col: str, totals: DataFrame, totals_key:
                     F.col("n_rows").alias("votes"))
 
 
-def segment_cells(ratings: DataFrame, users: DataFrame, links: DataFrame, population: DataFrame,
+def segment_cells(ratings: DataFrame, users: DataFrame, title_links: DataFrame,
                   item: str = "movie_id", user: str = "user_id") -> DataFrame:
     """Panel ratings summed per (entity, age code, gender).
 
     Ratings are first joined to users (one row per user) and summed per
-    (item, age, gender); only that smaller table meets the link and the
-    population.  Output: tconst, age_code, age_band, gender, n_ratings,
-    sum_rating.
+    (item, age, gender); only that smaller table meets ``title_links``
+    (tconst, movieId) of the entities in scope.  Output: tconst, age_code,
+    age_band, gender, n_ratings, sum_rating.
     """
     per_item = (ratings.join(users.select(F.col(user), F.col("age").alias("age_code"), "gender"), user)
                 .groupBy(item, "age_code", "gender")
                 .agg(F.count(F.lit(1)).alias("n_ratings"),
                      F.sum(F.col("rating").cast("double")).alias("sum_rating")))
-    j = (per_item.join(links.select(F.col("movieId").alias(item), "tconst"), item)
-         .join(population.select("tconst"), "tconst"))
+    j = per_item.join(title_links.select(F.col("movieId").alias(item), "tconst"), item)
     return j.groupBy("tconst", "age_code", "gender").agg(
         F.sum("n_ratings").alias("n_ratings"), F.sum("sum_rating").alias("sum_rating")) \
         .withColumn("age_band", age_band("age_code"))
@@ -150,19 +149,20 @@ def segment_gradient(cells: DataFrame, places: int = 3) -> DataFrame:
                       ("raw_mean", "deviation", "deviation_f", "deviation_m")])
 
 
-def temporal_drift(rollup: DataFrame, links: DataFrame, population: DataFrame) -> DataFrame:
+def temporal_drift(rollup: DataFrame, title_links: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Per (entity, year): the year's mean against the entity's overall mean.
 
-    The entity mean is sum(n * mean) / sum(n) over its years; the window is
-    partitioned by entity, whose rows are its rating years (bounded).
+    ``title_links`` maps each entity in scope to its one local item
+    (tconst, movieId, and the ``carry`` attributes).  The entity mean is
+    sum(n * mean) / sum(n) over its years; the window is partitioned by
+    entity, whose rows are its rating years (bounded).
     """
-    j = (rollup.join(links.select("tconst", "movieId"), "movieId")
-         .join(population.select("tconst"), "tconst"))
+    j = rollup.join(title_links.select("tconst", "movieId", *carry), "movieId")
     w = Window.partitionBy("tconst")
     title_mean = F.sum(F.col("n_ratings") * F.col("mean_rating")).over(w) / F.sum("n_ratings").over(w)
     out = j.select("tconst", F.col("rating_year").cast("int").alias("rating_year"),
                    F.col("n_ratings").cast("bigint").alias("n_ratings"), "mean_rating",
-                   title_mean.alias("title_mean"))
+                   title_mean.alias("title_mean"), *carry)
     return out.withColumn("deviation", F.col("mean_rating") - F.col("title_mean"))
 
 

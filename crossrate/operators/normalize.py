@@ -105,7 +105,7 @@ def normalize_scores(fact: DataFrame, by: str = "source", value: str = "score",
 
 def pair_divergence(fact: DataFrame, key: str = "tconst", source: str = "source",
                     value: str = "score", votes: str = "votes", min_votes: int = 30,
-                    route: str = "window") -> DataFrame:
+                    route: str = "window", carry: Sequence[str] = ()) -> DataFrame:
     """Gap between two sources' positions, recomputed on each pair's shared entities.
 
     Pairs are two rows of one entity, both over the vote floor, with
@@ -113,11 +113,12 @@ def pair_divergence(fact: DataFrame, key: str = "tconst", source: str = "source"
     side are taken over the pair's rows only; ``gap_z = z_b - z_a`` and
     ``gap_pct = pct_b - pct_a`` (positive: b places the entity higher).
     The floor is applied before the self-join, so the expansion is at most
-    k(k-1)/2 rows per entity for k sources.
+    k(k-1)/2 rows per entity for k sources.  ``carry`` names entity
+    attributes (equal on every row of an entity) to keep on the output.
     """
-    kept = fact.filter(F.col(votes) >= min_votes).select(key, source, value, votes)
+    kept = fact.filter(F.col(votes) >= min_votes).select(key, source, value, votes, *carry)
     a = kept.select(F.col(key), F.col(source).alias("source_a"),
-                    F.col(value).cast("double").alias("score_a"), F.col(votes).alias("votes_a"))
+                    F.col(value).cast("double").alias("score_a"), F.col(votes).alias("votes_a"), *carry)
     b = kept.select(F.col(key), F.col(source).alias("source_b"),
                     F.col(value).cast("double").alias("score_b"), F.col(votes).alias("votes_b"))
     pairs = a.join(b, on=[key]).filter(F.col("source_a") < F.col("source_b"))
@@ -129,7 +130,7 @@ def pair_divergence(fact: DataFrame, key: str = "tconst", source: str = "source"
         F.col("votes_b").cast("bigint").alias("votes_b"),
         "z_a", "z_b", "pct_a", "pct_b",
         (F.col("z_b") - F.col("z_a")).alias("gap_z"),
-        (F.col("pct_b") - F.col("pct_a")).alias("gap_pct"))
+        (F.col("pct_b") - F.col("pct_a")).alias("gap_pct"), *carry)
 
 
 def normalized_summary(normalized: DataFrame, by: str = "source") -> DataFrame:

@@ -52,29 +52,29 @@ def bridge_rules(lake: FilmLake) -> DataFrame:
 def fact_rules(lake: FilmLake) -> DataFrame:
     fact, seg = lake.rating_fact, lake.segment_fact
     orphan = q.expect_foreign_key("fact_orphan", fact, lake.population, "tconst")
-    rows = q.row_rules(fact, {
-        "fact_unique": q.expect_unique(["tconst", "source"]),
-        "source_domain": q.expect_in_set("source", SOURCES),
-        "score_in_scale": q.count_unless(F.col("score").between(F.col("scale_min"), F.col("scale_max"))),
-        "votes_positive": q.count_unless(F.col("votes") > 0),
-        "dated": q.count_unless(F.col("collected_on").isNotNull() & (F.col("measure") == "acumulado")),
-        "_imdb_rows": F.count_if(F.col("source") == "imdb"),
-    })
-    imdb_rows = rows.filter(F.col("rule") == "_imdb_rows").select(F.col("violations").alias("_imdb"))
-    pop_rows = lake.population.agg(F.count(F.lit(1)).alias("_pop"))
-    anchor = q.scalar_rule("anchor_covers", imdb_rows.crossJoin(pop_rows), F.abs(F.col("_imdb") - F.col("_pop")))
-    segment = q.row_rules(seg, {
-        "segment_unique": q.expect_unique(["tconst", "age_code", "gender"]),
-        "segment_range": q.count_unless(F.col("mean_rating").between(1, 5) & (F.col("n_ratings") > 0)
-                                        & (F.col("measure") == "janela")),
-        "_seg_ratings": F.sum("n_ratings"),
-    })
-    seg_sum = segment.filter(F.col("rule") == "_seg_ratings").select(F.col("violations").alias("_sum"))
+    # one aggregation per table; the cross-table rules combine their one-row results
+    f = fact.agg(
+        q.expect_unique(["tconst", "source"]).alias("fact_unique"),
+        q.expect_in_set("source", SOURCES).alias("source_domain"),
+        q.count_unless(F.col("score").between(F.col("scale_min"), F.col("scale_max"))).alias("score_in_scale"),
+        q.count_unless(F.col("votes") > 0).alias("votes_positive"),
+        q.count_unless(F.col("collected_on").isNotNull() & (F.col("measure") == "acumulado")).alias("dated"),
+        F.count_if(F.col("source") == "imdb").alias("_imdb"))
+    s = seg.agg(
+        q.expect_unique(["tconst", "age_code", "gender"]).alias("segment_unique"),
+        q.count_unless(F.col("mean_rating").between(1, 5) & (F.col("n_ratings") > 0)
+                       & (F.col("measure") == "janela")).alias("segment_range"),
+        F.coalesce(F.sum("n_ratings"), F.lit(0)).alias("_seg"))
+    pop = lake.population.agg(F.count(F.lit(1)).alias("_pop"))
     joined = lake.joined_panel_ratings.agg(F.count(F.lit(1)).alias("_joined"))
-    reconciles = q.scalar_rule("segment_reconciles", seg_sum.crossJoin(joined),
-                               F.abs(F.coalesce(F.col("_sum"), F.lit(0)) - F.col("_joined")))
-    return (orphan.unionByName(rows.filter(F.col("rule") != "_imdb_rows")).unionByName(anchor)
-            .unionByName(segment.filter(F.col("rule") != "_seg_ratings")).unionByName(reconciles))
+    names = ["fact_unique", "source_domain", "score_in_scale", "votes_positive", "dated", "anchor_covers",
+             "segment_unique", "segment_range", "segment_reconciles"]
+    one = f.crossJoin(s).crossJoin(pop).crossJoin(joined).select(
+        *[F.col(n).cast("bigint").alias(n) for n in names
+          if n not in ("anchor_covers", "segment_reconciles")],
+        F.abs(F.col("_imdb") - F.col("_pop")).cast("bigint").alias("anchor_covers"),
+        F.abs(F.col("_seg") - F.col("_joined")).cast("bigint").alias("segment_reconciles"))
+    return orphan.unionByName(one.unpivot([], names, "rule", "violations"))
 
 
 def gold_rules(lake: FilmLake) -> DataFrame:

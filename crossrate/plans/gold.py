@@ -59,8 +59,7 @@ def drift_by_year(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _drift_rows(lake: FilmLake, min_ratings: int) -> DataFrame:
-    d = lake.drift.join(lake.population.select("tconst", "year", "vote_rank"), "tconst")
-    d = d.withColumn("distance", (F.col("rating_year") - F.col("year")).cast("int"))
+    d = lake.drift_full.withColumn("distance", (F.col("rating_year") - F.col("year")).cast("int"))
     d = d.filter((F.col("n_ratings") >= min_ratings) & (F.col("distance") >= 0))
     return d.withColumn("canon_group", F.when(F.col("vote_rank") >= CANON_RANK, "canon").otherwise("other"))
 
@@ -128,7 +127,7 @@ def first_genre_age_deviation(spark: SparkSession, root: str, min_n: int = 30) -
 def canon_trend(spark: SparkSession, root: str, min_rank: float = CANON_RANK) -> DataFrame:
     """Per decade and source: raw mean score and mean z of the most visible quarter."""
     lake = FilmLake(spark, root)
-    j = lake.normalized.join(lake.population.select("tconst", "decade", "vote_rank"), "tconst")
+    j = lake.normalized_full
     return j.filter(F.col("vote_rank") >= min_rank).groupBy("decade", "source").agg(
         F.count(F.lit(1)).alias("n"), F.avg("score").alias("mean_score"), F.avg("z").alias("mean_z"))
 
@@ -152,7 +151,7 @@ def quartile_gap_pivot(spark: SparkSession, root: str, min_n: int = 30) -> DataF
 def pair_dispersion(spark: SparkSession, root: str, min_n: int = 30) -> DataFrame:
     """Spread of the gap per pair and decade, for all titles and the most visible quarter."""
     lake = FilmLake(spark, root)
-    j = lake.pairs.join(lake.population.select("tconst", "decade", "vote_rank"), "tconst")
+    j = lake.pairs_full
     subset = F.explode(F.when(F.col("vote_rank") >= CANON_RANK, F.array(F.lit("all"), F.lit("canon")))
                        .otherwise(F.array(F.lit("all"))))
     g = j.select("source_a", "source_b", "decade", "gap_z", subset.alias("subset")) \
@@ -195,12 +194,11 @@ def us_presence_gap(spark: SparkSession, root: str, source_a: str = CENTRAL_PAIR
 
 
 def _visibility_ratio(lake: FilmLake, a: str = "imdb", b: str = "letterboxd", min_votes: int = 0) -> DataFrame:
-    fact = lake.rating_fact
+    fact = lake.rating_fact_full
     va = fact.filter((F.col("source") == a) & (F.col("votes") >= min_votes)).select(
-        "tconst", F.col("votes").alias("votes_a"))
+        "tconst", "decade", "vote_rank", F.col("votes").alias("votes_a"))
     vb = fact.filter(F.col("source") == b).select("tconst", F.col("votes").alias("votes_b"))
-    j = (lake.population.select("tconst", "decade", "vote_rank").join(va, "tconst")
-         .join(vb, "tconst", "left"))
+    j = va.join(vb, "tconst", "left")
     votes_b = F.coalesce("votes_b", F.lit(0)).cast("bigint")
     return j.select("tconst", "decade", quartile("vote_rank").alias("quartile"),
                     F.col("votes_a").cast("bigint").alias("votes_a"), votes_b.alias("votes_b"),

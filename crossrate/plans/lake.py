@@ -42,6 +42,13 @@ COLLECTED_ON = {
 SOURCES = ("imdb", "tmdb", "letterboxd", "ml32")
 SCALES = {"imdb": (1.0, 10.0), "tmdb": (0.0, 10.0), "letterboxd": (0.5, 5.0), "ml32": (0.5, 5.0)}
 
+# Population attributes carried along the fact, pair and drift tables, so
+# reports group by them without joining the population again.
+TITLE_ATTRS = ("decade", "vote_rank", "year", "runtime")
+FACT_COLUMNS = ("tconst", "source", "score", "scale_min", "scale_max", "votes", "collected_on", "measure")
+PAIR_COLUMNS = ("tconst", "source_a", "source_b", "score_a", "score_b", "votes_a", "votes_b", "z_a", "z_b",
+                "pct_a", "pct_b", "gap_z", "gap_pct")
+
 # Study population parameters.
 KIND = "movie"
 MIN_VOTES = 5000
@@ -217,8 +224,8 @@ class FilmLake:
 
     # ---- facts --------------------------------------------------------
     @cached_property
-    def rating_fact(self) -> DataFrame:
-        """Long rating fact, fanned out from one row per title.
+    def rating_fact_full(self) -> DataFrame:
+        """Long rating fact, fanned out from one row per title, with the title's attributes.
 
         Every source's figures are first joined to the title's verification
         row (rating inputs pre-aggregated per film), then one ``explode``
@@ -232,7 +239,7 @@ class FilmLake:
             F.try_divide(F.col("sum_values"), F.col("n_values")).alias("ml_score"))
         v = self.verification
         verified = ~F.col("method").isin("nenhum", "nao_validado") & F.col("record").isNotNull()
-        t = (v.select("tconst", "slug", "movieId", "averageRating", "numVotes",
+        t = (v.select("tconst", "slug", "movieId", "averageRating", "numVotes", *TITLE_ATTRS,
                       F.when(verified, F.col("record.vote_average")).alias("tmdb_score"),
                       F.when(verified, F.col("record.vote_count")).alias("tmdb_votes"))
              .join(slug_totals, "slug", "left").join(timed_totals, "movieId", "left"))
@@ -246,13 +253,21 @@ class FilmLake:
                             F.lit("acumulado").alias("measure"))
         rows = F.array(entry("imdb", "averageRating", "numVotes"), entry("tmdb", "tmdb_score", "tmdb_votes"),
                        entry("letterboxd", "lb_score", "lb_votes"), entry("ml32", "ml_score", "ml_votes"))
-        fact = t.select("tconst", F.explode(rows).alias("f")).select("tconst", "f.*")
+        fact = t.select("tconst", F.explode(rows).alias("f"), *TITLE_ATTRS).select("tconst", "f.*", *TITLE_ATTRS)
         return self._keep(fact.filter(F.col("votes") > 0))
 
+    @cached_property
+    def rating_fact(self) -> DataFrame:
+        return self.rating_fact_full.select(*FACT_COLUMNS)
+
+    @cached_property
+    def title_links(self) -> DataFrame:
+        """Each population title's lowest-movieId link, with the title's attributes."""
+        return self.bridge_full.filter(F.col("movieId").isNotNull()).select("tconst", "movieId", *TITLE_ATTRS)
+
     @cached_property
     def segment_cells(self) -> DataFrame:
-        return self._keep(fx.segment_cells(self.raw("panel_ratings"), self.raw("panel_users"), self.links,
-                                self.population))
+        return self._keep(fx.segment_cells(self.raw("panel_ratings"), self.raw("panel_users"), self.title_links))
 
     @cached_property
     def segment_fact(self) -> DataFrame:
@@ -262,22 +277,32 @@ class FilmLake:
     def joined_panel_ratings(self) -> DataFrame:
         """Panel ratings that reach a population title (recounted from raw rows)."""
         r = self.raw("panel_ratings").join(self.raw("panel_users").select("user_id"), "user_id")
-        return (r.join(self.links.select(F.col("movieId").alias("movie_id"), "tconst"), "movie_id")
-                .join(self.population.select("tconst"), "tconst"))
+        return r.join(self.title_links.select(F.col("movieId").alias("movie_id"), "tconst"), "movie_id")
 
     # ---- gold ---------------------------------------------------------
+    @cached_property
+    def normalized_full(self) -> DataFrame:
+        return self._keep(nz.normalize_scores(self.rating_fact_full))
+
     @cached_property
     def normalized(self) -> DataFrame:
-        n = nz.normalize_scores(self.rating_fact)
-        return self._keep(n.select("tconst", "source", "score", "votes", "scale_min", "scale_max", "z", "pct"))
+        return self.normalized_full.select("tconst", "source", "score", "votes", "scale_min", "scale_max", "z", "pct")
+
+    @cached_property
+    def pairs_full(self) -> DataFrame:
+        return self._keep(nz.pair_divergence(self.rating_fact_full, carry=TITLE_ATTRS))
 
     @cached_property
     def pairs(self) -> DataFrame:
-        return self._keep(nz.pair_divergence(self.rating_fact))
+        return self.pairs_full.select(*PAIR_COLUMNS)
+
+    @cached_property
+    def drift_full(self) -> DataFrame:
+        return self._keep(fx.temporal_drift(self.timed_rollup, self.title_links, carry=TITLE_ATTRS))
 
     @cached_property
     def drift(self) -> DataFrame:
-        return self._keep(fx.temporal_drift(self.timed_rollup, self.links, self.population))
+        return self.drift_full.select("tconst", "rating_year", "n_ratings", "mean_rating", "title_mean", "deviation")
 
     @cached_property
     def age_band_deviation(self) -> DataFrame:
@@ -309,9 +334,8 @@ class FilmLake:
 
     def pair_rows(self, source_a: str = "imdb", source_b: str = "letterboxd") -> DataFrame:
         """One pair's divergence rows with the population's attributes and quartile."""
-        p = self.pairs.filter((F.col("source_a") == source_a) & (F.col("source_b") == source_b))
-        pop = self.population.select("tconst", "decade", "vote_rank", "runtime")
-        return p.join(pop, "tconst").withColumn("quartile", quartile("vote_rank"))
+        p = self.pairs_full.filter((F.col("source_a") == source_a) & (F.col("source_b") == source_b))
+        return p.withColumn("quartile", quartile("vote_rank"))
 
 
 AGE_CODES = tuple(AGE_BANDS)

@@ -82,8 +82,8 @@ def run_lake(spark: SparkSession, root: str, out_root: str | None = None, versio
     w = store.put_many([("silver", "slug_per_title", lake.slug_per_title),
                         ("silver", "id_bridge", lake.bridge_full),
                         ("silver", "segment_cells", lake.segment_cells),
-                        ("gold", "temporal_drift", lake.drift)])
-    lake.bridge_full, lake.segment_cells, lake.drift = w["id_bridge"], w["segment_cells"], w["temporal_drift"]
+                        ("gold", "temporal_drift", lake.drift_full)])
+    lake.bridge_full, lake.segment_cells, lake.drift_full = w["id_bridge"], w["segment_cells"], w["temporal_drift"]
 
     checks_df, passed = None, None
     if has_log:
@@ -91,23 +91,23 @@ def run_lake(spark: SparkSession, root: str, out_root: str | None = None, versio
         w = store.put_many([("silver", "verified_bridge", lake.verified_bridge),
                             ("silver", "verified_records", lake.verified_records),
                             ("silver", "title_countries", lake.title_countries),
-                            ("silver", "rating_fact", lake.rating_fact, ["source"]),
+                            ("silver", "rating_fact", lake.rating_fact_full, ["source"]),
                             ("silver", "segment_fact", lake.segment_fact),
                             ("gold", "age_band_deviation", lake.age_band_deviation),
                             ("gold", "age_gradient", lake.age_gradient),
                             ("gold", "link_flags", lake.link_flags_full)])
         lake.verified_bridge, lake.verified_records = w["verified_bridge"], w["verified_records"]
-        lake.title_countries, lake.rating_fact, lake.segment_fact = (
+        lake.title_countries, lake.rating_fact_full, lake.segment_fact = (
             w["title_countries"], w["rating_fact"], w["segment_fact"])
         lake.age_band_deviation, lake.age_gradient, lake.link_flags_full = (
             w["age_band_deviation"], w["age_gradient"], w["link_flags"])
         w = store.put_many([("silver", "title_country", lake.title_country_members),
                             ("silver", "population_with_countries", lake.population_with_countries),
-                            ("gold", "normalized_scores", lake.normalized),
-                            ("gold", "pair_divergence", lake.pairs),
+                            ("gold", "normalized_scores", lake.normalized_full),
+                            ("gold", "pair_divergence", lake.pairs_full),
                             ("gold", "coverage_funnel", coverage.funnel_table(lake)),
                             ("gold", "coverage_crosstab", coverage.crosstab_table(lake))])
-        lake.title_country_members, lake.normalized, lake.pairs = (
+        lake.title_country_members, lake.normalized_full, lake.pairs_full = (
             w["title_country"], w["normalized_scores"], w["pair_divergence"])
         store.put_many([("gold", "coverage_quartile_wide", coverage.quartile_wide_table(w["coverage_crosstab"])),
                         ("gold", "quality_checks", checks.lake_rules(lake, min_titles))])
