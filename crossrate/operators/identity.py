@@ -25,12 +25,12 @@ def clean_id_pairs(typed: DataFrame, key: str = "imdb_id", alias: str = "letterb
     the whole output with windows keyed by title and by alias; a window group
     holds one key's distinct aliases (or one alias's keys), not its raw rows.
     """
+    # repeated rows change neither the minimum nor the set of ids, so no separate de-duplication
     pairs = (typed.filter(matches_key_pattern(key, key_pattern) & F.col(alias).isNotNull())
              .select(F.col(key).alias("imdb_id"), F.lower(F.col(alias)).alias("slug"),
-                     F.col(ext_id).alias("tmdb_id"))
-             .distinct())
+                     F.col(ext_id).alias("tmdb_id")))
     per_pair = pairs.groupBy("imdb_id", "slug").agg(
-        F.min("tmdb_id").alias("tmdb_id"), F.count_distinct("tmdb_id").alias("n_tmdb"))
+        F.min("tmdb_id").alias("tmdb_id"), F.size(F.collect_set("tmdb_id")).cast("bigint").alias("n_tmdb"))
     by_key, by_slug = Window.partitionBy("imdb_id"), Window.partitionBy("slug")
     return per_pair.select("imdb_id", "slug", "tmdb_id", "n_tmdb",
                            (F.count(F.lit(1)).over(by_key) > 1).alias("slug_ambiguous"),
@@ -146,7 +146,6 @@ def verify_bridge(bridge: DataFrame, parsed: DataFrame) -> DataFrame:
         *[F.first(c).alias(c) for c in keep],
         F.max(F.when(cand == F.col("tmdb_id"), cand)).alias("_kept"),
         F.min(cand).alias("_smallest"),
-        F.count_distinct(cand).alias("n_valid"),
         F.array_sort(F.collect_set(cand)).alias("candidates"),
         F.min_by(F.when(valid, F.col("_rec")), preference).alias("_best"))
     chosen, old = F.coalesce("_kept", "_smallest"), F.col("tmdb_id")
@@ -159,7 +158,7 @@ def verify_bridge(bridge: DataFrame, parsed: DataFrame) -> DataFrame:
     return agg.select(
         "tconst", *[c for c in keep if c not in ("tmdb_id", "method")],
         F.coalesce(chosen, old).alias("tmdb_id"), method.alias("method"),
-        F.col("n_valid").cast("bigint").alias("n_valid"), old.alias("old_id"),
+        F.size("candidates").cast("bigint").alias("n_valid"), old.alias("old_id"),
         F.col("method").alias("old_method"), "candidates",
         F.when(chosen.isNotNull(), F.col("_best")).alias("record"))
 

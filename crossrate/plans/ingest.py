@@ -1,8 +1,7 @@
 """Bronze jobs: load raw inputs with declared schemas, unchanged in content.
 
-Each ``ingest_*`` function returns the DataFrame its report shows; the
-matching ``write_*`` function persists the bronze tables through a
-:class:`~crossrate.sources.sinks.LayerStore`.
+Each ``ingest_*`` function returns the DataFrame its report shows;
+:func:`crossrate.plans.refresh.run_lake` writes the bronze tables themselves.
 """
 
 from __future__ import annotations
@@ -10,10 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crossrate.operators import facts as fx
 from crossrate.plans.lake import FilmLake
 from crossrate.sources.raw import RAW_TABLES
-from crossrate.sources.sinks import LayerStore
 
 
 def ingest_title_dump(spark: SparkSession, root: str) -> DataFrame:
@@ -62,13 +59,3 @@ def row_counts(spark: SparkSession, root: str, tables=RAW_TABLES) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def write_bronze(lake: FilmLake, store: LayerStore) -> dict[str, DataFrame]:
-    """Persist every raw input as a bronze table, plus the typed pairs and yearly rollup."""
-    out = {}
-    for name in RAW_TABLES:
-        out[f"bronze_{name}"] = store.put("bronze", name, lake.raw(name))
-    out["bronze_id_pairs_typed"] = store.put("bronze", "id_pairs_typed", lake.id_pairs_typed)
-    out["timed_rollup"] = store.put("bronze", "timed_rollup", fx.period_rollup(lake.raw("timed_ratings")))
-    return out

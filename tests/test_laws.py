@@ -134,3 +134,27 @@ def test_cross_check_routes_agree(spark, sf001):
     r = normalization_cross_check(spark, sf001).collect()[0]
     assert r["only_one"] == 0 and r["matched"] > 0
     assert r["max_diff_z"] < 1e-9 and r["max_diff_pct"] < 1e-9
+
+
+def _median_rank_ok(values, approx, slack=0.01):
+    """The approximate median is a value of the group whose rank is near ceil(n/2)."""
+    vals = sorted(values)
+    n = len(vals)
+    target = math.ceil(n / 2)
+    ranks = [i + 1 for i, v in enumerate(vals) if v == approx]
+    return bool(ranks) and min(abs(r - target) for r in ranks) <= max(slack * n, 1)
+
+
+def test_approximate_medians_are_near_the_median_rank(spark, sf001):
+    from crossrate.plans import profiling
+    exact = {r.decade: r for r in profiling.decade_profile(spark, sf001).collect()}
+    approx = {r.decade: r for r in profiling.approx_vote_medians(spark, sf001).collect()}
+    assert exact.keys() == approx.keys()
+    lake = FilmLake(spark, sf001)
+    votes = {}
+    for r in lake.movies.filter((F.col("numVotes") >= 1000) & (F.col("startYear") >= 1920)).select(
+            (F.floor(F.col("startYear") / 10) * 10).cast("int").alias("d"), "numVotes").collect():
+        votes.setdefault(r.d, []).append(r.numVotes)
+    for d, r in approx.items():
+        assert r.films == exact[d].films and r.mean_score == exact[d].mean_score
+        assert _median_rank_ok(votes[d], r.median_votes)
