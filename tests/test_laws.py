@@ -142,7 +142,7 @@ def _median_rank_ok(values, approx, slack=0.01):
     n = len(vals)
     target = math.ceil(n / 2)
     ranks = [i + 1 for i, v in enumerate(vals) if v == approx]
-    return bool(ranks) and min(abs(r - target) for r in ranks) <= max(slack * n, 1)
+    return bool(ranks) and min(abs(r - target) for r in ranks) <= slack * n
 
 
 def test_approximate_medians_are_near_the_median_rank(spark, sf001):
