@@ -13,7 +13,8 @@ from crossrate.operators import analysis as an
 from crossrate.operators import facts as fx
 from crossrate.operators import normalize as nz
 from crossrate.operators.coverage import pivot_report
-from crossrate.plans.lake import CANON_RANK, FilmLake
+from crossrate.functions.bands import AGE_BANDS
+from crossrate.plans.lake import CANON_RANK, SOURCES, FilmLake
 
 CENTRAL_PAIR = ("imdb", "letterboxd")
 QUARTILES = ("q1", "q2", "q3", "q4")
@@ -160,6 +161,20 @@ def pair_dispersion(spark: SparkSession, root: str, min_n: int = 30) -> DataFram
     return g.filter(F.col("n") >= min_n)
 
 
+def pair_dispersion_wide(spark: SparkSession, root: str, min_n: int = 30) -> DataFrame:
+    """Spread of the gap over all titles: one row per decade, one column per source pair."""
+    d = pair_dispersion(spark, root, min_n).filter(F.col("subset") == "all") \
+        .withColumn("pair", F.concat_ws("_", "source_a", "source_b"))
+    pairs = [f"{a}_{b}" for i, a in enumerate(sorted(SOURCES)) for b in sorted(SOURCES)[i + 1:]]
+    return pivot_report(d, "decade", "pair", "sd_gap", pairs)
+
+
+def genre_age_wide(spark: SparkSession, root: str) -> DataFrame:
+    """Within-title deviation per genre: one row per genre, one column per age band."""
+    g = genre_age_deviation(spark, root).filter(F.col("age_band").isNotNull())
+    return pivot_report(g, "genre", "age_band", "mean_deviation", [AGE_BANDS[k] for k in sorted(AGE_BANDS)])
+
+
 def _controlled_rows(lake: FilmLake, source_a: str, source_b: str) -> DataFrame:
     rows = an.demean_by_cell(lake.pair_rows(source_a, source_b), "gap_z", ["decade", "quartile"])
     return rows.join(lake.title_countries, "tconst", "left")

@@ -74,5 +74,5 @@ def infer_and_describe(spark: SparkSession, path: str, options: dict | None = No
     opts = {"header": "true", "inferSchema": "true"}
     opts.update({k: str(v) for k, v in (options or {}).items()})
     schema = spark.read.options(**opts).csv(path).schema
-    rows = [(i + 1, f.name, f.dataType.simpleString(), f.nullable) for i, f in enumerate(schema.fields)]
-    return spark.createDataFrame(rows, "position int, column string, type string, nullable boolean")
+    rows = [(f.name, f.dataType.simpleString(), f.nullable, i + 1) for i, f in enumerate(schema.fields)]
+    return spark.createDataFrame(rows, "column string, type string, nullable boolean, position int")
