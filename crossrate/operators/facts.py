@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossrate.functions.bands import age_band
+from crossrate.functions.dates import utc_year
 from crossrate.functions.numeric import pct, round_half_away
 
 
@@ -26,7 +27,7 @@ def period_rollup(ratings: DataFrame, item: str = "movieId", epoch: str = "times
     values, rounded half away from zero to ``places`` (later steps use the
     rounded mean).
     """
-    year = F.year(F.timestamp_seconds(F.col(epoch))).alias("rating_year")
+    year = utc_year(epoch).alias("rating_year")
     return (ratings.groupBy(F.col(item), year)
             .agg(F.count(F.lit(1)).alias("n_ratings"),
                  round_half_away(F.avg(F.col(value).cast("double")), places).alias("mean_rating")))

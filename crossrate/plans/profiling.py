@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crossrate.functions.bands import (PROFILE_VOTE_EDGES, PROFILE_VOTE_LABELS, VOLUME_EDGES,
                                        VOLUME_LABELS, age_band, decade, vote_band)
+from crossrate.functions.dates import utc_year
 from crossrate.functions.numeric import pct, round_half_away
 from crossrate.operators import identity as idn
 from crossrate.operators.analysis import approx_median, exact_median
@@ -140,7 +141,7 @@ def panel_rater_profile(spark: SparkSession, root: str) -> DataFrame:
 def panel_time_window(spark: SparkSession, root: str) -> DataFrame:
     """Panel ratings per UTC calendar year: ratings, raters and share."""
     r = FilmLake(spark, root).raw("panel_ratings")
-    g = r.groupBy(F.year(F.timestamp_seconds("ts")).alias("rating_year")).agg(
+    g = r.groupBy(utc_year("ts").alias("rating_year")).agg(
         F.count(F.lit(1)).alias("ratings"), F.count_distinct("user_id").alias("users"))
     tot = g.agg(F.sum("ratings").alias("_total"))
     return g.crossJoin(tot).select("rating_year", "ratings", "users", pct("ratings", "_total").alias("pct"))

@@ -65,3 +65,9 @@ def test_bands(spark):
 def test_age_band_unknown_code_is_null(spark):
     df = spark.createDataFrame([(1,), (56,), (99,), (None,)], "v int")
     assert [r["b"] for r in df.select(age_band("v").alias("b")).collect()] == ["<18", "56+", None, None]
+
+
+def test_utc_year_ignores_the_session_zone(spark):
+    from crossrate.functions.dates import utc_year
+    df = spark.createDataFrame([(946684799,), (946684800,), (-1,)], "e bigint")
+    assert [r["y"] for r in df.select(utc_year("e").alias("y")).collect()] == [1999, 2000, 1969]
