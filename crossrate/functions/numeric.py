@@ -27,10 +27,6 @@ def round_half_away(col, places: int) -> Column:
     return F.round(_c(col).cast("double"), places)
 
 
-def safe_div(num, den) -> Column:
-    return F.try_divide(_c(num).cast("double"), _c(den).cast("double"))
-
-
 def zscore(value, mean, sd) -> Column:
     """``(value - mean) / sd``; null when the sd is null or zero."""
     s = _c(sd)

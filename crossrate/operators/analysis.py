@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 from crossrate.functions.numeric import half_width, pearson, round_half_away
 
 
-def mean_by(df: DataFrame, by: Sequence[str], value: str, out: str = "mean") -> DataFrame:
-    return df.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.avg(value).alias(out))
-
-
 def demean_by_cell(df: DataFrame, value: str, cells: Sequence[str], out: str = "residual") -> DataFrame:
     """Value minus its cell mean, the mean taken over all rows before any filter."""
     means = df.groupBy(*cells).agg(F.avg(value).alias("_cell_mean"))
@@ -28,13 +24,6 @@ def demean_by_cell(df: DataFrame, value: str, cells: Sequence[str], out: str = "
     return j.withColumn(out, F.col(value) - F.col("_cell_mean")).drop("_cell_mean")
 
 
-def interval_stats(value: str, prefix: str = "") -> list[Column]:
-    """n-independent statistics of a mean: mean, sample sd, 1.96 sd / sqrt(n) half-width."""
-    sd = F.stddev_samp(value)
-    return [F.avg(value).alias(f"{prefix}mean"), sd.alias(f"{prefix}sd"),
-            half_width(sd, F.count(F.lit(1))).alias(f"{prefix}half")]
-
-
 def pair_agreement(pairs: DataFrame, places: int = 3) -> DataFrame:
     """Per pair: rows, Pearson correlation of z, sd of the gap, mean absolute gap."""
     return pairs.groupBy("source_a", "source_b").agg(

@@ -57,23 +57,6 @@ def explode_membership(df: DataFrame, key: str, array: str, out: str = "country"
     return df.select(key, F.explode(array).alias(out))
 
 
-def fact_rows(df: DataFrame, source: str, score, votes, scale: tuple[float, float],
-              collected_on: dt.date, measure: str = "acumulado") -> DataFrame:
-    """Rows of the long rating fact for one source."""
-    return df.select(
-        "tconst", F.lit(source).alias("source"), F.col(score).cast("double").alias("score"),
-        F.lit(float(scale[0])).alias("scale_min"), F.lit(float(scale[1])).alias("scale_max"),
-        F.col(votes).cast("bigint").alias("votes"), F.lit(collected_on).alias("collected_on"),
-        F.lit(measure).alias("measure"))
-
-
-def rated_through(keys: DataFrame, key_col: str, totals: DataFrame, totals_key: str) -> DataFrame:
-    """Join per-item rating totals to the entities that map to the item."""
-    j = keys.join(totals.withColumnRenamed(totals_key, key_col), key_col)
-    return j.select("tconst", F.try_divide(F.col("sum_values"), F.col("n_values")).alias("score"),
-                    F.col("n_rows").alias("votes"))
-
-
 def segment_cells(ratings: DataFrame, users: DataFrame, title_links: DataFrame,
                   item: str = "movie_id", user: str = "user_id") -> DataFrame:
     """Panel ratings summed per (entity, age code, gender).

@@ -65,15 +65,6 @@ def attach_positions(df: DataFrame, by: Sequence[str], values: Sequence[tuple[st
     return out.drop(*[c for v, _, _ in values for c in (f"_mean_{v}", f"_sd_{v}")])
 
 
-def attach_rank(df: DataFrame, by: Sequence[str], value: str, out: str = "pct") -> DataFrame:
-    """Add the percent rank of ``value`` within ``by`` to every row of ``df``."""
-    ranks = rank_table(df, by, value, out).withColumnRenamed(value, "_rv")
-    for b in by:
-        ranks = ranks.withColumnRenamed(b, f"_rb_{b}")
-    cond = [F.col(b) == F.col(f"_rb_{b}") for b in by] + [F.col(value).eqNullSafe(F.col("_rv"))]
-    return df.join(ranks, on=cond, how="left").drop("_rv", *[f"_rb_{b}" for b in by])
-
-
 def attach_positions_windowed(df: DataFrame, by: Sequence[str],
                               values: Sequence[tuple[str, str, str]]) -> DataFrame:
     """Add z and percent rank within ``by`` for each ``(value, z_out, pct_out)`` by windows."""

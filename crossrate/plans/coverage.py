@@ -11,7 +11,8 @@ from crossrate.functions.bands import (PROFILE_VOTE_EDGES, PROFILE_VOTE_LABELS,
 from crossrate.functions.labels import rating_sort_order
 from crossrate.functions.numeric import pct
 from crossrate.operators import identity as idn
-from crossrate.operators.coverage import add_pcts, grouped_counts, pivot_report, top_n_within
+from crossrate.operators.coverage import (add_pcts, grouped_counts, pivot_report, top_k, top_n_within,
+                                          value_shares)
 from crossrate.plans.lake import FilmLake
 
 QUARTILE_LABELS = ("q1 base 25%", "q2", "q3", "q4 top 25%")
@@ -124,7 +125,7 @@ def top_countries(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
                    (F.size("production_countries") == 1).alias("_sole"))
     g = m.groupBy("country").agg(F.count(F.lit(1)).alias("titles"), F.count_if("_sole").alias("as_sole"))
     pop = lake.population.agg(F.count(F.lit(1)).alias("_pop"))
-    top = g.orderBy(F.col("titles").desc(), F.col("country").asc()).limit(k)
+    top = top_k(g, [F.col("titles").desc(), F.col("country").asc()], k)
     return top.crossJoin(pop).select("country", "titles", pct("titles", "_pop").alias("pct_population"), "as_sole")
 
 
@@ -158,9 +159,7 @@ def reverse_link_coverage(spark: SparkSession, root: str) -> DataFrame:
     lake = FilmLake(spark, root)
     keyed = idn.keyed_links(lake.raw("id_links")).select("tconst")
     j = keyed.join(lake.raw("title_basics").select("tconst", "titleType"), "tconst", "left")
-    g = j.groupBy(F.coalesce("titleType", F.lit("missing")).alias("kind")).agg(F.count(F.lit(1)).alias("links"))
-    tot = g.agg(F.sum("links").alias("_total"))
-    return g.crossJoin(tot).select("kind", "links", pct("links", "_total").alias("pct"))
+    return value_shares(j.select(F.coalesce("titleType", F.lit("missing")).alias("kind")), ["kind"], "links")
 
 
 def _match_left(lake: FilmLake) -> DataFrame:

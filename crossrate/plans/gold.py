@@ -12,7 +12,7 @@ from crossrate.functions.numeric import half_width
 from crossrate.operators import analysis as an
 from crossrate.operators import facts as fx
 from crossrate.operators import normalize as nz
-from crossrate.operators.coverage import pivot_report
+from crossrate.operators.coverage import pivot_report, small_cell_guard
 from crossrate.functions.bands import AGE_BANDS
 from crossrate.plans.lake import CANON_RANK, SOURCES, FilmLake
 
@@ -69,9 +69,8 @@ def drift_curve(spark: SparkSession, root: str, min_ratings: int = 30, min_n: in
     """Mean yearly deviation by years since release, canon versus the rest; thin cells masked."""
     d = _drift_rows(FilmLake(spark, root), min_ratings)
     g = d.groupBy("distance", "canon_group").agg(F.count_distinct("tconst").alias("n_titles"),
-                                                  F.avg("deviation").alias("_mean"))
-    return g.select("distance", "canon_group", "n_titles",
-                    F.when(F.col("n_titles") >= min_n, F.col("_mean")).alias("mean_deviation"))
+                                                  F.avg("deviation").alias("mean_deviation"))
+    return small_cell_guard(g, "n_titles", min_n, mode="null", measure="mean_deviation")
 
 
 def balanced_panel_drift(spark: SparkSession, root: str, horizon: int = 10,
@@ -138,8 +137,8 @@ def gap_by_cell(spark: SparkSession, root: str, source_a: str = CENTRAL_PAIR[0],
     """Mean gap of one pair per (decade, visibility quartile), small cells flagged."""
     rows = FilmLake(spark, root).pair_rows(source_a, source_b)
     g = rows.groupBy("decade", "quartile").agg(F.count(F.lit(1)).alias("n"), F.avg("gap_z").alias("mean_gap"))
-    return g.select(F.lit(f"{source_a}_{source_b}").alias("pair"), "decade", "quartile", "n", "mean_gap",
-                    (F.col("n") < min_n).alias("small"))
+    g = small_cell_guard(g, "n", min_n, mode="flag", out="small")
+    return g.select(F.lit(f"{source_a}_{source_b}").alias("pair"), "decade", "quartile", "n", "mean_gap", "small")
 
 
 def quartile_gap_pivot(spark: SparkSession, root: str, min_n: int = 30) -> DataFrame:

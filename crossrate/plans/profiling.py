@@ -11,6 +11,7 @@ from crossrate.functions.dates import utc_year
 from crossrate.functions.numeric import pct, round_half_away
 from crossrate.operators import identity as idn
 from crossrate.operators.analysis import approx_median, exact_median
+from crossrate.operators.coverage import top_k
 from crossrate.plans.lake import FilmLake
 
 KEY_PATTERN = r"^tt[0-9]+\z"
@@ -157,7 +158,7 @@ def region_reach(spark: SparkSession, root: str, k: int = 25) -> DataFrame:
     movies = _visible_movies(lake)
     alts = lake.raw("alt_titles").join(movies.select(F.col("tconst").alias("titleId")), "titleId", "left_semi")
     g = alts.groupBy("region").agg(F.count_distinct("titleId").alias("films"))
-    top = g.orderBy(F.col("films").desc(), F.col("region").asc_nulls_last()).limit(k)
+    top = top_k(g, [F.col("films").desc(), F.col("region").asc_nulls_last()], k)
     n = movies.agg(F.count(F.lit(1)).alias("_movies"))
     return top.crossJoin(n).select("region", "films", pct("films", "_movies").alias("pct"))
 
@@ -188,7 +189,7 @@ def _title_regions(lake: FilmLake) -> DataFrame:
 def original_title_region(spark: SparkSession, root: str, k: int = 30) -> DataFrame:
     """Country guessed from regions whose localised title equals the original title."""
     g = _title_regions(FilmLake(spark, root)).groupBy("label").agg(F.count(F.lit(1)).alias("films"))
-    return g.orderBy(F.col("films").desc(), F.col("label").asc()).limit(k)
+    return top_k(g, [F.col("films").desc(), F.col("label").asc()], k)
 
 
 def original_title_regions_for(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
