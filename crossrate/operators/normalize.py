@@ -80,10 +80,16 @@ def attach_positions_windowed(df: DataFrame, by: Sequence[str],
     return df.select("*", *cols)
 
 
-def cohort_rank(df: DataFrame, cohort: str, volume: str, out: str = "vote_rank") -> DataFrame:
+def cohort_rank(df: DataFrame, cohort: str, volume: str, out: str = "vote_rank",
+                route: str = "window") -> DataFrame:
     """(rank - 1)/(n - 1) of ``volume`` within ``cohort``; ties share the lowest rank, a lone row gives 0."""
-    w = Window.partitionBy(cohort).orderBy(F.col(volume).asc_nulls_first())
-    return df.withColumn(out, F.percent_rank().over(w))
+    if route == "window":
+        w = Window.partitionBy(cohort).orderBy(F.col(volume).asc_nulls_first())
+        return df.withColumn(out, F.percent_rank().over(w))
+    ranks = rank_table(df, [cohort], volume, out).select(
+        F.col(cohort).alias("_rc"), F.col(volume).alias("_rv"), out)
+    cond = [F.col(cohort).eqNullSafe(F.col("_rc")), F.col(volume).eqNullSafe(F.col("_rv"))]
+    return df.join(ranks, cond, "left").drop("_rc", "_rv")
 
 
 def normalize_scores(fact: DataFrame, by: str = "source", value: str = "score",

@@ -73,11 +73,15 @@ class FilmLake:
     """
 
     def __init__(self, spark: SparkSession, root: str, tables: dict[str, DataFrame] | None = None,
-                 cache_layers: bool = False):
+                 cache_layers: bool = False, positions_route: str = "window"):
         self.spark = spark
         self.root = root
         self._tables = dict(tables or {})
         self.cache_layers = cache_layers
+        # how ranks and z-scores are computed (see crossrate.operators.normalize): "window" keeps
+        # the plan small when every input is computed on the fly; "grouped" never gathers a
+        # group in one task and suits inputs that are written tables
+        self.positions_route = positions_route
         self._cached: list[DataFrame] = []
 
     def _keep(self, df: DataFrame) -> DataFrame:
@@ -135,7 +139,7 @@ class FilmLake:
             F.col("originalTitle").alias("original_title"), F.col("startYear").alias("year"),
             decade("startYear").alias("decade"), F.col("runtimeMinutes").alias("runtime"),
             "genres", "numVotes", "averageRating")
-        return self._keep(nz.cohort_rank(pop, "decade", "numVotes", "vote_rank"))
+        return self._keep(nz.cohort_rank(pop, "decade", "numVotes", "vote_rank", route=self.positions_route))
 
     @cached_property
     def population(self) -> DataFrame:
@@ -282,7 +286,7 @@ class FilmLake:
     # ---- gold ---------------------------------------------------------
     @cached_property
     def normalized_full(self) -> DataFrame:
-        return self._keep(nz.normalize_scores(self.rating_fact_full))
+        return self._keep(nz.normalize_scores(self.rating_fact_full, route=self.positions_route))
 
     @cached_property
     def normalized(self) -> DataFrame:
@@ -290,7 +294,7 @@ class FilmLake:
 
     @cached_property
     def pairs_full(self) -> DataFrame:
-        return self._keep(nz.pair_divergence(self.rating_fact_full, carry=TITLE_ATTRS))
+        return self._keep(nz.pair_divergence(self.rating_fact_full, carry=TITLE_ATTRS, route=self.positions_route))
 
     @cached_property
     def pairs(self) -> DataFrame:

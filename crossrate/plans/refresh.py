@@ -64,7 +64,7 @@ def run_lake(spark: SparkSession, root: str, out_root: str | None = None, versio
     raw = FilmLake(spark, root, cache_layers=False)
     # each wave holds tables that depend only on earlier waves; a wave's tables are written concurrently
     bronze = store.put_many([("bronze", name, raw.raw(name)) for name in RAW_TABLES])
-    lake = FilmLake(spark, root, tables=bronze, cache_layers=False)
+    lake = FilmLake(spark, root, tables=bronze, cache_layers=False, positions_route="grouped")
     has_log = not bronze["request_log"].isEmpty()
     w = store.put_many([("bronze", "id_pairs_typed", lake.id_pairs_typed),
                         ("bronze", "timed_rollup", lake.timed_rollup),

@@ -9,6 +9,7 @@ from crossrate.plans import refresh
 from crossrate.plans.lake import FilmLake
 from crossrate.sources.raw import RAW_TABLES, read_raw
 from crossrate.sources.sinks import TableExistsError
+from tests.compare import diff_rows
 
 
 @pytest.fixture(scope="module")
@@ -30,6 +31,12 @@ def test_two_runs_write_new_versions_with_the_same_rows(spark, sf001, out):
     pairs_a = spark.read.parquet(a.store.written["pair_divergence"])
     pairs_b = spark.read.parquet(b.store.written["pair_divergence"])
     assert pairs_a.exceptAll(pairs_b).count() == 0 and pairs_b.exceptAll(pairs_a).count() == 0
+    # the refresh ranks without windows; its written tables equal the on-the-fly ones
+    for table, lazy, cols in [("pair_divergence", lake.pairs, lake.pairs.columns),
+                              ("normalized_scores", lake.normalized, lake.normalized.columns),
+                              ("population", lake.population, lake.population.columns)]:
+        written = spark.read.parquet(a.store.written[table]).select(*cols).collect()
+        assert not diff_rows(written, lazy.collect(), tol=1e-9), table
 
 
 def test_a_version_is_never_written_over(spark, sf001, out):
