@@ -28,16 +28,30 @@ from crossrate.functions.numeric import rank_fraction, zscore
 
 
 def rank_table(df: DataFrame, by: Sequence[str], value: str, out: str = "pct") -> DataFrame:
-    """(by..., value, out): percent rank of each distinct value within its group."""
+    """(by..., value, out): percent rank of each distinct value within its group.
+
+    The rank of a value is 1 + the number of rows of its group with a
+    strictly lower value.  Distinct (group, value) counts are range
+    partitioned by (group, value), so one large group spreads over many
+    partitions; running counts are taken within each range partition and
+    each partition's offset (the rows of its group in earlier partitions)
+    comes from a table of one row per (group, partition).  No step gathers a
+    whole group in one task.
+    """
     counts = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_cnt"))
-    before = Window.partitionBy(*by).orderBy(F.col(value).asc_nulls_first()) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*by)
-    nonnull = F.when(F.col(value).isNotNull(), F.col("_cnt")).otherwise(F.lit(0))
-    r = F.when(F.col(value).isNull(), F.lit(1)) \
-        .otherwise(F.coalesce(F.sum(nonnull).over(before), F.lit(0)) + 1)
-    n = F.sum("_cnt").over(whole)
-    return counts.select(*by, value, rank_fraction(r, n).alias(out))
+    n = counts.groupBy(*by).agg(F.sum("_cnt").alias("_n"))
+    ranged = (counts.filter(F.col(value).isNotNull()).repartitionByRange(*by, value)
+              .withColumn("_pid", F.spark_partition_id()))
+    local = Window.partitionBy(*by, "_pid").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    within = ranged.withColumn("_before", F.coalesce(F.sum("_cnt").over(local), F.lit(0)))
+    parts = ranged.groupBy(*by, "_pid").agg(F.sum("_cnt").alias("_part"))
+    earlier = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    # one row per (group, partition): bounded by the number of groups times the partitions
+    offsets = F.broadcast(parts.select(*by, "_pid", F.coalesce(F.sum("_part").over(earlier), F.lit(0)).alias("_off")))
+    ranked = within.join(offsets, [*by, "_pid"]).select(*by, value, (F.col("_before") + F.col("_off") + 1).alias("_r"))
+    nulls = counts.filter(F.col(value).isNull()).select(*by, value, F.lit(1).cast("bigint").alias("_r"))
+    return (ranked.unionByName(nulls).join(n, list(by))
+            .select(*by, value, rank_fraction("_r", "_n").alias(out)))
 
 
 def attach_positions(df: DataFrame, by: Sequence[str], values: Sequence[tuple[str, str, str]],

@@ -158,3 +158,17 @@ def test_approximate_medians_are_near_the_median_rank(spark, sf001):
     for d, r in approx.items():
         assert r.films == exact[d].films and r.mean_score == exact[d].mean_score
         assert _median_rank_ok(votes[d], r.median_votes)
+
+
+def test_range_partitioned_ranks_match_the_definition(spark):
+    # made up for the test: one large group with many ties and nulls, one tiny group, one lone row
+    rows = [("big", float(i % 97) if i % 13 else None) for i in range(2000)] + [("small", 1.0), ("small", 1.0),
+                                                                               ("lone", 5.0)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(6)
+    got = {(r.g, r.v): r.pct for r in nz.rank_table(df, ["g"], "v").collect()}
+    for g in ("big", "small", "lone"):
+        vals = [v for gg, v in rows if gg == g]
+        n = len(vals)
+        for v in set(vals):
+            r = 1 if v is None else 1 + sum(1 for x in vals if x is not None and x < v)
+            assert math.isclose(got[(g, v)], (r - 1) / (n - 1) if n > 1 else 0.0, abs_tol=1e-12), (g, v)
