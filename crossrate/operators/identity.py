@@ -7,7 +7,7 @@ evaluates as a partial (map-side) aggregation instead of sorting each group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crossrate.functions.ids import canonical_key, matches_key_pattern
@@ -20,8 +20,8 @@ def clean_id_pairs(typed: DataFrame, key: str = "imdb_id", alias: str = "letterb
 
     ``slug_ambiguous``: the key has more than one alias in the output;
     ``slug_shared``: the alias has more than one key.  Both are counted over
-    the whole output with windows keyed by title and by alias; a window group
-    holds one key's distinct aliases (or one alias's keys), not its raw rows.
+    the whole output as grouped counts joined back, so even an alias shared
+    by a huge number of keys is counted map-side, never gathered in one task.
     """
     # repeated rows change neither the minimum nor the set of ids, so no separate de-duplication
     pairs = (typed.filter(matches_key_pattern(key, key_pattern) & F.col(alias).isNotNull())
@@ -29,10 +29,10 @@ def clean_id_pairs(typed: DataFrame, key: str = "imdb_id", alias: str = "letterb
                      F.col(ext_id).alias("tmdb_id")))
     per_pair = pairs.groupBy("imdb_id", "slug").agg(
         F.min("tmdb_id").alias("tmdb_id"), F.size(F.collect_set("tmdb_id")).cast("bigint").alias("n_tmdb"))
-    by_key, by_slug = Window.partitionBy("imdb_id"), Window.partitionBy("slug")
-    return per_pair.select("imdb_id", "slug", "tmdb_id", "n_tmdb",
-                           (F.count(F.lit(1)).over(by_key) > 1).alias("slug_ambiguous"),
-                           (F.count(F.lit(1)).over(by_slug) > 1).alias("slug_shared"))
+    slugs_per_key = per_pair.groupBy("imdb_id").agg((F.count(F.lit(1)) > 1).alias("slug_ambiguous"))
+    keys_per_slug = per_pair.groupBy("slug").agg((F.count(F.lit(1)) > 1).alias("slug_shared"))
+    return (per_pair.join(slugs_per_key, "imdb_id").join(keys_per_slug, "slug")
+            .select("imdb_id", "slug", "tmdb_id", "n_tmdb", "slug_ambiguous", "slug_shared"))
 
 
 def count_by(df: DataFrame, key: str, out: str) -> DataFrame:

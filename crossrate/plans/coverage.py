@@ -70,14 +70,20 @@ def quartile_wide_table(crosstab: DataFrame) -> DataFrame:
 
 
 def coverage_top_n(spark: SparkSession, root: str, n: int = 200) -> DataFrame:
-    """Per decade, coverage of the n most voted titles beside that of the whole decade."""
+    """Per decade, coverage of the n most voted titles beside that of the whole decade.
+
+    The rank filter sits directly on the window, so Spark keeps at most n
+    rows per decade in each task before the shuffle (a group limit); the
+    whole-decade counts are a plain aggregation.
+    """
     flags = FilmLake(spark, root).link_flags_full
-    ranked = top_n_within(flags, "decade", [F.col("numVotes").desc(), F.col("tconst").asc()], n)
-    top = F.col("rank") <= n
-    g = ranked.groupBy("decade").agg(
-        F.count(F.lit(1)).alias("titles"), F.count_if(top).alias("top_titles"),
-        F.count_if("has_30").alias("_a30"), F.count_if("has_100").alias("_a100"),
-        F.count_if(top & F.col("has_30")).alias("_t30"), F.count_if(top & F.col("has_100")).alias("_t100"))
+    top = top_n_within(flags, "decade", [F.col("numVotes").desc(), F.col("tconst").asc()], n) \
+        .filter(F.col("rank") <= n)
+    t = top.groupBy("decade").agg(F.count(F.lit(1)).alias("top_titles"), F.count_if("has_30").alias("_t30"),
+                                  F.count_if("has_100").alias("_t100"))
+    a = flags.groupBy("decade").agg(F.count(F.lit(1)).alias("titles"), F.count_if("has_30").alias("_a30"),
+                                    F.count_if("has_100").alias("_a100"))
+    g = a.join(t, "decade", "left").fillna(0, ["top_titles", "_t30", "_t100"])
     return g.select("decade", "titles", "top_titles", pct("_a30", "titles").alias("pct_30_all"),
                     pct("_a100", "titles").alias("pct_100_all"), pct("_t30", "top_titles").alias("pct_30_top"),
                     pct("_t100", "top_titles").alias("pct_100_top"))
