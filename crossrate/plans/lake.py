@@ -91,6 +91,23 @@ class FilmLake:
         self._cached.append(df)
         return df
 
+    def checkpoint_layers(self, names=("population_full", "bridge_full", "verification", "rating_fact_full",
+                                       "segment_cells", "drift_full")) -> "FilmLake":
+        """Cut lineage at the shared layers, for jobs that read each of them many times.
+
+        Each named table is checkpointed once (an eager write into the
+        session's checkpoint folder) and later tables are built on the
+        checkpoint.  Without a checkpoint folder the tables stay lazy.
+        """
+        try:
+            has_dir = bool(self.spark.sparkContext.getCheckpointDir())
+        except Exception:
+            has_dir = False
+        if has_dir:
+            for name in names:
+                setattr(self, name, getattr(self, name).checkpoint(eager=True))
+        return self
+
     def release(self) -> None:
         """Drop this lake's cached tables."""
         for df in self._cached:

@@ -137,7 +137,7 @@ def publish_snapshot(spark: SparkSession, root: str, version: str | None = None,
     the result is empty.  An existing version is never written over.
     """
     version = version or new_version()
-    lake = FilmLake(spark, root)
+    lake = FilmLake(spark, root).checkpoint_layers()
     gate = checks.lake_rules(lake, min_titles)
     if gate.filter(~F.col("passed")).limit(1).count() > 0:
         return spark.createDataFrame([], MANIFEST_SCHEMA)
