@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossrate.functions.numeric import pct
+from crossrate.functions.scalars import with_totals
 
 
 def grouped_counts(df: DataFrame, groupings: dict[str, str | None], counts: dict[str, Column],
@@ -67,7 +68,7 @@ def value_shares(df: DataFrame, by: Sequence[str], count_name: str = "titles") -
     """
     g = df.groupBy(*by).agg(F.count(F.lit(1)).alias(count_name))
     total = g.agg(F.sum(count_name).alias("_total"))
-    return g.crossJoin(total).select(*by, count_name, pct(count_name, "_total").alias("pct"))
+    return with_totals(g, total).select(*by, count_name, pct(count_name, "_total").alias("pct"))
 
 
 def pivot_report(df: DataFrame, row: str, col: str, value: str, labels: Sequence[str]) -> DataFrame:

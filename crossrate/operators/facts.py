@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from crossrate.functions.bands import age_band
 from crossrate.functions.dates import utc_year
 from crossrate.functions.numeric import pct, round_half_away
+from crossrate.functions.scalars import with_totals
 
 
 def period_rollup(ratings: DataFrame, item: str = "movieId", epoch: str = "timestamp",
@@ -89,7 +90,7 @@ def segment_report(fact: DataFrame, population: DataFrame) -> DataFrame:
     f = fact.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("tconst").alias("titles"),
                  F.sum("n_ratings").alias("ratings"))
     p = population.agg(F.count(F.lit(1)).alias("population"))
-    return f.crossJoin(p).select("rows", "titles", pct("titles", "population").alias("pct_population"),
+    return with_totals(f, p).select("rows", "titles", pct("titles", "population").alias("pct_population"),
                                  "ratings")
 
 
@@ -167,7 +168,7 @@ def source_summary(fact: DataFrame, population: DataFrame, thin: int = 30) -> Da
         F.median(F.col("votes").cast("double")).alias("median_votes"),
         F.count_if(F.col("votes") < thin).alias("under_30"),
         F.min("scale_min").alias("scale_min"), F.max("scale_max").alias("scale_max"))
-    return g.crossJoin(n_pop).select("source", "titles", pct("titles", "_pop").alias("pct_population"),
+    return with_totals(g, n_pop).select("source", "titles", pct("titles", "_pop").alias("pct_population"),
                                      "mean_score", "sd_score", "median_votes", "under_30",
                                      "scale_min", "scale_max")
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossrate.functions.labels import strip_whitespace
+from crossrate.functions.scalars import with_totals
 from crossrate.sources.request_log import parse_body, parse_envelopes
 
 # Release types in order of preference when picking a certificate
@@ -191,7 +192,7 @@ def request_summary(bridge: DataFrame, state: DataFrame, parsed: DataFrame) -> D
     p = parsed.agg(F.count(F.lit(1)).alias("parsed_rows"),
                    F.count_if(F.col("cert_br").isNotNull()).alias("with_cert_br"),
                    F.count_if(F.size("production_countries") > 0).alias("with_country"))
-    return t.crossJoin(s).crossJoin(p).select(
+    return with_totals(t, s, p).select(
         "titles", "verified", (F.col("titles") - F.col("verified")).alias("unverified"),
         "wrong_identity", "not_found", "failed", "parsed_rows", "with_cert_br", "with_country")
 

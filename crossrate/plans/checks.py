@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crossrate.functions.scalars import with_totals
 from crossrate.operators import quality as q
 from crossrate.plans.lake import BRIDGE_METHODS, SOURCES, YEARS, FilmLake
 
@@ -69,7 +70,7 @@ def fact_rules(lake: FilmLake) -> DataFrame:
     joined = lake.joined_panel_ratings.agg(F.count(F.lit(1)).alias("_joined"))
     names = ["fact_unique", "source_domain", "score_in_scale", "votes_positive", "dated", "anchor_covers",
              "segment_unique", "segment_range", "segment_reconciles"]
-    one = f.crossJoin(s).crossJoin(pop).crossJoin(joined).select(
+    one = with_totals(f, s, pop, joined).select(
         *[F.col(n).cast("bigint").alias(n) for n in names
           if n not in ("anchor_covers", "segment_reconciles")],
         F.abs(F.col("_imdb") - F.col("_pop")).cast("bigint").alias("anchor_covers"),

@@ -10,6 +10,7 @@ from crossrate.functions.bands import (PROFILE_VOTE_EDGES, PROFILE_VOTE_LABELS,
                                        quartile_long, vote_band)
 from crossrate.functions.labels import rating_sort_order
 from crossrate.functions.numeric import pct
+from crossrate.functions.scalars import with_totals
 from crossrate.operators import identity as idn
 from crossrate.operators.coverage import (add_pcts, grouped_counts, pivot_report, top_k, top_n_within,
                                           value_shares)
@@ -132,7 +133,7 @@ def top_countries(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     g = m.groupBy("country").agg(F.count(F.lit(1)).alias("titles"), F.count_if("_sole").alias("as_sole"))
     pop = lake.population.agg(F.count(F.lit(1)).alias("_pop"))
     top = top_k(g, [F.col("titles").desc(), F.col("country").asc()], k)
-    return top.crossJoin(pop).select("country", "titles", pct("titles", "_pop").alias("pct_population"), "as_sole")
+    return with_totals(top, pop).select("country", "titles", pct("titles", "_pop").alias("pct_population"), "as_sole")
 
 
 def certificate_distribution(spark: SparkSession, root: str) -> DataFrame:
@@ -141,7 +142,7 @@ def certificate_distribution(spark: SparkSession, root: str) -> DataFrame:
     g = r.groupBy("rating_br").agg(F.count(F.lit(1)).alias("titles"),
                                    F.count_if(F.col("cert_br_type").isin(2, 3)).alias("cinema"))
     tot = g.agg(F.sum("titles").alias("_total"))
-    return g.crossJoin(tot).select("rating_br", rating_sort_order("rating_br").alias("sort_order"), "titles",
+    return with_totals(g, tot).select("rating_br", rating_sort_order("rating_br").alias("sort_order"), "titles",
                                    pct("titles", "_total").alias("pct"), "cinema")
 
 

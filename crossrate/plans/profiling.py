@@ -9,6 +9,7 @@ from crossrate.functions.bands import (PROFILE_VOTE_EDGES, PROFILE_VOTE_LABELS,
                                        VOLUME_LABELS, age_band, decade, vote_band)
 from crossrate.functions.dates import utc_year
 from crossrate.functions.numeric import pct, round_half_away
+from crossrate.functions.scalars import with_totals
 from crossrate.operators import identity as idn
 from crossrate.operators.analysis import approx_median, exact_median
 from crossrate.operators.coverage import top_k
@@ -66,7 +67,7 @@ def column_profile(spark: SparkSession, root: str) -> DataFrame:
         F.round(F.avg(rating.cast("double")), 3).alias("mean_rating"), F.count_if(bad).alias("out_of_range"))
     orphans = r.select("film_id").join(lake.raw("slug_films").select("film_id"), "film_id", "left_anti") \
         .agg(F.count(F.lit(1)).alias("orphan_rows"))
-    return main.crossJoin(orphans)
+    return with_totals(main, orphans)
 
 
 def _profile_movies(lake: FilmLake) -> DataFrame:
@@ -134,7 +135,7 @@ def panel_rater_profile(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("ratings"),
         F.sum("_s").alias("_s"))
     total = lake.raw("panel_users").agg(F.count_distinct("user_id").alias("_all"))
-    return g.crossJoin(total).select(
+    return with_totals(g, total).select(
         "age_code", age_band("age_code").alias("age_band"), "users", pct("users", "_all").alias("pct_users"),
         "women", "ratings", F.round(F.try_divide(F.col("_s"), F.col("ratings")), 3).alias("mean_rating"))
 
@@ -145,7 +146,7 @@ def panel_time_window(spark: SparkSession, root: str) -> DataFrame:
     g = r.groupBy(utc_year("ts").alias("rating_year")).agg(
         F.count(F.lit(1)).alias("ratings"), F.count_distinct("user_id").alias("users"))
     tot = g.agg(F.sum("ratings").alias("_total"))
-    return g.crossJoin(tot).select("rating_year", "ratings", "users", pct("ratings", "_total").alias("pct"))
+    return with_totals(g, tot).select("rating_year", "ratings", "users", pct("ratings", "_total").alias("pct"))
 
 
 def _visible_movies(lake: FilmLake) -> DataFrame:
@@ -160,7 +161,7 @@ def region_reach(spark: SparkSession, root: str, k: int = 25) -> DataFrame:
     g = alts.groupBy("region").agg(F.count_distinct("titleId").alias("films"))
     top = top_k(g, [F.col("films").desc(), F.col("region").asc_nulls_last()], k)
     n = movies.agg(F.count(F.lit(1)).alias("_movies"))
-    return top.crossJoin(n).select("region", "films", pct("films", "_movies").alias("pct"))
+    return with_totals(top, n).select("region", "films", pct("films", "_movies").alias("pct"))
 
 
 def region_fanout(spark: SparkSession, root: str) -> DataFrame:

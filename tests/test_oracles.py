@@ -15,7 +15,7 @@ def test_job_matches_reference_sql(spark, request, which, name):
     root = request.getfixturevalue(which)
     df = JOBS[name](spark, root)
     cols, ref = duck_rows(root, ORACLE_SQL[name])
-    # the reference names the required columns; a job may carry more after them
+    # the SQL lists the required columns; a job may carry more after them
     assert set(cols) <= set(df.columns), (cols, df.columns)
     got = [tuple(r[c] for c in cols) for r in df.collect()]
     problems = diff_rows(got, ref)
