@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crossrate.llm import encoding, token_files
+from crossrate.llm import encoding, exact_dedup, line_dedup, simhash, token_files
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -31,3 +31,21 @@ def token_file_documents(spark: SparkSession, root: str) -> DataFrame:
     """Place and checksum of every document's ids, as read back from the written token files."""
     files = token_files.write_token_files(table(spark, root, "documents"), tokenizer("byte_bpe_50k.json"))
     return token_files.read_token_files(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def unshared_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that at least ten documents share."""
+    docs = table(spark, root, "documents")
+    kept = line_dedup.drop_frequent_lines(docs, line_dedup.build_index(docs, min_docs=10, min_chars=1))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.encode("kept_text", "UTF-8"), 256).alias("kept_sha256"))
+
+
+def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint and group of near copies of every document."""
+    found = simhash.group_near_copies(table(spark, root, "documents"), shingle=3, distance=3)
+    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def exact_copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Group of equal texts of every document, and which of them stays."""
+    return exact_dedup.group_copies(table(spark, root, "documents"))
