@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crossrate.llm import encoding, exact_dedup, line_dedup, simhash, token_files
+from crossrate.llm import (embedding_dedup, encoding, exact_dedup, line_dedup, mixing, quality, secrets, simhash, token_files,
+                           toxicity)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -49,3 +50,46 @@ def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
 def exact_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     """Group of equal texts of every document, and which of them stays."""
     return exact_dedup.group_copies(table(spark, root, "documents"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets of every document: counts by kind and all places."""
+    docs = table(spark, root, "documents")
+    found = secrets.secrets_by_document(docs, secrets.scan_unseen(docs))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    places = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("doc_id", *(count(kind) for kind, _, _ in secrets.RULES), F.sha2(F.encode(places, "UTF-8"), 256).alias("base_sha256"), places.alias("spans"))
+
+
+LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
+
+
+def labelled_languages(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The labelled documents with their language as the domain."""
+    return docs.select("doc_id", F.col("lang").alias("domain")).join(labels.select("doc_id"), "doc_id", "left_semi")
+
+
+def language_mixing_rates(spark: SparkSession, root: str) -> DataFrame:
+    """How often to read every document so that tokens are shared between languages as LANGUAGE_WEIGHTS says."""
+    docs = table(spark, root, "documents")
+    return mixing.mixing_rates(docs, labelled_languages(docs, table(spark, root, "labels")), LANGUAGE_WEIGHTS)
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, with its source as the site and the source's languages as sections."""
+    return quality.score_quality(table(spark, root, "documents"), table(spark, root, "labels"), F.col("source"), F.col("lang"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document; labels of a quarter of the ids are held out of the learning."""
+    docs, held_out = table(spark, root, "documents"), F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = toxicity.learn(docs, table(spark, root, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model, threshold=0.3).select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def near_vector_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Links and group of near-equal embeddings of every vector."""
+    return embedding_dedup.group_near_vectors(table(spark, root, "embeddings"), similarity=0.95)
