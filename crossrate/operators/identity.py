@@ -28,7 +28,7 @@ def clean_id_pairs(typed: DataFrame, key: str = "imdb_id", alias: str = "letterb
              .select(F.col(key).alias("imdb_id"), F.lower(F.col(alias)).alias("slug"),
                      F.col(ext_id).alias("tmdb_id")))
     per_pair = pairs.groupBy("imdb_id", "slug").agg(
-        F.min("tmdb_id").alias("tmdb_id"), F.size(F.collect_set("tmdb_id")).cast("bigint").alias("n_tmdb"))
+        F.min("tmdb_id").alias("tmdb_id"), F.count_distinct("tmdb_id").alias("n_tmdb"))
     slugs_per_key = per_pair.groupBy("imdb_id").agg((F.count(F.lit(1)) > 1).alias("slug_ambiguous"))
     keys_per_slug = per_pair.groupBy("slug").agg((F.count(F.lit(1)) > 1).alias("slug_shared"))
     return (per_pair.join(slugs_per_key, "imdb_id").join(keys_per_slug, "slug")
@@ -118,9 +118,7 @@ def bridge_conflicts(bridge: DataFrame) -> DataFrame:
 def verify_bridge(bridge: DataFrame, parsed: DataFrame) -> DataFrame:
     """Re-label the bridge with verified provider IDs and attach the verified record.
 
-    A pure function of the unverified bridge and the parsed responses, in one
-    pass: each entity's parsed responses are joined to its bridge row and
-    aggregated per entity.  Valid candidates are responses requested for the
+    The id is chosen first, from ids alone, and the record joined after.  Valid candidates are responses requested for the
     entity whose echoed key equals it.  ``chosen`` is the bridge ID if valid,
     else the smallest valid one, else null; ``n_valid`` counts valid
     candidates and ``candidates`` lists them sorted.  Method, first rule that
@@ -130,35 +128,27 @@ def verify_bridge(bridge: DataFrame, parsed: DataFrame) -> DataFrame:
     is the chosen candidate's parsed row (null when nothing is verified).
     All bridge columns are carried through.
     """
-    cols = [c for c in parsed.columns if c != "tconst_esperado"]
-    p = parsed.select(F.col("tconst_esperado").alias("tconst"), F.col("tmdb_id").alias("_cand"),
-                      (F.col("imdb_id") == F.col("tconst_esperado")).alias("_valid"),
-                      F.struct(*cols).alias("_rec"))
-    keep = [c for c in bridge.columns if c != "tconst"]
-    j = bridge.join(p, "tconst", "left")
-    valid = F.coalesce(F.col("_valid"), F.lit(False))
-    cand = F.when(valid, F.col("_cand"))
-    preference = F.struct(~(valid & (F.col("_cand") == F.col("tmdb_id"))).alias("not_kept"),
-                          (~valid).alias("not_valid"), F.col("_cand").alias("cand"))
-    agg = j.groupBy("tconst").agg(
-        *[F.first(c).alias(c) for c in keep],
-        F.max(F.when(cand == F.col("tmdb_id"), cand)).alias("_kept"),
-        F.min(cand).alias("_smallest"),
-        F.array_sort(F.collect_set(cand)).alias("candidates"),
-        F.min_by(F.when(valid, F.col("_rec")), preference).alias("_best"))
-    chosen, old = F.coalesce("_kept", "_smallest"), F.col("tmdb_id")
-    method = (F.when(chosen.isNull() & old.isNull(), "nenhum")
-              .when(chosen.isNull(), "nao_validado")
+    valid = parsed.filter((F.col("imdb_id") == F.col("tconst_esperado")) & F.col("tmdb_id").isNotNull())
+    known = valid.groupBy("tconst_esperado").agg(F.array_sort(F.collect_set("tmdb_id")).alias("candidates"))
+    j = bridge.join(known.withColumnRenamed("tconst_esperado", "tconst"), "tconst", "left")
+    candidates, old = F.coalesce("candidates", F.array().cast("array<bigint>")), F.col("tmdb_id")
+    chosen = F.when(F.array_contains(candidates, old), old).otherwise(F.try_element_at(candidates, F.lit(1)))
+    method = (F.when(F.col("chosen").isNull() & old.isNull(), "nenhum")
+              .when(F.col("chosen").isNull(), "nao_validado")
               .when(F.col("method") == "divergente", "arbitrado_tmdb")
               .when(F.col("method") == "nenhum", "tmdb_find")
-              .when(chosen != old, "corrigido_tmdb")
+              .when(F.col("chosen") != old, "corrigido_tmdb")
               .otherwise(F.col("method")))
-    return agg.select(
-        "tconst", *[c for c in keep if c not in ("tmdb_id", "method")],
-        F.coalesce(chosen, old).alias("tmdb_id"), method.alias("method"),
+    keep = [c for c in bridge.columns if c not in ("tconst", "tmdb_id", "method")]
+    picked = j.withColumn("candidates", candidates).withColumn("chosen", chosen).select(
+        "tconst", *keep, F.coalesce("chosen", old).alias("tmdb_id"), method.alias("method"),
         F.size("candidates").cast("bigint").alias("n_valid"), old.alias("old_id"),
-        F.col("method").alias("old_method"), "candidates",
-        F.when(chosen.isNotNull(), F.col("_best")).alias("record"))
+        F.col("method").alias("old_method"), "candidates", "chosen")
+    # the record is joined by title and chosen id, so only columns that are used later travel
+    record = F.struct(*[c for c in parsed.columns if c != "tconst_esperado"]).alias("record")
+    records = valid.select(F.col("tconst_esperado").alias("_title"), F.col("tmdb_id").alias("_id"), record)
+    match = (F.col("tconst") == F.col("_title")) & (F.col("chosen") == F.col("_id"))
+    return picked.join(records, match, "left").drop("_title", "_id", "chosen")
 
 
 def arbitrate_sources(bridge: DataFrame, verified: DataFrame) -> DataFrame:

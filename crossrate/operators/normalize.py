@@ -1,122 +1,105 @@
 """Positions within a group: percent rank, z-score and pairwise gaps.
 
-Two routes compute the same numbers:
-
-* window functions over the rows (:func:`attach_positions_windowed`): one
-  shuffle by group and a sort, and the input appears once in the plan.  The
-  lake's normalised tables use it: they hold at most one row per
-  (population title, source) or (title, source pair), so even the largest
-  group is bounded by the population, not by the rating volume;
-* grouped aggregation (:func:`attach_positions`): z from grouped moments
-  joined back, percent rank from per-(group, value) counts, whose running sum
-  over the *distinct* values gives 1 + the number of strictly lower values.
-  No group is ever gathered in one task, so it suits groups too large for a
-  window, and it serves as the independent cross-check of the first route.
-
-Both follow the same definitions exactly, null values included (a null value
-has rank 1 and counts in n; z is null when the sample sd is null or 0).
+A group may be a whole source or a pair of sources and hold any share of the
+rows, so none is gathered in one task.  Ranks come from counts: values are
+counted, the counts are summed over buckets of neighbouring values, and a
+value's rank is what lies in lower buckets plus what lies below it in its own.
+A bucket follows from the value alone, so the result doesn't depend on how
+Spark partitions or repeats a stage.  z-scores use grouped moments.
+
+A null value has rank 1 and counts in n; z is null when the sample sd is null
+or 0.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossrate.functions.numeric import rank_fraction, zscore
 
 
-def rank_table(df: DataFrame, by: Sequence[str], value: str, out: str = "pct") -> DataFrame:
+def value_bucket(value: Column) -> Column:
+    """``value`` rounded to eight significant binary digits: never lower for a higher value.
+
+    That leaves at most 256 buckets between a number and its double, at any
+    scale.
+    """
+    v = value.cast("double")
+    scaled = v * F.lit(float(2**45 + 1))
+    return scaled - (scaled - v)
+
+
+def rank_table(df: DataFrame, by: Sequence[str], value: str, out: str = "pct", bucket=value_bucket) -> DataFrame:
     """(by..., value, out): percent rank of each distinct value within its group.
 
-    The rank of a value is 1 + the number of rows of its group with a
-    strictly lower value.  Distinct (group, value) counts are range
-    partitioned by (group, value), so one large group spreads over many
-    partitions; running counts are taken within each range partition and
-    each partition's offset (the rows of its group in earlier partitions)
-    comes from a table of one row per (group, partition).  No step gathers a
-    whole group in one task.
+    The rank of a value is 1 + the number of rows of its group with a strictly
+    lower value.  ``bucket`` may be any function that never falls as the value
+    rises.  Only the buckets' sizes, whose number is bounded for each
+    group, are summed group by group.
     """
     counts = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_cnt"))
     n = counts.groupBy(*by).agg(F.sum("_cnt").alias("_n"))
-    ranged = (counts.filter(F.col(value).isNotNull()).repartitionByRange(*by, value)
-              .withColumn("_pid", F.spark_partition_id()))
-    local = Window.partitionBy(*by, "_pid").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    within = ranged.withColumn("_before", F.coalesce(F.sum("_cnt").over(local), F.lit(0)))
-    parts = ranged.groupBy(*by, "_pid").agg(F.sum("_cnt").alias("_part"))
-    earlier = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    # one row per (group, partition): bounded by the number of groups times the partitions
-    offsets = F.broadcast(parts.select(*by, "_pid", F.coalesce(F.sum("_part").over(earlier), F.lit(0)).alias("_off")))
-    ranked = within.join(offsets, [*by, "_pid"]).select(*by, value, (F.col("_before") + F.col("_off") + 1).alias("_r"))
+    filled = counts.filter(F.col(value).isNotNull()).withColumn("_bucket", bucket(F.col(value)))
+    lower = Window.partitionBy(*by, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    inside = filled.withColumn("_inside", F.coalesce(F.sum("_cnt").over(lower), F.lit(0)))
+    sizes = filled.groupBy(*by, "_bucket").agg(F.sum("_cnt").alias("_size"))
+    earlier = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    below = sizes.select(*by, "_bucket", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_below"))
+    ranked = inside.join(below, [*by, "_bucket"]).select(*by, value, (F.col("_inside") + F.col("_below") + 1).alias("_r"))
     nulls = counts.filter(F.col(value).isNull()).select(*by, value, F.lit(1).cast("bigint").alias("_r"))
     return (ranked.unionByName(nulls).join(n, list(by))
             .select(*by, value, rank_fraction("_r", "_n").alias(out)))
 
 
-def attach_positions(df: DataFrame, by: Sequence[str], values: Sequence[tuple[str, str, str]],
-                     few_groups: bool = True) -> DataFrame:
-    """Add z and percent rank within ``by`` for each ``(value, z_out, pct_out)``.
+def _join_ranks(df: DataFrame, ranks: DataFrame, by: Sequence[str], value: str, out: str) -> DataFrame:
+    ranks = ranks.select(*[F.col(b).alias(f"_rb_{b}") for b in by], F.col(value).alias("_rv"), out)
+    cond = [F.col(b) == F.col(f"_rb_{b}") for b in by] + [F.col(value).eqNullSafe(F.col("_rv"))]
+    return df.join(ranks, cond, "left").drop("_rv", *[f"_rb_{b}" for b in by])
 
-    One grouped-moments table (all values at once) and one rank table per
-    value are computed from ``df`` and joined back side by side, so ``df``
-    appears once per statistic in the plan instead of nesting.
-    ``few_groups`` broadcasts the moments table, which holds one row per
-    group; set it only when the number of groups is bounded (sources, pairs).
-    """
+
+def attach_positions(df: DataFrame, by: Sequence[str], values: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """Add z and percent rank within ``by`` for each ``(value, z_out, pct_out)``."""
     aggs = []
     for value, _, _ in values:
         aggs += [F.avg(value).alias(f"_mean_{value}"), F.stddev_samp(value).alias(f"_sd_{value}")]
-    moments = df.groupBy(*by).agg(*aggs)
-    out = df.join(F.broadcast(moments) if few_groups else moments, on=list(by), how="left")
+    out = df.join(df.groupBy(*by).agg(*aggs), on=list(by), how="left")
     for value, z_out, pct_out in values:
-        ranks = rank_table(df, by, value, pct_out).withColumnRenamed(value, "_rv")
-        for b in by:
-            ranks = ranks.withColumnRenamed(b, f"_rb_{b}")
-        cond = [F.col(b) == F.col(f"_rb_{b}") for b in by] + [F.col(value).eqNullSafe(F.col("_rv"))]
-        out = out.join(ranks, on=cond, how="left").drop("_rv", *[f"_rb_{b}" for b in by])
+        out = _join_ranks(out, rank_table(df, by, value, pct_out), by, value, pct_out)
         out = out.withColumn(z_out, zscore(F.col(value).cast("double"), f"_mean_{value}", f"_sd_{value}"))
     return out.drop(*[c for v, _, _ in values for c in (f"_mean_{v}", f"_sd_{v}")])
 
 
-def attach_positions_windowed(df: DataFrame, by: Sequence[str],
-                              values: Sequence[tuple[str, str, str]]) -> DataFrame:
-    """Add z and percent rank within ``by`` for each ``(value, z_out, pct_out)`` by windows."""
-    whole = Window.partitionBy(*by)
-    cols = []
-    for value, z_out, pct_out in values:
-        v = F.col(value)
-        ordered = Window.partitionBy(*by).orderBy(v.asc_nulls_last())
-        r = F.when(v.isNull(), F.lit(1)).otherwise(F.rank().over(ordered))
-        n = F.count(F.lit(1)).over(whole)
-        cols += [zscore(v.cast("double"), F.avg(value).over(whole), F.stddev_samp(value).over(whole)).alias(z_out),
-                 rank_fraction(r, n).alias(pct_out)]
-    return df.select("*", *cols)
-
-
-def cohort_rank(df: DataFrame, cohort: str, volume: str, out: str = "vote_rank",
-                route: str = "window") -> DataFrame:
+def cohort_rank(df: DataFrame, cohort: str, volume: str, out: str = "vote_rank") -> DataFrame:
     """(rank - 1)/(n - 1) of ``volume`` within ``cohort``; ties share the lowest rank, a lone row gives 0."""
-    if route == "window":
-        w = Window.partitionBy(cohort).orderBy(F.col(volume).asc_nulls_first())
-        return df.withColumn(out, F.percent_rank().over(w))
-    ranks = rank_table(df, [cohort], volume, out).select(
-        F.col(cohort).alias("_rc"), F.col(volume).alias("_rv"), out)
-    cond = [F.col(cohort).eqNullSafe(F.col("_rc")), F.col(volume).eqNullSafe(F.col("_rv"))]
-    return df.join(ranks, cond, "left").drop("_rc", "_rv")
+    return _join_ranks(df, rank_table(df, [cohort], volume, out), [cohort], volume, out)
 
 
 def normalize_scores(fact: DataFrame, by: str = "source", value: str = "score",
-                     votes: str = "votes", min_votes: int = 30, route: str = "window") -> DataFrame:
+                     votes: str = "votes", min_votes: int = 30) -> DataFrame:
     """Filter on votes first, then z and percent rank of ``value`` within ``by``."""
+    return attach_positions(fact.filter(F.col(votes) >= min_votes), [by], [(value, "z", "pct")])
+
+
+def normalize_from_counts(fact: DataFrame, by: str = "source", value: str = "score",
+                          votes: str = "votes", min_votes: int = 30) -> DataFrame:
+    """As ``normalize_scores``, computed another way: everything from the counts of distinct values."""
     kept = fact.filter(F.col(votes) >= min_votes)
-    attach = attach_positions_windowed if route == "window" else attach_positions
-    return attach(kept, [by], [(value, "z", "pct")])
+    v, c = F.col(value).cast("double"), F.col("_c")
+    counts = kept.filter(F.col(value).isNotNull()).groupBy(by, value).agg(F.count(F.lit(1)).alias("_c"))
+    means = counts.groupBy(by).agg((F.sum(v * c) / F.sum(c)).alias("_mean"))
+    spread = counts.join(means, by).groupBy(by, "_mean").agg(
+        F.sqrt(F.try_divide(F.sum(c * F.pow(v - F.col("_mean"), 2)), F.sum(c) - 1)).alias("_sd"))
+    ranks = rank_table(kept, [by], value, "pct", bucket=lambda x: F.floor(x * 100))
+    return (_join_ranks(kept.join(spread, by, "left"), ranks, [by], value, "pct")
+            .withColumn("z", zscore(v, "_mean", "_sd")).drop("_mean", "_sd"))
 
 
 def pair_divergence(fact: DataFrame, key: str = "tconst", source: str = "source",
                     value: str = "score", votes: str = "votes", min_votes: int = 30,
-                    route: str = "window", carry: Sequence[str] = ()) -> DataFrame:
+                    carry: Sequence[str] = ()) -> DataFrame:
     """Gap between two sources' positions, recomputed on each pair's shared entities.
 
     Pairs are two rows of one entity, both over the vote floor, with
@@ -133,8 +116,7 @@ def pair_divergence(fact: DataFrame, key: str = "tconst", source: str = "source"
     b = kept.select(F.col(key), F.col(source).alias("source_b"),
                     F.col(value).cast("double").alias("score_b"), F.col(votes).alias("votes_b"))
     pairs = a.join(b, on=[key]).filter(F.col("source_a") < F.col("source_b"))
-    attach = attach_positions_windowed if route == "window" else attach_positions
-    pairs = attach(pairs, ["source_a", "source_b"], [("score_a", "z_a", "pct_a"), ("score_b", "z_b", "pct_b")])
+    pairs = attach_positions(pairs, ["source_a", "source_b"], [("score_a", "z_a", "pct_a"), ("score_b", "z_b", "pct_b")])
     return pairs.select(
         key, "source_a", "source_b", "score_a", "score_b",
         F.col("votes_a").cast("bigint").alias("votes_a"),

@@ -42,9 +42,9 @@ def pair_agreement(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalization_cross_check(spark: SparkSession, root: str) -> DataFrame:
-    """z and percent rank by grouped moments versus window functions: largest difference."""
+    """z and percent rank computed in two ways, from the rows and from counts of values: largest difference."""
     lake = FilmLake(spark, root)
-    other = nz.normalize_scores(lake.rating_fact, route="grouped")
+    other = nz.normalize_from_counts(lake.rating_fact)
     return nz.max_abs_diff(lake.normalized, other, ["tconst", "source"], ["z", "pct"])
 
 
@@ -112,8 +112,8 @@ def genre_age_deviation(spark: SparkSession, root: str, min_ratings: int = 10,
     lake = FilmLake(spark, root)
     rows = (lake.age_band_deviation.filter(F.col("n_ratings") >= min_ratings)
             .join(lake.population.select("tconst", "genres"), "tconst")
-            .withColumn("_g", F.explode(F.split("genres", ","))))
-    return _genre_bands(rows, F.trim(F.col("_g")), min_n)
+            .withColumn("_g", F.explode(F.array_distinct(F.transform(F.split("genres", ","), F.trim)))))
+    return _genre_bands(rows, F.col("_g"), min_n)
 
 
 def first_genre_age_deviation(spark: SparkSession, root: str, min_n: int = 30) -> DataFrame:

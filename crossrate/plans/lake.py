@@ -63,33 +63,13 @@ BRIDGE_METHODS = ("ambos", "wikidata", "movielens", "tmdb_find", "arbitrado_tmdb
 
 class FilmLake:
     """Lazy tables of the film lake over the raw inputs under ``root``.
-
-    Derived tables whose size is bounded by the study population (or by the
-    number of rated items) are marked for caching when ``cache_layers`` is
-    set, for interactive sessions that run many reports over one lake.  Raw
-    inputs are never cached.  A pipeline that writes
-    each layer (see :mod:`crossrate.plans.refresh`) turns caching off and
-    reads the written tables instead.
     """
 
-    def __init__(self, spark: SparkSession, root: str, tables: dict[str, DataFrame] | None = None,
-                 cache_layers: bool = False, positions_route: str = "window"):
+    def __init__(self, spark: SparkSession, root: str, tables: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
         self._tables = dict(tables or {})
-        self.cache_layers = cache_layers
-        # how ranks and z-scores are computed (see crossrate.operators.normalize): "window" keeps
-        # the plan small when every input is computed on the fly; "grouped" never gathers a
-        # group in one task and suits inputs that are written tables
-        self.positions_route = positions_route
-        self._cached: list[DataFrame] = []
-
-    def _keep(self, df: DataFrame) -> DataFrame:
-        if not self.cache_layers:
-            return df
-        df = df.cache()
-        self._cached.append(df)
-        return df
+        self._written: set[str] = set()
 
     def checkpoint_layers(self, names=("population_full", "bridge_full", "verification", "rating_fact_full",
                                        "segment_cells", "drift_full")) -> "FilmLake":
@@ -103,17 +83,12 @@ class FilmLake:
             has_dir = bool(self.spark.sparkContext.getCheckpointDir())
         except Exception:
             has_dir = False
-        if has_dir:
-            for name in names:
+        for name in names if has_dir else ():
+            if name not in self._written:
                 setattr(self, name, getattr(self, name).checkpoint(eager=True))
+                self._written.add(name)
         return self
 
-    def release(self) -> None:
-        """Drop this lake's cached tables."""
-        for df in self._cached:
-            df.unpersist()
-        self._cached.clear()
-
     def raw(self, name: str) -> DataFrame:
         if name not in self._tables:
             self._tables[name] = read_raw(self.spark, self.root, name)
@@ -131,13 +106,12 @@ class FilmLake:
     @cached_property
     def timed_rollup(self) -> DataFrame:
         """Per (film, UTC year) count and 4-place mean of the timed ratings."""
-        return self._keep(fx.period_rollup(self.raw("timed_ratings")))
+        return fx.period_rollup(self.raw("timed_ratings"))
 
     @cached_property
     def slug_volume(self) -> DataFrame:
         """Rows per slug-site film id (repeats and null ratings count)."""
-        return self._keep(idn.count_by(self.raw("slug_ratings"), "film_id", "n_slug_ratings") \
-            .withColumnRenamed("film_id", "slug"))
+        return idn.count_by(self.raw("slug_ratings"), "film_id", "n_slug_ratings").withColumnRenamed("film_id", "slug")
 
     # ---- population ---------------------------------------------------
     @cached_property
@@ -156,7 +130,7 @@ class FilmLake:
             F.col("originalTitle").alias("original_title"), F.col("startYear").alias("year"),
             decade("startYear").alias("decade"), F.col("runtimeMinutes").alias("runtime"),
             "genres", "numVotes", "averageRating")
-        return self._keep(nz.cohort_rank(pop, "decade", "numVotes", "vote_rank", route=self.positions_route))
+        return nz.cohort_rank(pop, "decade", "numVotes", "vote_rank")
 
     @cached_property
     def population(self) -> DataFrame:
@@ -166,13 +140,13 @@ class FilmLake:
     # ---- identity -----------------------------------------------------
     @cached_property
     def clean_pairs(self) -> DataFrame:
-        return self._keep(idn.clean_id_pairs(self.id_pairs_typed))
+        return idn.clean_id_pairs(self.id_pairs_typed)
 
     @cached_property
     def slug_per_key(self) -> DataFrame:
         """Best slug for every title key of the cleaned pairs (not only the population)."""
         catalog = self.raw("slug_films").select(F.col("film_id").alias("slug"))
-        return self._keep(idn.best_alias(self.clean_pairs, catalog, self.slug_volume))
+        return idn.best_alias(self.clean_pairs, catalog, self.slug_volume)
 
     @cached_property
     def slug_per_title(self) -> DataFrame:
@@ -182,12 +156,12 @@ class FilmLake:
     @cached_property
     def links(self) -> DataFrame:
         """Lowest-movieId link per canonical title key."""
-        return self._keep(idn.dedup_links(self.raw("id_links")))
+        return idn.dedup_links(self.raw("id_links"))
 
     @cached_property
     def bridge_full(self) -> DataFrame:
         """The bridge with both source ids and the population and link columns carried along."""
-        return self._keep(idn.build_bridge(self.population_full, self.links, self.slug_per_key))
+        return idn.build_bridge(self.population_full, self.links, self.slug_per_key)
 
     @cached_property
     def bridge(self) -> DataFrame:
@@ -196,16 +170,16 @@ class FilmLake:
     # ---- enrichment ---------------------------------------------------
     @cached_property
     def parsed(self) -> DataFrame:
-        return self._keep(pl.parse_request_log(self.raw("request_log")))
+        return pl.parse_request_log(self.raw("request_log"))
 
     @cached_property
     def state(self) -> DataFrame:
-        return self._keep(pl.request_state(self.raw("request_log")))
+        return pl.request_state(self.raw("request_log"))
 
     @cached_property
     def verification(self) -> DataFrame:
         """One row per population title: the bridge, its verified id and method, and the verified record."""
-        return self._keep(idn.verify_bridge(self.bridge_full, self.parsed))
+        return idn.verify_bridge(self.bridge_full, self.parsed)
 
     @cached_property
     def verified_bridge_full(self) -> DataFrame:
@@ -219,7 +193,7 @@ class FilmLake:
 
     @cached_property
     def verified_records(self) -> DataFrame:
-        return self._keep(self._records(self.verification))
+        return self._records(self.verification)
 
     @staticmethod
     def _records(verification: DataFrame) -> DataFrame:
@@ -231,7 +205,7 @@ class FilmLake:
         v = self.verification
         verified = ~F.col("method").isin("nenhum", "nao_validado") & F.col("record").isNotNull()
         recs = v.select("tconst", F.when(verified, F.col("record.production_countries")).alias("production_countries"))
-        return self._keep(fx.membership_attributes(recs, anchor=ANCHOR_COUNTRY))
+        return fx.membership_attributes(recs, anchor=ANCHOR_COUNTRY)
 
     @cached_property
     def title_country_members(self) -> DataFrame:
@@ -275,7 +249,7 @@ class FilmLake:
         rows = F.array(entry("imdb", "averageRating", "numVotes"), entry("tmdb", "tmdb_score", "tmdb_votes"),
                        entry("letterboxd", "lb_score", "lb_votes"), entry("ml32", "ml_score", "ml_votes"))
         fact = t.select("tconst", F.explode(rows).alias("f"), *TITLE_ATTRS).select("tconst", "f.*", *TITLE_ATTRS)
-        return self._keep(fact.filter(F.col("votes") > 0))
+        return fact.filter(F.col("votes") > 0)
 
     @cached_property
     def rating_fact(self) -> DataFrame:
@@ -288,7 +262,7 @@ class FilmLake:
 
     @cached_property
     def segment_cells(self) -> DataFrame:
-        return self._keep(fx.segment_cells(self.raw("panel_ratings"), self.raw("panel_users"), self.title_links))
+        return fx.segment_cells(self.raw("panel_ratings"), self.raw("panel_users"), self.title_links)
 
     @cached_property
     def segment_fact(self) -> DataFrame:
@@ -303,7 +277,7 @@ class FilmLake:
     # ---- gold ---------------------------------------------------------
     @cached_property
     def normalized_full(self) -> DataFrame:
-        return self._keep(nz.normalize_scores(self.rating_fact_full, route=self.positions_route))
+        return nz.normalize_scores(self.checkpoint_layers(("rating_fact_full",)).rating_fact_full)
 
     @cached_property
     def normalized(self) -> DataFrame:
@@ -311,7 +285,7 @@ class FilmLake:
 
     @cached_property
     def pairs_full(self) -> DataFrame:
-        return self._keep(nz.pair_divergence(self.rating_fact_full, carry=TITLE_ATTRS, route=self.positions_route))
+        return nz.pair_divergence(self.checkpoint_layers(("rating_fact_full",)).rating_fact_full, carry=TITLE_ATTRS)
 
     @cached_property
     def pairs(self) -> DataFrame:
@@ -319,7 +293,7 @@ class FilmLake:
 
     @cached_property
     def drift_full(self) -> DataFrame:
-        return self._keep(fx.temporal_drift(self.timed_rollup, self.title_links, carry=TITLE_ATTRS))
+        return fx.temporal_drift(self.timed_rollup, self.title_links, carry=TITLE_ATTRS)
 
     @cached_property
     def drift(self) -> DataFrame:
@@ -341,12 +315,12 @@ class FilmLake:
         j = self.bridge_full.select("tconst", "decade", "numVotes", "vote_rank", "title", "year", "slug") \
             .join(spt, "tconst", "left")
         n = F.coalesce("n_slug_ratings", F.lit(0)).cast("bigint")
-        return self._keep(j.select(
+        return j.select(
             "tconst", "decade", vote_band("numVotes").alias("vote_band"),
             F.col("slug").isNotNull().alias("has_slug"),
             F.coalesce("in_catalog", F.lit(False)).alias("in_catalog"),
             (n >= 1).alias("has_1"), (n >= 30).alias("has_30"), (n >= 100).alias("has_100"),
-            n.alias("n_slug_ratings"), "numVotes", "vote_rank", "title", "year", "slug"))
+            n.alias("n_slug_ratings"), "numVotes", "vote_rank", "title", "year", "slug")
 
     @cached_property
     def link_flags(self) -> DataFrame:

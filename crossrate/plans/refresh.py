@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crossrate.operators import identity as idn
+from crossrate.operators import payloads as pl
 from crossrate.operators import quality as q
 from crossrate.plans import checks, coverage
 from crossrate.plans.lake import COLLECTED_ON, FilmLake
@@ -61,10 +63,10 @@ def run_lake(spark: SparkSession, root: str, out_root: str | None = None, versio
     """
     base = out_root or f"{shared_folder(spark)}/crossrate-lake"
     store = LayerStore(spark, base, version)
-    raw = FilmLake(spark, root, cache_layers=False)
+    raw = FilmLake(spark, root)
     # each wave holds tables that depend only on earlier waves; a wave's tables are written concurrently
     bronze = store.put_many([("bronze", name, raw.raw(name)) for name in RAW_TABLES])
-    lake = FilmLake(spark, root, tables=bronze, cache_layers=False, positions_route="grouped")
+    lake = FilmLake(spark, root, tables=bronze)
     has_log = not bronze["request_log"].isEmpty()
     w = store.put_many([("bronze", "id_pairs_typed", lake.id_pairs_typed),
                         ("bronze", "timed_rollup", lake.timed_rollup),
@@ -80,15 +82,19 @@ def run_lake(spark: SparkSession, root: str, out_root: str | None = None, versio
     lake.clean_pairs = store.put("silver", "clean_id_pairs", lake.clean_pairs)
     lake.slug_per_key = store.put("silver", "slug_per_key", lake.slug_per_key)
     w = store.put_many([("silver", "slug_per_title", lake.slug_per_title),
-                        ("silver", "id_bridge", lake.bridge_full),
-                        ("silver", "segment_cells", lake.segment_cells),
-                        ("gold", "temporal_drift", lake.drift_full)])
-    lake.bridge_full, lake.segment_cells, lake.drift_full = w["id_bridge"], w["segment_cells"], w["temporal_drift"]
+                        ("silver", "id_bridge", lake.bridge_full)])
+    lake.bridge_full = w["id_bridge"]
 
     checks_df, passed = None, None
     if has_log:
-        lake.verification = store.put("silver", "verification", lake.verification)
+        plan = pl.plan_requests(lake.bridge_full, lake.id_pairs_typed, lake.state)
+        w = store.put_many([("silver", "verification", lake.verification),
+                            ("silver", "pending_requests", pl.pending_requests(plan, lake.state)),
+                            ("silver", "segment_cells", lake.segment_cells),
+                            ("gold", "temporal_drift", lake.drift_full)])
+        lake.verification, lake.segment_cells, lake.drift_full = w["verification"], w["segment_cells"], w["temporal_drift"]
         w = store.put_many([("silver", "verified_bridge", lake.verified_bridge),
+                            ("silver", "arbitration", idn.arbitrate_sources(lake.bridge_full, lake.verified_bridge)),
                             ("silver", "verified_records", lake.verified_records),
                             ("silver", "title_countries", lake.title_countries),
                             ("silver", "rating_fact", lake.rating_fact_full, ["source"]),

@@ -147,7 +147,7 @@ def title_countries(spark: SparkSession, root: str) -> DataFrame:
 def country_strata(spark: SparkSession, root: str, min_sole: int = 30) -> DataFrame:
     """Per country: titles, sole-country titles, co-productions with and without the US."""
     lake = FilmLake(spark, root)
-    j = lake.title_country_members.join(lake.title_countries, "tconst")
+    j = lake.title_country_members.select("tconst", "country").distinct().join(lake.title_countries, "tconst")
     n, anchor, us = F.col("n_countries"), F.col("has_anchor"), F.col("country") == "US"
     g = j.groupBy("country").agg(
         F.count(F.lit(1)).alias("titles"),

@@ -1,4 +1,4 @@
-"""Row-set comparison with a numeric tolerance, for Spark results against references."""
+"""Row-set comparison with a numeric tolerance."""
 
 from __future__ import annotations
 
@@ -6,20 +6,6 @@ import datetime as dt
 import decimal
 import math
 
-import duckdb
-
-from crossrate.sources.raw import RAW_TABLES
-
-
-def duck_rows(root: str, sql: str):
-    con = duckdb.connect()
-    con.sql("SET TimeZone = 'UTC'")
-    for t in RAW_TABLES:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
-    rel = con.sql(sql)
-    cols = [c for c in rel.columns]
-    return cols, rel.fetchall()
-
 
 def norm(v):
     if isinstance(v, decimal.Decimal):

@@ -1,6 +1,7 @@
 """Laws the normalised tables must obey, on the sf0.01 tables and on small built rows."""
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -100,10 +101,10 @@ def _brute_positions(rows, min_votes=30):
     return out
 
 
-@pytest.mark.parametrize("route", ["window", "grouped"])
-def test_both_routes_match_the_definition(spark, route):
+@pytest.mark.parametrize("normalize", [nz.normalize_scores, nz.normalize_from_counts])
+def test_positions_match_the_definition(spark, normalize):
     expected = _brute_positions(FACT_ROWS)
-    got = {(r.tconst, r.source): (r.z, r.pct) for r in nz.normalize_scores(_fact(spark, FACT_ROWS), route=route).collect()}
+    got = {(r.tconst, r.source): (r.z, r.pct) for r in normalize(_fact(spark, FACT_ROWS)).collect()}
     assert got.keys() == expected.keys()
     for k, (z, p) in expected.items():
         gz, gp = got[k]
@@ -160,15 +161,33 @@ def test_approximate_medians_are_near_the_median_rank(spark, sf001):
         assert _median_rank_ok(votes[d], r.median_votes)
 
 
-def test_range_partitioned_ranks_match_the_definition(spark):
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_ranks_match_the_definition_whatever_the_plan(spark, reuse):
     # made up for the test: one large group with many ties and nulls, one tiny group, one lone row
     rows = [("big", float(i % 97) if i % 13 else None) for i in range(2000)] + [("small", 1.0), ("small", 1.0),
                                                                                ("lone", 5.0)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(6)
-    got = {(r.g, r.v): r.pct for r in nz.rank_table(df, ["g"], "v").collect()}
+    settings = {"spark.sql.exchange.reuse": reuse, "spark.sql.adaptive.coalescePartitions.enabled": reuse}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        got = {(r.g, r.v): r.pct for r in nz.rank_table(df, ["g"], "v").collect()}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
     for g in ("big", "small", "lone"):
         vals = [v for gg, v in rows if gg == g]
         n = len(vals)
         for v in set(vals):
             r = 1 if v is None else 1 + sum(1 for x in vals if x is not None and x < v)
             assert math.isclose(got[(g, v)], (r - 1) / (n - 1) if n > 1 else 0.0, abs_tol=1e-12), (g, v)
+
+
+def test_buckets_never_fall_as_values_rise(spark):
+    rng = random.Random(5)
+    values = sorted({rng.uniform(-10, 10) * 10 ** rng.randint(-3, 7) for _ in range(5000)} | {0.0, 1.0, 2.0, 1024.0, -1.0})
+    got = spark.createDataFrame([(v,) for v in values], "v double").select("v", nz.value_bucket(F.col("v")).alias("b")).collect()
+    buckets = [r.b for r in sorted(got, key=lambda r: r.v)]
+    assert buckets == sorted(buckets)
+    assert len({b for b in buckets if 1 <= b < 2}) <= 256

@@ -5,15 +5,20 @@ build side has a single row); a product of two tables would appear as a
 CartesianProduct.
 """
 
+import inspect
+
 import pytest
 
-from crossrate.plans.oracles import ORACLE_SQL
+from crossrate.plans import coverage, gold, ingest, profiling, silver
 from tests.jobs import JOBS
 
+NAMES = sorted(name for module in (ingest, silver, gold, coverage, profiling) for name, f in inspect.getmembers(module, inspect.isfunction)
+               if f.__module__ == module.__name__ and list(inspect.signature(f).parameters)[:2] == ["spark", "root"])
+
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct")
 
 
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+@pytest.mark.parametrize("name", NAMES)
 def test_plan_has_no_udf_and_no_product(spark, sf001, name):
     plan = JOBS[name](spark, sf001)._jdf.queryExecution().executedPlan().toString()
     found = [f for f in FORBIDDEN if f in plan]
