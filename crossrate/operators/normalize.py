@@ -1,9 +1,9 @@
 """Positions within a group: percent rank, z-score and pairwise gaps.
 
 A group may be a whole source or a pair of sources and hold any share of the
-rows, so none is gathered in one task.  Ranks come from counts: values are
-counted, the counts are summed over buckets of neighbouring values, and a
-value's rank is what lies in lower buckets plus what lies below it in its own.
+rows, so none is gathered in one task.  Rows are dealt into buckets of
+neighbouring values; a rank is what lies in lower buckets plus what lies below
+the row in its own.
 A bucket follows from the value alone, so the result doesn't depend on how
 Spark partitions or repeats a stage.  z-scores use grouped moments.
 
@@ -60,21 +60,39 @@ def _join_ranks(df: DataFrame, ranks: DataFrame, by: Sequence[str], value: str,
     return df.join(ranks, cond, "left").drop("_rv", *[f"_rb_{b}" for b in by])
 
 
+def with_rank(df: DataFrame, by: Sequence[str], value: str, out: str) -> DataFrame:
+    """Add the percent rank of ``value`` within ``by``; ``df`` is read once for the rows and once for the buckets' sizes."""
+    rows = df.withColumn("_bucket", value_bucket(F.col(value)))
+    sizes = rows.groupBy(*by, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    group = Window.partitionBy(*by)
+    earlier = group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    filled = F.when(F.col("_bucket").isNotNull(), F.col("_size"))
+    places = sizes.select(*[F.col(b).alias(f"_rb_{b}") for b in by], F.col("_bucket").alias("_rv"),
+                          F.coalesce(F.sum(filled).over(earlier), F.lit(0)).alias("_below"), F.sum("_size").over(group).alias("_n"))
+    inside = F.rank().over(Window.partitionBy(*by, "_bucket").orderBy(value))
+    ranked = rows.withColumn("_inside", F.when(F.col(value).isNull(), F.lit(1)).otherwise(inside))
+    cond = [F.col(b) == F.col(f"_rb_{b}") for b in by] + [F.col("_bucket").eqNullSafe(F.col("_rv"))]
+    rank = F.when(F.col(value).isNull(), F.lit(1)).otherwise(F.col("_inside") + F.col("_below"))
+    return ranked.join(places, cond, "left").select(*df.columns, rank_fraction(rank, F.col("_n")).alias(out))
+
+
 def attach_positions(df: DataFrame, by: Sequence[str], values: Sequence[tuple[str, str, str]]) -> DataFrame:
     """Add z and percent rank within ``by`` for each ``(value, z_out, pct_out)``."""
     aggs = []
     for value, _, _ in values:
         aggs += [F.avg(value).alias(f"_mean_{value}"), F.stddev_samp(value).alias(f"_sd_{value}")]
     out = df.join(df.groupBy(*by).agg(*aggs), on=list(by), how="left")
-    for value, z_out, pct_out in values:
-        out = _join_ranks(out, rank_table(df, by, value, pct_out), by, value, pct_out)
+    for value, z_out, _ in values:
         out = out.withColumn(z_out, zscore(F.col(value).cast("double"), f"_mean_{value}", f"_sd_{value}"))
-    return out.drop(*[c for v, _, _ in values for c in (f"_mean_{v}", f"_sd_{v}")])
+    out = out.drop(*[c for v, _, _ in values for c in (f"_mean_{v}", f"_sd_{v}")])
+    for value, _, pct_out in values:
+        out = with_rank(out, by, value, pct_out)
+    return out
 
 
 def cohort_rank(df: DataFrame, cohort: str, volume: str, out: str = "vote_rank") -> DataFrame:
     """(rank - 1)/(n - 1) of ``volume`` within ``cohort``; ties share the lowest rank, a lone row gives 0."""
-    return _join_ranks(df, rank_table(df, [cohort], volume, out), [cohort], volume, out)
+    return with_rank(df, [cohort], volume, out)
 
 
 def normalize_scores(fact: DataFrame, by: str = "source", value: str = "score",
