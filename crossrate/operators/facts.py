@@ -18,6 +18,7 @@ from crossrate.functions.bands import age_band
 from crossrate.functions.dates import utc_year
 from crossrate.functions.numeric import pct, round_half_away
 from crossrate.functions.scalars import with_totals
+from crossrate.operators.normalize import with_median
 
 
 def period_rollup(ratings: DataFrame, item: str = "movieId", epoch: str = "timestamp",
@@ -165,9 +166,9 @@ def source_summary(fact: DataFrame, population: DataFrame, thin: int = 30) -> Da
         F.count(F.lit(1)).alias("titles"),
         F.round(F.avg("score"), 3).alias("mean_score"),
         F.round(F.stddev_samp("score"), 3).alias("sd_score"),
-        F.median(F.col("votes").cast("double")).alias("median_votes"),
         F.count_if(F.col("votes") < thin).alias("under_30"),
         F.min("scale_min").alias("scale_min"), F.max("scale_max").alias("scale_max"))
+    g = with_median(g, fact, ["source"], "votes", "median_votes")
     return with_totals(g, n_pop).select("source", "titles", pct("titles", "_pop").alias("pct_population"),
                                      "mean_score", "sd_score", "median_votes", "under_30",
                                      "scale_min", "scale_max")

@@ -76,6 +76,39 @@ def with_rank(df: DataFrame, by: Sequence[str], value: str, out: str) -> DataFra
     return ranked.join(places, cond, "left").select(*df.columns, rank_fraction(rank, F.col("_n")).alias(out))
 
 
+def with_median(groups: DataFrame, df: DataFrame, by: Sequence[str], value: str, out: str) -> DataFrame:
+    """Add to ``groups``, one row per ``by``, the exact median of ``value`` over the rows of ``df``.
+
+    With an even count it is the mean of the two middle values; nulls don't
+    count, and a group without values gets null.  The buckets' sizes tell
+    which one or two buckets hold the middle, and only their values are put
+    in order.
+    """
+    v = F.col(value).cast("double")
+    counts = (df.filter(F.col(value).isNotNull()).groupBy(*by, v.alias("_v")).agg(F.count(F.lit(1)).alias("_cnt"))
+              .withColumn("_bucket", value_bucket(F.col("_v"))))
+    sizes = counts.groupBy(*by, "_bucket").agg(F.sum("_cnt").alias("_size"))
+    group = Window.partitionBy(*by)
+    upto = F.sum("_size").over(group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0))
+    placed = sizes.withColumn("_below", upto - F.col("_size")).withColumn("_n", F.sum("_size").over(group))
+    low, high = F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1
+
+    def covers(position: Column, size: str) -> Column:
+        return (F.col("_below") < position) & (position <= F.col("_below") + F.col(size))
+
+    def same(other: str) -> list[Column]:
+        return [F.col(b).eqNullSafe(F.col(f"{other}{b}")) for b in by]
+
+    middle = placed.filter(covers(low, "_size") | covers(high, "_size")).select(
+        *[F.col(b).alias(f"_m_{b}") for b in by], F.col("_bucket").alias("_m_bucket"), "_below", "_n")
+    lower = Window.partitionBy(*by, "_bucket").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    near = (counts.join(middle, [*same("_m_"), F.col("_bucket") == F.col("_m_bucket")])
+            .withColumn("_below", F.col("_below") + F.coalesce(F.sum("_cnt").over(lower), F.lit(0))))
+    medians = near.groupBy(*[F.col(b).alias(f"_g_{b}") for b in by]).agg(
+        (F.min(F.when(covers(low, "_cnt"), F.col("_v"))) * 0.5 + F.min(F.when(covers(high, "_cnt"), F.col("_v"))) * 0.5).alias(out))
+    return groups.join(medians, same("_g_"), "left").drop(*[f"_g_{b}" for b in by])
+
+
 def attach_positions(df: DataFrame, by: Sequence[str], values: Sequence[tuple[str, str, str]]) -> DataFrame:
     """Add z and percent rank within ``by`` for each ``(value, z_out, pct_out)``."""
     aggs = []

@@ -224,17 +224,23 @@ def visibility_ratio(spark: SparkSession, root: str, min_votes: int = 0) -> Data
     return _visibility_ratio(FilmLake(spark, root), min_votes=min_votes)
 
 
-def _visibility_profile(spark: SparkSession, root: str, median, min_n: int = 100) -> DataFrame:
+def _exact_medians(ratios: DataFrame, *by: str) -> DataFrame:
+    return nz.with_median(ratios.groupBy(*by).agg(F.count(F.lit(1)).alias("n")), ratios, by, "ratio", "median_ratio")
+
+
+def _approx_medians(ratios: DataFrame, *by: str) -> DataFrame:
+    return ratios.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), an.approx_median("ratio").alias("median_ratio"))
+
+
+def _visibility_profile(spark: SparkSession, root: str, medians, min_n: int = 100) -> DataFrame:
     lake = FilmLake(spark, root)
     ratios = _visibility_ratio(lake)
-    cells = ratios.groupBy("decade", "quartile").agg(F.count(F.lit(1)).alias("n"), median("ratio").alias("median_ratio"))
-    cells = cells.select(F.lit("cell").alias("grouping"), "decade", "quartile",
-                         F.lit(None).cast("string").alias("origin"), "n", "median_ratio")
+    cells = medians(ratios, "decade", "quartile").select(F.lit("cell").alias("grouping"), "decade", "quartile",
+                                                         F.lit(None).cast("string").alias("origin"), "n", "median_ratio")
     o = ratios.join(lake.title_countries, "tconst").filter(F.col("n_countries") >= 1)
     o = o.withColumn("origin", F.when(F.col("n_countries") >= 2, F.lit("co-production"))
                      .otherwise(F.col("sole_country")))
-    origins = o.groupBy("origin").agg(F.count(F.lit(1)).alias("n"), median("ratio").alias("median_ratio")) \
-        .filter(F.col("n") >= min_n)
+    origins = medians(o, "origin").filter(F.col("n") >= min_n)
     origins = origins.select(F.lit("origin").alias("grouping"), F.lit(None).cast("int").alias("decade"),
                              F.lit(None).cast("string").alias("quartile"), "origin", "n", "median_ratio")
     return cells.unionByName(origins)
@@ -242,9 +248,9 @@ def _visibility_profile(spark: SparkSession, root: str, median, min_n: int = 100
 
 def visibility_profile(spark: SparkSession, root: str, min_n: int = 100) -> DataFrame:
     """Exact median visibility ratio per (decade, quartile) and per origin with enough titles."""
-    return _visibility_profile(spark, root, an.exact_median, min_n)
+    return _visibility_profile(spark, root, _exact_medians, min_n)
 
 
 def approx_visibility_profile(spark: SparkSession, root: str, min_n: int = 100) -> DataFrame:
     """The visibility profile with approximate medians (bounded memory per group)."""
-    return _visibility_profile(spark, root, an.approx_median, min_n)
+    return _visibility_profile(spark, root, _approx_medians, min_n)

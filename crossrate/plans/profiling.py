@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crossrate.functions.bands import (PROFILE_VOTE_EDGES, PROFILE_VOTE_LABELS, VOLUME_EDGES,
@@ -13,6 +13,7 @@ from crossrate.functions.scalars import with_totals
 from crossrate.operators import identity as idn
 from crossrate.operators.analysis import approx_median, exact_median
 from crossrate.operators.coverage import top_k
+from crossrate.operators.normalize import with_median
 from crossrate.plans.lake import FilmLake
 
 KEY_PATTERN = r"^tt[0-9]+\z"
@@ -74,24 +75,28 @@ def _profile_movies(lake: FilmLake) -> DataFrame:
     return lake.movies.select("tconst", "startYear", "averageRating", "numVotes")
 
 
-def _decade_profile(spark: SparkSession, root: str, median) -> DataFrame:
-    m = _profile_movies(FilmLake(spark, root)).filter(
-        (F.col("numVotes") >= 1000) & F.col("startYear").isNotNull() & (F.col("startYear") >= 1920))
-    return m.groupBy(decade("startYear").alias("decade")).agg(
+def _decade_films(spark: SparkSession, root: str) -> DataFrame:
+    return _profile_movies(FilmLake(spark, root)).filter(
+        (F.col("numVotes") >= 1000) & F.col("startYear").isNotNull() & (F.col("startYear") >= 1920)) \
+        .withColumn("decade", decade("startYear"))
+
+
+def _decade_means(films: DataFrame, *more: Column) -> DataFrame:
+    return films.groupBy("decade").agg(
         F.count(F.lit(1)).alias("films"),
         F.round(F.avg(F.col("averageRating").cast("double")), 2).alias("mean_score"),
-        round_half_away(F.avg(F.col("numVotes").cast("double")), 0).alias("mean_votes"),
-        median("numVotes").alias("median_votes"))
+        round_half_away(F.avg(F.col("numVotes").cast("double")), 0).alias("mean_votes"), *more)
 
 
 def decade_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per decade: films, mean score, mean and exact median votes."""
-    return _decade_profile(spark, root, exact_median)
+    films = _decade_films(spark, root)
+    return with_median(_decade_means(films), films, ["decade"], "numVotes", "median_votes")
 
 
 def approx_vote_medians(spark: SparkSession, root: str) -> DataFrame:
     """The decade profile with approximate median votes."""
-    return _decade_profile(spark, root, approx_median)
+    return _decade_means(_decade_films(spark, root), approx_median("numVotes").alias("median_votes"))
 
 
 def threshold_sweep(spark: SparkSession, root: str, cuts=(100, 1000, 5000, 25000, 100000)) -> DataFrame:
