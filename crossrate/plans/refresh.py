@@ -54,16 +54,19 @@ class RefreshResult:
 
 
 def run_lake(spark: SparkSession, root: str, out_root: str | None = None, version: str | None = None,
-             min_titles: int = checks.MIN_TITLES, strict: bool = False) -> RefreshResult:
+             min_titles: int = checks.MIN_TITLES, strict: bool = False,
+             tables: dict[str, DataFrame] | None = None) -> RefreshResult:
     """Run the lake from raw inputs to gold and checks; returns written tables and row counts.
 
-    With an empty request log the run stops after the ID bridge.  With
+    ``tables`` gives raw inputs that aren't Parquet tables under ``root``,
+    such as those of :func:`crossrate.sources.files.read_raw_files`.  With an
+    empty request log the run stops after the ID bridge.  With
     ``strict`` a failed quality rule raises :class:`QualityGateError` after
     the check results are written.
     """
     base = out_root or f"{shared_folder(spark)}/crossrate-lake"
     store = LayerStore(spark, base, version)
-    raw = FilmLake(spark, root)
+    raw = FilmLake(spark, root, tables)
     # each wave holds tables that depend only on earlier waves; a wave's tables are written concurrently
     bronze = store.put_many([("bronze", name, raw.raw(name)) for name in RAW_TABLES])
     lake = FilmLake(spark, root, tables=bronze)

@@ -12,7 +12,7 @@ with its own declared schema only where needed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,17 +63,19 @@ _ENVELOPE_WITH_CORRUPT = T.StructType(ENVELOPE_SCHEMA.fields + [T.StructField("_
 def read_request_log_files(spark: SparkSession, pattern: str) -> DataFrame:
     """Read JSONL files into (file_name, line_no, line) rows.
 
-    ``line_no`` counts from 1 within each file.  Text files carry no row
-    index, so lines are numbered by their position within each file, taken at
-    the scan (files are not split, so one task reads one whole file).
+    ``line_no`` counts from 1 within each file.  Spark reads a large file in
+    blocks; a line's number is its place in its block plus the lines of the
+    file's earlier blocks, so no task has to hold a whole file.
     """
-    lines = (spark.read.option("wholetext", False).option("lineSep", "\n")
-             .text(pattern).select(F.col("value").alias("line"),
-                                   F.col("_metadata.file_name").alias("file_name"),
-                                   F.monotonically_increasing_id().alias("_pos")))
-    from pyspark.sql import Window
-    w = Window.partitionBy("file_name").orderBy("_pos")
-    return lines.select("file_name", F.row_number().over(w).cast("bigint").alias("line_no"), "line")
+    lines = spark.read.text(pattern).select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("_block"),
+        F.col("value").alias("line"), F.monotonically_increasing_id().alias("_pos"))
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n")).select(
+        "file_name", "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("file_name", "_block").orderBy("_pos"))
+    return (lines.withColumn("_place", place).join(blocks, ["file_name", "_block"])
+            .select("file_name", (F.col("_before") + F.col("_place")).alias("line_no"), "line"))
 
 
 def log_order(file_name: Column | str = "file_name", line_no: Column | str = "line_no") -> Column:

@@ -66,3 +66,19 @@ def test_jsonl_files_are_numbered_per_file(spark, tmp_path):
     assert rows == [("movie-000.jsonl", 1, '{"a": 1}'), ("movie-000.jsonl", 2, '{"a": 2}'),
                     ("movie-000.jsonl", 3, '{"a": 3}'), ("movie-001.jsonl.part", 1, '{"a": 4}'),
                     ("movie-001.jsonl.part", 2, '{"a": ')]
+
+
+def test_log_lines_keep_their_numbers_when_files_are_read_in_blocks(spark, tmp_path):
+    d = tmp_path / "log"
+    os.makedirs(d)
+    for name, n in (("a.jsonl", 500), ("b.jsonl.part", 301)):
+        _write(d / name, "\n".join(f'{{"n": {k}, "pad": "{"x" * (k % 37)}"}}' for k in range(1, n + 1)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        log = read_request_log_files(spark, str(d))
+        rows = log.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted((r.file_name, r.line_no) for r in rows) == [("a.jsonl", k) for k in range(1, 501)] + [("b.jsonl.part", k) for k in range(1, 302)]
+    assert all(r.line.startswith(f'{{"n": {r.line_no},') for r in rows)
