@@ -7,13 +7,17 @@ four quartiles), so it is broadcast.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossrate.functions.numeric import half_width, pearson, round_half_away
 
+log = logging.getLogger(__name__)
+
 
 def demean_by_cell(df: DataFrame, value: str, cells: Sequence[str], out: str = "residual") -> DataFrame:
     """Value minus its cell mean, the mean taken over all rows before any filter."""
@@ -51,6 +55,36 @@ def raw_vs_controlled(rows: DataFrame, factor: str, raw: str = "gap_z", ctrl: st
                     "ctrl_mean", "ctrl_sd", half_width("ctrl_sd", "n").alias("ctrl_half"))
 
 
+def penalised_effects(rows: DataFrame, terms: str, value: str, penalty: float) -> DataFrame:
+    """Least-squares effect of each term on ``value``, all terms together: family, value, n, effect.
+
+    ``terms`` lists a row's distinct (family, value) pairs; squared effects
+    cost ``penalty`` each, that of the constant nothing.  Spark counts how
+    often two terms meet; the driver solves a system with one equation per
+    distinct term, whose number must be small.  The share of variance
+    explained is logged.
+    """
+    constant = F.array(F.struct(F.lit("constant").alias("family"), F.lit(None).cast("string").alias("value")))
+    full = rows.select(F.concat(constant, terms).alias("_t"), F.col(value).alias("_y"))
+    met = (full.select(F.explode("_t").alias("a"), "_t", "_y").select("a", F.explode("_t").alias("b"), "_y")
+           .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.sum("_y").alias("sum"), F.sum(F.col("_y") * F.col("_y")).alias("squares")).collect())
+    schema = "family string, value string, n bigint, effect double"
+    if not met:
+        return rows.sparkSession.createDataFrame([], schema)
+    own = {tuple(r.a): r for r in met if r.a == r.b}
+    names = sorted(own, key=lambda t: (t[0] != "constant", t[0], t[1] or ""))
+    place = {name: k for k, name in enumerate(names)}
+    together = np.zeros((len(names), len(names)))
+    for r in met:
+        together[place[tuple(r.a)], place[tuple(r.b)]] = r.n
+    sums = np.array([own[name]["sum"] for name in names])
+    effects = np.linalg.solve(together + penalty * np.diag([0.0] + [1.0] * (len(names) - 1)), sums)
+    total = own[names[0]]["squares"] - sums[0] ** 2 / together[0, 0]
+    left = own[names[0]]["squares"] - 2 * effects @ sums + effects @ together @ effects
+    log.info("share of variance explained: %.3f", 1 - left / total if total > 0 else 0.0)
+    return rows.sparkSession.createDataFrame([(*name, own[name]["n"], float(e)) for name, e in zip(names, effects)], schema)
+
+
 def exact_median(col: str) -> Column:
     """Exact median (mean of the two middle values when the count is even)."""
     return F.median(F.col(col).cast("double"))

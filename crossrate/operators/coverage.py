@@ -49,7 +49,7 @@ def add_pcts(df: DataFrame, spec: dict[str, str], base: str = "titles") -> DataF
     return df.select("*", *[pct(src, base).alias(name) for name, src in spec.items()])
 
 
-def top_n_within(df: DataFrame, by: str, order: Sequence[Column], n: int, out: str = "rank") -> DataFrame:
+def top_n_within(df: DataFrame, by: str | list[str], order: Sequence[Column], n: int, out: str = "rank") -> DataFrame:
     """Rank rows within ``by`` by ``order``; rows with rank <= n are the top n."""
     w = Window.partitionBy(by).orderBy(*order)
     return df.withColumn(out, F.row_number().over(w))

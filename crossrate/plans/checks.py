@@ -94,29 +94,35 @@ def gold_rules(lake: FilmLake) -> DataFrame:
     return normalized.unionByName(pairs).unionByName(drift).unionByName(bands)
 
 
-def _lake(spark: SparkSession, root: str) -> FilmLake:
-    """The lake with its shared layers checkpointed: the rules read each of them many times."""
-    return FilmLake(spark, root).checkpoint_layers()
+# Layers that each group of rules reads many times.
+TITLE_LAYERS = ("population_full", "bridge_full", "verification")
+FACT_LAYERS = (*TITLE_LAYERS, "rating_fact_full", "segment_cells")
+ALL_LAYERS = (*FACT_LAYERS, "drift_full")
+
+
+def _lake(spark: SparkSession, root: str, layers: tuple[str, ...]) -> FilmLake:
+    """The lake with the layers that the rules share checkpointed, and no others."""
+    return FilmLake(spark, root).checkpoint_layers(layers)
 
 
 def check_population(spark: SparkSession, root: str, min_titles: int = MIN_TITLES) -> DataFrame:
     """Quality rules on the population and its countries."""
-    return q.with_verdict(population_rules(_lake(spark, root), min_titles))
+    return q.with_verdict(population_rules(_lake(spark, root, TITLE_LAYERS), min_titles))
 
 
 def check_bridge(spark: SparkSession, root: str) -> DataFrame:
     """Quality rules on the verified bridge and provider records."""
-    return q.with_verdict(bridge_rules(_lake(spark, root)))
+    return q.with_verdict(bridge_rules(_lake(spark, root, TITLE_LAYERS)))
 
 
 def check_facts(spark: SparkSession, root: str) -> DataFrame:
     """Quality rules on the rating fact and the segment fact."""
-    return q.with_verdict(fact_rules(_lake(spark, root)))
+    return q.with_verdict(fact_rules(_lake(spark, root, FACT_LAYERS)))
 
 
 def check_gold(spark: SparkSession, root: str) -> DataFrame:
     """Quality rules on normalised scores, pair divergence, drift and the age gradient."""
-    return q.with_verdict(gold_rules(_lake(spark, root)))
+    return q.with_verdict(gold_rules(_lake(spark, root, ALL_LAYERS)))
 
 
 def lake_rules(lake: FilmLake, min_titles: int = MIN_TITLES) -> DataFrame:
@@ -126,7 +132,7 @@ def lake_rules(lake: FilmLake, min_titles: int = MIN_TITLES) -> DataFrame:
 
 def quality_gate(spark: SparkSession, root: str, min_titles: int = MIN_TITLES) -> DataFrame:
     """All 26 rules; the run passes only when every rule passes (see :func:`enforce`)."""
-    return lake_rules(_lake(spark, root), min_titles)
+    return lake_rules(_lake(spark, root, ALL_LAYERS), min_titles)
 
 
 enforce = q.enforce

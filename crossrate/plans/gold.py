@@ -3,21 +3,24 @@ the controlled analyses built on them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossrate.functions.bands import RUNTIME_EDGES, RUNTIME_LABELS, bucketize, quartile
+from crossrate.functions.dates import utc_year
 from crossrate.functions.labels import origin_class
 from crossrate.functions.numeric import half_width
 from crossrate.operators import analysis as an
 from crossrate.operators import facts as fx
 from crossrate.operators import normalize as nz
-from crossrate.operators.coverage import pivot_report, small_cell_guard
+from crossrate.operators.coverage import pivot_report, small_cell_guard, top_n_within
 from crossrate.functions.bands import AGE_BANDS
 from crossrate.plans.lake import CANON_RANK, SOURCES, FilmLake
 
 CENTRAL_PAIR = ("imdb", "letterboxd")
 QUARTILES = ("q1", "q2", "q3", "q4")
+Z_SOURCES = ("imdb", "letterboxd", "ml32", "tmdb")
+PAIRS = [f"{a}_{b}" for i, a in enumerate(sorted(SOURCES)) for b in sorted(SOURCES)[i + 1:]]
 
 
 # ---- normalisation and divergence -----------------------------------------
@@ -164,8 +167,25 @@ def pair_dispersion_wide(spark: SparkSession, root: str, min_n: int = 30) -> Dat
     """Spread of the gap over all titles: one row per decade, one column per source pair."""
     d = pair_dispersion(spark, root, min_n).filter(F.col("subset") == "all") \
         .withColumn("pair", F.concat_ws("_", "source_a", "source_b"))
-    pairs = [f"{a}_{b}" for i, a in enumerate(sorted(SOURCES)) for b in sorted(SOURCES)[i + 1:]]
-    return pivot_report(d, "decade", "pair", "sd_gap", pairs)
+    return pivot_report(d, "decade", "pair", "sd_gap", PAIRS)
+
+
+def source_pair_heatmap(spark: SparkSession, root: str, min_n: int = 30) -> DataFrame:
+    """Mean gap: one row per decade, one column per source pair; null where titles are too few."""
+    g = (FilmLake(spark, root).pairs_full.groupBy("decade", F.concat_ws("_", "source_a", "source_b").alias("pair"))
+         .agg(F.count(F.lit(1)).alias("n"), F.avg("gap_z").alias("mean_gap")))
+    return pivot_report(small_cell_guard(g, "n", min_n, mode="null", measure="mean_gap"), "decade", "pair", "mean_gap", PAIRS)
+
+
+def most_divergent_titles(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
+    """The k titles with the widest gap for each source pair and direction."""
+    lake = FilmLake(spark, root)
+    rows = lake.pairs.filter(F.col("gap_z") != 0).withColumn(
+        "higher", F.when(F.col("gap_z") > 0, F.col("source_b")).otherwise(F.col("source_a")))
+    order = [F.abs("gap_z").desc(), F.col("tconst")]
+    top = top_n_within(rows, ["source_a", "source_b", "higher"], order, k, "position").filter(F.col("position") <= k)
+    return top.join(lake.population.select("tconst", "title", "year"), "tconst").select(
+        "source_a", "source_b", "higher", "position", "tconst", "title", "year", "gap_z", "votes_a", "votes_b")
 
 
 def genre_age_wide(spark: SparkSession, root: str) -> DataFrame:
@@ -254,3 +274,50 @@ def visibility_profile(spark: SparkSession, root: str, min_n: int = 100) -> Data
 def approx_visibility_profile(spark: SparkSession, root: str, min_n: int = 100) -> DataFrame:
     """The visibility profile with approximate medians (bounded memory per group)."""
     return _visibility_profile(spark, root, _approx_medians, min_n)
+
+
+# ---- modelling ------------------------------------------------------------------
+def rater_adjusted_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Deviation from a title's mean by years since release, raw and with each rater's leniency taken off.
+
+    A rating's offset is how far the same rater's other ratings lie from
+    their titles' means; a rater's only rating can't be adjusted and is left out.
+    """
+    lake = FilmLake(spark, root)
+    titles = lake.title_links.select("tconst", "movieId").join(lake.population.select("tconst", "year", "vote_rank"), "tconst")
+    return fx.rater_adjusted_drift(lake.raw("timed_ratings"), titles, CANON_RANK)
+
+
+def feature_table(lake: FilmLake) -> DataFrame:
+    """One row per population title: attributes and its z in every source."""
+    names = F.filter(F.transform(F.split("genres", ","), F.trim), lambda g: g != "")
+    titles = lake.population.select("tconst", "decade", quartile("vote_rank").alias("quartile"), "runtime",
+                                    F.coalesce(F.array_sort(F.array_distinct(names)), F.array().cast("array<string>")).alias("genres"))
+    z = lake.normalized.groupBy("tconst").agg(*[F.max(F.when(F.col("source") == s, F.col("z"))).alias(f"z_{s}") for s in Z_SOURCES])
+    origin = lake.title_countries.select("tconst", origin_class("n_countries", "sole_country", "has_anchor").alias("origin"))
+    found = sum(F.col(f"z_{s}").isNotNull().cast("int") for s in Z_SOURCES)
+    return (titles.join(origin, "tconst", "left").join(lake.verified_records.select("tconst", "rating_br"), "tconst", "left")
+            .join(z, "tconst", "left").select("tconst", "decade", "quartile", "runtime", "genres", "origin", "rating_br",
+                                              *[f"z_{s}" for s in Z_SOURCES], found.alias("n_sources")))
+
+
+def title_feature_table(spark: SparkSession, root: str) -> DataFrame:
+    """Wide table of every title's attributes and its position in all four sources, for grouping and modelling."""
+    return feature_table(FilmLake(spark, root))
+
+
+def gap_model(spark: SparkSession, root: str, penalty: float = 1.0) -> DataFrame:
+    """Effect of each attribute on the central pair's gap, the others held equal."""
+    lake = FilmLake(spark, root)
+    a, b = CENTRAL_PAIR
+    gaps = lake.pairs.filter((F.col("source_a") == a) & (F.col("source_b") == b) & F.col("gap_z").isNotNull()).select("tconst", "gap_z")
+    band = bucketize("runtime", RUNTIME_EDGES, RUNTIME_LABELS, closed="right")
+    values = {"decade": F.col("decade").cast("string"), "quartile": F.col("quartile"), "origin": F.col("origin"),
+              "rating_br": F.col("rating_br"), "runtime_band": band}
+
+    def term(family: str, value) -> Column:
+        return F.struct(F.lit(family).alias("family"), value.cast("string").alias("value"))
+
+    single = F.filter(F.array(*[term(f, v) for f, v in values.items()]), lambda t: t["value"].isNotNull())
+    terms = F.concat(single, F.transform("genres", lambda g: term("genre", g)))
+    return an.penalised_effects(feature_table(lake).join(gaps, "tconst").select(terms.alias("terms"), "gap_z"), "terms", "gap_z", penalty)

@@ -14,7 +14,7 @@ from crossrate.operators import identity as idn
 from crossrate.operators.analysis import approx_median, exact_median
 from crossrate.operators.coverage import top_k
 from crossrate.operators.normalize import with_median
-from crossrate.plans.lake import FilmLake
+from crossrate.plans.lake import MIN_VOTES, FilmLake
 
 KEY_PATTERN = r"^tt[0-9]+\z"
 
@@ -234,3 +234,29 @@ def _link_release(spark: SparkSession, root: str) -> DataFrame:
     title = F.when(F.col("startYear").isNotNull(),
                    F.concat(shown, F.lit(" ("), F.col("startYear").cast("string"), F.lit(")"))).otherwise(shown)
     return t.select("movieId", title.alias("title"))
+
+
+def catalog_recent_years(spark: SparkSession, root: str, from_year: int = 2021) -> DataFrame:
+    """Films and their non-null ratings per recent year of the slug catalogue.
+
+    Years with many films and hardly any ratings hold placeholders for films
+    that aren't out yet.
+    """
+    lake = FilmLake(spark, root)
+    films = lake.raw("slug_films").filter(F.col("year") >= from_year).select("film_id", "year").distinct()
+    rated = lake.raw("slug_ratings").groupBy("film_id").agg(F.count("rating").alias("_n"))
+    return films.join(rated, "film_id", "left").groupBy("year").agg(
+        F.count(F.lit(1)).alias("films"), F.coalesce(F.sum("_n"), F.lit(0)).alias("ratings"))
+
+
+def adult_titles_by_cut(spark: SparkSession, root: str, min_votes: int = 1000, cut: int = MIN_VOTES) -> DataFrame:
+    """Adult films above and below the vote cut, to tell whether the population needs a filter for them."""
+    movies = FilmLake(spark, root).movies.filter(F.col("numVotes") >= min_votes)
+    return movies.groupBy((F.col("numVotes") >= cut).alias("above_cut")).agg(
+        F.count_if("isAdult").alias("adults"), F.count(F.lit(1)).alias("films"))
+
+
+def link_key_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per title key of the link file: the largest provider id and how many rows a join would give."""
+    keyed = idn.keyed_links(FilmLake(spark, root).raw("id_links")).filter(F.col("tconst").isNotNull())
+    return keyed.groupBy("tconst").agg(F.max("tmdbId").alias("tmdb_id"), F.count(F.lit(1)).alias("n_links"))

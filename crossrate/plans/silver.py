@@ -182,3 +182,26 @@ def segment_fact_report(spark: SparkSession, root: str) -> DataFrame:
     """Rows, titles, share of the population and ratings of the segment fact."""
     lake = FilmLake(spark, root)
     return fx.segment_report(lake.segment_fact, lake.population)
+
+
+def slug_recovery_table(lake: FilmLake) -> DataFrame:
+    """Titles without a slug in the catalogue, with every catalogue film of their name and year."""
+    slugs = lake.slug_per_title.select("tconst", F.col("slug").alias("old_slug"), "in_catalog")
+    open_titles = (lake.population.select("tconst", "title", "year").join(slugs, "tconst", "left")
+                   .filter(~F.coalesce("in_catalog", F.lit(False))))
+    films = lake.raw("slug_films").filter(F.col("year").isNotNull()).select(
+        "film_id", F.lower("film_name").alias("_name"), F.col("year").alias("_year")).distinct()
+    found = open_titles.join(films, (F.lower("title") == F.col("_name")) & (F.col("year") == F.col("_year")), "left")
+    volume = lake.slug_volume.select(F.col("slug").alias("film_id"), "n_slug_ratings")
+    # an open title's own slug is in no catalogue, so a catalogue film that is a slug belongs to another title
+    taken = lake.slug_per_title.select(F.col("slug").alias("film_id")).distinct().withColumn("_taken", F.lit(True))
+    known = F.col("film_id").isNotNull()
+    return found.join(volume, "film_id", "left").join(taken, "film_id", "left").select(
+        "tconst", "title", "year", "old_slug", "film_id",
+        F.when(known, F.coalesce("n_slug_ratings", F.lit(0))).cast("bigint").alias("n_ratings"),
+        F.when(known, F.coalesce("_taken", F.lit(False))).alias("taken"))
+
+
+def slug_recovery_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Review list for titles whose slug is missing or unknown to the catalogue."""
+    return slug_recovery_table(FilmLake(spark, root))
