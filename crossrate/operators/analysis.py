@@ -11,7 +11,9 @@ import logging
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossrate.functions.numeric import half_width, pearson, round_half_away
@@ -85,6 +87,25 @@ def penalised_effects(rows: DataFrame, terms: str, value: str, penalty: float) -
     return rows.sparkSession.createDataFrame([(*name, own[name]["n"], float(e)) for name, e in zip(names, effects)], schema)
 
 
+def clusters(rows: DataFrame, key: str, values: Sequence[str], k: int, seeds: int = 5) -> DataFrame:
+    """Add each row's ``cluster`` (from 1) and its ``distance`` to the mean of that cluster's rows.
+
+    k-means runs from several starts and the tightest result is kept.  Rows
+    are put in order of ``key`` first, so a rerun groups them alike; clusters
+    are numbered by their means.
+    """
+    points = VectorAssembler(inputCols=list(values), outputCol="_point").transform(rows.orderBy(key, *values)).persist()
+    if points.isEmpty():
+        return rows.select("*", F.lit(1).alias("cluster"), F.lit(0.0).alias("distance"))
+    models = [KMeans(k=k, seed=seed, maxIter=200, tol=1e-6, featuresCol="_point", predictionCol="_found").fit(points) for seed in range(seeds)]
+    best = min(models, key=lambda m: m.summary.trainingCost)
+    found = best.transform(points).drop("_point")
+    means = found.groupBy("_found").agg(*[F.avg(v).alias(f"_mean_{v}") for v in values])
+    means = means.withColumn("cluster", F.row_number().over(Window.orderBy(*[f"_mean_{v}" for v in values])))  # at most k rows
+    distance = F.sqrt(sum(F.pow(F.col(v) - F.col(f"_mean_{v}"), 2) for v in values))
+    return found.join(F.broadcast(means), "_found").select(*rows.columns, "cluster", distance.alias("distance"))
+
+
 def exact_median(col: str) -> Column:
     """Exact median (mean of the two middle values when the count is even)."""
     return F.median(F.col(col).cast("double"))

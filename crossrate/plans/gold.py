@@ -321,3 +321,9 @@ def gap_model(spark: SparkSession, root: str, penalty: float = 1.0) -> DataFrame
     single = F.filter(F.array(*[term(f, v) for f, v in values.items()]), lambda t: t["value"].isNotNull())
     terms = F.concat(single, F.transform("genres", lambda g: term("genre", g)))
     return an.penalised_effects(feature_table(lake).join(gaps, "tconst").select(terms.alias("terms"), "gap_z"), "terms", "gap_z", penalty)
+
+
+def source_profile_clusters(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
+    """Kinds of titles by how the four sources rate them: each title's cluster and its distance from the cluster's mean."""
+    z = [f"z_{s}" for s in Z_SOURCES]
+    return an.clusters(title_feature_table(spark, root).select("tconst", *z).dropna(), "tconst", z, k).select("tconst", "cluster", "distance", *z)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from crossrate.operators import identity as idn
 from crossrate.operators import payloads as pl
 from crossrate.operators import quality as q
-from crossrate.plans import checks, coverage
+from crossrate.plans import checks, coverage, gold, silver
 from crossrate.plans.lake import COLLECTED_ON, FilmLake
 from crossrate.session import shared_folder
 from crossrate.sources.raw import RAW_TABLES
@@ -85,6 +85,7 @@ def run_lake(spark: SparkSession, root: str, out_root: str | None = None, versio
     lake.clean_pairs = store.put("silver", "clean_id_pairs", lake.clean_pairs)
     lake.slug_per_key = store.put("silver", "slug_per_key", lake.slug_per_key)
     w = store.put_many([("silver", "slug_per_title", lake.slug_per_title),
+                        ("silver", "slug_review", silver.slug_recovery_table(lake)),
                         ("silver", "id_bridge", lake.bridge_full)])
     lake.bridge_full = w["id_bridge"]
 
@@ -119,6 +120,7 @@ def run_lake(spark: SparkSession, root: str, out_root: str | None = None, versio
         lake.title_country_members, lake.normalized_full, lake.pairs_full = (
             w["title_country"], w["normalized_scores"], w["pair_divergence"])
         store.put_many([("gold", "coverage_quartile_wide", coverage.quartile_wide_table(w["coverage_crosstab"])),
+                        ("gold", "title_features", gold.feature_table(lake)),
                         ("gold", "quality_checks", checks.lake_rules(lake, min_titles))])
         checks_df = store.get("quality_checks")
         failed = checks_df.filter(~F.col("passed")).select("rule", "violations").collect()

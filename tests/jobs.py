@@ -1,8 +1,8 @@
 """Job functions of the film lake by name, looked up in the plan modules."""
 
-from crossrate.plans import checks, coverage, gold, ingest, profiling, refresh, silver
+from crossrate.plans import checks, coverage, gold, ingest, profiling, refresh, silver, snapshots
 
-_MODULES = (ingest, silver, gold, coverage, profiling, checks, refresh)
+_MODULES = (ingest, silver, gold, coverage, profiling, checks, refresh, snapshots)
 
 
 class _Jobs(dict):

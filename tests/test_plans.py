@@ -9,11 +9,17 @@ import inspect
 
 import pytest
 
-from crossrate.plans import coverage, gold, ingest, profiling, silver
+from crossrate.plans import coverage, gold, ingest, profiling, silver, snapshots
 from tests.jobs import JOBS
 
-NAMES = sorted(name for module in (ingest, silver, gold, coverage, profiling) for name, f in inspect.getmembers(module, inspect.isfunction)
-               if f.__module__ == module.__name__ and list(inspect.signature(f).parameters)[:2] == ["spark", "root"])
+def is_job(f) -> bool:
+    """Whether ``f`` runs on (spark, root) alone."""
+    given, more = (list(inspect.signature(f).parameters.values())[k] for k in (slice(2), slice(2, None)))
+    return [p.name for p in given] == ["spark", "root"] and all(p.default is not p.empty for p in more)
+
+
+NAMES = sorted(name for module in (ingest, silver, gold, coverage, profiling, snapshots)
+               for name, f in inspect.getmembers(module, inspect.isfunction) if f.__module__ == module.__name__ and is_job(f))
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct")
 
