@@ -249,11 +249,15 @@ def catalog_recent_years(spark: SparkSession, root: str, from_year: int = 2021)
         F.count(F.lit(1)).alias("films"), F.coalesce(F.sum("_n"), F.lit(0)).alias("ratings"))
 
 
+def adults_by_cut(movies: DataFrame, min_votes: int, cut: int) -> DataFrame:
+    """Films with at least ``min_votes``, and the adult ones among them, on each side of ``cut``."""
+    return movies.filter(F.col("numVotes") >= min_votes).groupBy((F.col("numVotes") >= cut).alias("above_cut")).agg(
+        F.count_if("isAdult").alias("adults"), F.count(F.lit(1)).alias("films"))
+
+
 def adult_titles_by_cut(spark: SparkSession, root: str, min_votes: int = 1000, cut: int = MIN_VOTES) -> DataFrame:
     """Adult films above and below the vote cut, to tell whether the population needs a filter for them."""
-    movies = FilmLake(spark, root).movies.filter(F.col("numVotes") >= min_votes)
-    return movies.groupBy((F.col("numVotes") >= cut).alias("above_cut")).agg(
-        F.count_if("isAdult").alias("adults"), F.count(F.lit(1)).alias("films"))
+    return adults_by_cut(FilmLake(spark, root).movies, min_votes, cut)
 
 
 def link_key_profile(spark: SparkSession, root: str) -> DataFrame:

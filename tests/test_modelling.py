@@ -102,3 +102,9 @@ def test_catalogue_and_link_profiles(spark, tmp_path):
     put("id_links", [(1, "0000012", 5), (2, "12", 9), (3, "13", None), (4, "x", 1)], "movieId long, imdbId string, tmdbId long")
     assert {tuple(r) for r in profiling.catalog_recent_years(spark, str(tmp_path)).collect()} == {(2021, 2, 2), (2030, 1, 0)}
     assert {tuple(r) for r in profiling.link_key_profile(spark, str(tmp_path)).collect()} == {("tt0000012", 9, 2), ("tt0000013", None, 1)}
+
+
+def test_adult_films_on_both_sides_of_the_vote_cut(spark):
+    rows = [("a", True, 4999), ("b", None, 4999), ("c", True, 5000), ("d", False, 9000), ("e", True, 999)]
+    movies = spark.createDataFrame(rows, "tconst string, isAdult boolean, numVotes int")
+    assert {tuple(r) for r in profiling.adults_by_cut(movies, 1000, 5000).collect()} == {(False, 1, 2), (True, 1, 2)}
