@@ -74,22 +74,35 @@ def release_date(text: Column) -> Column:
     return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
+def latest(rows: DataFrame, keys: list[str], order: str = "ord") -> DataFrame:
+    """The last row of each key by ``order``, without that column; null keys are equal."""
+    fields = [c for c in rows.columns if c not in (*keys, order)]
+    last = rows.groupBy(*keys).agg(F.max_by(F.struct(*fields), order).alias("_last"))
+    return last.select(*keys, "_last.*")
+
+
+def successes(envelopes: DataFrame, kind: str = "movie") -> DataFrame:
+    """Successful calls with a body as typed rows, with their log-order key ``ord``.
+
+    The response's text ends here: what is shuffled later are its fields.
+    """
+    ok = envelopes.filter((F.col("tipo") == kind) & (F.col("status_http") == 200) & F.col("has_body"))
+    return flatten_payload(ok.select("tconst_esperado", F.col("tmdb_id_consultado").alias("tmdb_id"), "body",
+                                     F.col("capturado_em").alias("captured_at"), "ord"), "ord")
+
+
 def latest_success(envelopes: DataFrame, kind: str = "movie") -> DataFrame:
     """Last (in log order) successful call with a body per (entity, candidate).
 
     The filter comes first, so a later failure does not erase a success.
     """
-    ok = envelopes.filter((F.col("tipo") == kind) & (F.col("status_http") == 200) & F.col("has_body"))
-    last = ok.groupBy("tconst_esperado", "tmdb_id_consultado").agg(
-        F.max_by(F.struct("body", "capturado_em"), "ord").alias("r"))
-    return last.select("tconst_esperado", F.col("tmdb_id_consultado").alias("tmdb_id"),
-                       F.col("r.body").alias("body"), F.col("r.capturado_em").alias("captured_at"))
+    return latest(successes(envelopes, kind), ["tconst_esperado", "tmdb_id"])
 
 
-def flatten_payload(kept: DataFrame) -> DataFrame:
-    """Kept detail responses to the 28-column typed table."""
+def flatten_payload(responses: DataFrame, *carry: str) -> DataFrame:
+    """Detail responses to the 28-column typed table, with any columns to ``carry`` along."""
     b = parse_body(F.col("body")).alias("b")
-    df = kept.select("tconst_esperado", "tmdb_id", "captured_at", b)
+    df = responses.select("tconst_esperado", "tmdb_id", "captured_at", b, *carry)
     body = F.col("b")
     cr = credits(body)
     br = pick_by_priority(body, "BR")
@@ -113,29 +126,25 @@ def flatten_payload(kept: DataFrame) -> DataFrame:
         cr["top_cast"].alias("top_cast"),
         br["cert"].alias("cert_br"), br["type"].alias("cert_br_type"),
         us["cert"].alias("cert_us"), us["type"].alias("cert_us_type"),
-        "captured_at")
+        "captured_at", *carry)
 
 
 def parse_request_log(log: DataFrame) -> DataFrame:
     """Raw log lines to one typed row per requested (entity, candidate)."""
-    return flatten_payload(latest_success(parse_envelopes(log)))
+    return latest_success(parse_envelopes(log))
 
 
 def request_state(log: DataFrame) -> DataFrame:
     """Last record of any status per (kind, entity, candidate), null ids equal."""
-    env = parse_envelopes(log)
-    last = env.groupBy("tipo", "tconst_esperado", "tmdb_id_consultado").agg(
-        F.max_by(F.struct("status_http", "has_body", "body"), "ord").alias("r"))
-    body = parse_body(F.col("r.body"))
+    env = parse_envelopes(log).withColumn("b", parse_body(F.col("body")))
+    body, status = F.col("b"), F.col("status")
     hits = F.filter(F.transform(F.coalesce(body["movie_results"], F.array()), lambda x: x["id"]),
                     lambda v: v.isNotNull())
-    status = F.col("r.status_http")
-    return last.select(
-        "tipo", "tconst_esperado", F.col("tmdb_id_consultado").alias("tmdb_id"),
-        status.alias("status"), F.col("r.has_body").alias("has_body"),
-        body["external_ids"]["imdb_id"].alias("echoed_key"),
-        hits.cast("array<bigint>").alias("hits"),
-        F.coalesce((status == 404) | ((status == 200) & F.col("r.has_body")), F.lit(False)).alias("done"))
+    calls = env.select(
+        "tipo", "tconst_esperado", F.col("tmdb_id_consultado").alias("tmdb_id"), F.col("status_http").alias("status"),
+        "has_body", body["external_ids"]["imdb_id"].alias("echoed_key"), hits.cast("array<bigint>").alias("hits"), "ord")
+    return latest(calls, ["tipo", "tconst_esperado", "tmdb_id"]).withColumn(
+        "done", F.coalesce((status == 404) | ((status == 200) & F.col("has_body")), F.lit(False)))
 
 
 def plan_requests(bridge: DataFrame, typed_pairs: DataFrame, state: DataFrame) -> DataFrame:

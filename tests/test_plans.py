@@ -35,3 +35,9 @@ def test_population_filters_and_columns_reach_the_scan(spark, sf001):
     plan = JOBS["build_population"](spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(titleType,movie)" in plan and "GreaterThanOrEqual(numVotes,5000)" in plan
     assert "isAdult" not in plan and "endYear" not in plan
+
+
+@pytest.mark.parametrize("name", ["parse_request_log", "request_state"])
+def test_responses_are_reduced_to_their_fields_before_they_are_shuffled(spark, sf001, name):
+    plan = JOBS[name](spark, sf001)._jdf.queryExecution().executedPlan().toString()  # printed from the last step to the scan
+    assert plan.rindex("Exchange") < plan.index("from_json")
