@@ -6,11 +6,17 @@ Each ``ingest_*`` function returns the DataFrame its report shows;
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crossrate.functions.scalars import with_totals
 from crossrate.plans.lake import FilmLake
+from crossrate.plans.snapshots import column_fill
+from crossrate.sources.files import read_raw_files
 from crossrate.sources.raw import RAW_TABLES
+from crossrate.sources.sinks import LayerStore
 
 
 def ingest_title_dump(spark: SparkSession, root: str) -> DataFrame:
@@ -59,3 +65,18 @@ def row_counts(spark: SparkSession, root: str, tables=RAW_TABLES) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def load_files(spark: SparkSession, paths: dict[str, str], out_root: str, rejected: dict[str, DataFrame]) -> DataFrame:
+    """Load delivered files, write one bronze table for each, and report what arrived in every column.
+
+    ``paths`` maps raw table names to files or folders in their publisher's
+    format; ``rejected`` holds the rows of each table that its file couldn't
+    carry.  Per table and column: rows loaded and rejected, nulls and distinct
+    values, counted on the written table.
+    """
+    store = LayerStore(spark, out_root)
+    bronze = store.put_many([("bronze", name, df) for name, df in read_raw_files(spark, paths).items()])
+    parts = [with_totals(column_fill(df), rejected[name].agg(F.count(F.lit(1)).alias("n_rejected"))).select(
+        F.lit(name).alias("table_name"), "column_name", "n_rows", "n_rejected", "n_null", "n_distinct") for name, df in bronze.items()]
+    return reduce(DataFrame.unionByName, parts)

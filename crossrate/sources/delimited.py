@@ -9,8 +9,7 @@ Each reader states its schema and the quoting rules of its file format:
   (demographic panel);
 * quoted TSV whose header is replaced by position (knowledge-graph export).
 
-Booleans are read as integers and cast afterwards: the CSV reader would
-silently turn 0 and 1 into null under a boolean schema.
+Booleans of the title dump are read as integers and cast afterwards.
 """
 
 from __future__ import annotations
@@ -20,32 +19,27 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _int_for_bool(schema: T.StructType) -> tuple[T.StructType, list[str]]:
-    fields, bools = [], []
-    for f in schema.fields:
-        if isinstance(f.dataType, T.BooleanType):
-            fields.append(T.StructField(f.name, T.IntegerType(), f.nullable))
-            bools.append(f.name)
-        else:
-            fields.append(f)
-    return T.StructType(fields), bools
+# Control characters that no delivered file holds: a separator that leaves a
+# line whole, and what stands for null while a quoted file is read.
+WHOLE_LINE, NOTHING = "\u0001", "\u0002"
 
 
 def read_unquoted_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Tab-separated with header; quotes are ordinary characters, ``\\N`` is null."""
-    read_schema, bools = _int_for_bool(schema)
-    df = (spark.read.option("header", True).option("sep", "\t").option("quote", "")
-          .option("escape", "").option("nullValue", "\\N").option("mode", "FAILFAST")
-          .schema(read_schema).csv(path))
-    for name in bools:
-        df = df.withColumn(name, F.col(name).cast("boolean"))
-    return df
+    """Tab-separated with header; quotes are ordinary characters, ``\\N`` is null and an empty field is empty text."""
+    lines = (spark.read.option("header", True).option("enforceSchema", True).option("sep", WHOLE_LINE).option("quote", "")
+             .option("escape", "").option("mode", "FAILFAST").schema("line string").csv(path))
+    parts = F.split("line", "\t", -1)
+
+    def field(position: int, kind: T.DataType):
+        text = F.when(parts[position] != "\\N", parts[position])
+        return text.cast("int").cast(kind) if isinstance(kind, T.BooleanType) else text.cast(kind)
+    return lines.select(*[field(k, f.dataType).alias(f.name) for k, f in enumerate(schema.fields)])
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Quoted CSV with header; only the empty field is null."""
+    """Quoted CSV with header; only the empty field without quotes is null."""
     return (spark.read.option("header", True).option("quote", '"').option("escape", '"')
-            .option("nullValue", "").option("mode", "FAILFAST").schema(schema).csv(path))
+            .option("nullValue", NOTHING).option("mode", "FAILFAST").schema(schema).csv(path))
 
 
 def read_multichar(spark: SparkSession, path: str, schema: T.StructType, sep: str = "::",
@@ -62,7 +56,7 @@ def read_quoted_tsv(spark: SparkSession, path: str, columns: list[str]) -> DataF
     """Quoted TSV, all text; the header row is skipped and columns named by position."""
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
     return (spark.read.option("header", True).option("sep", "\t").option("quote", '"')
-            .option("escape", '"').option("mode", "FAILFAST").schema(schema).csv(path))
+            .option("escape", '"').option("nullValue", NOTHING).option("mode", "FAILFAST").schema(schema).csv(path))
 
 
 def infer_and_describe(spark: SparkSession, path: str, options: dict | None = None) -> DataFrame:
