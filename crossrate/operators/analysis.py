@@ -106,6 +106,12 @@ def clusters(rows: DataFrame, key: str, values: Sequence[str], k: int, seeds: in
     return found.join(F.broadcast(means), "_found").select(*rows.columns, "cluster", distance.alias("distance"))
 
 
+def cluster_means(found: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Per cluster of :func:`clusters`: its size, the mean of each value and the mean distance of its rows."""
+    return found.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), *[F.avg(v).alias(f"mean_{v}") for v in values],
+                                        F.avg("distance").alias("mean_distance"))
+
+
 def exact_median(col: str) -> Column:
     """Exact median (mean of the two middle values when the count is even)."""
     return F.median(F.col(col).cast("double"))

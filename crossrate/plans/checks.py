@@ -18,7 +18,8 @@ AGE_RATINGS = ("L", "10", "12", "14", "16", "18")
 
 
 def population_rules(lake: FilmLake, min_titles: int = MIN_TITLES) -> DataFrame:
-    pop = lake.population.join(lake.title_countries, "tconst", "left")
+    # a title listed twice must count as one repeat, not as every pairing of its rows
+    pop = lake.population.join(lake.title_countries.dropDuplicates(["tconst"]), "tconst", "left")
     yr, dec = F.col("year"), F.col("decade")
     rows = q.row_rules(pop, {
         "min_titles": F.when(F.count(F.lit(1)) < min_titles, 1).otherwise(0),

@@ -327,3 +327,8 @@ def source_profile_clusters(spark: SparkSession, root: str, k: int = 4) -> DataF
     """Kinds of titles by how the four sources rate them: each title's cluster and its distance from the cluster's mean."""
     z = [f"z_{s}" for s in Z_SOURCES]
     return an.clusters(title_feature_table(spark, root).select("tconst", *z).dropna(), "tconst", z, k).select("tconst", "cluster", "distance", *z)
+
+
+def source_profile_means(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
+    """What each kind of title is like: its number of titles and their mean position in every source."""
+    return an.cluster_means(source_profile_clusters(spark, root, k), [f"z_{s}" for s in Z_SOURCES])

@@ -50,14 +50,15 @@ def lake_snapshot_diff(spark: SparkSession, root: str, old_version: str = "2026-
     return out
 
 
-def column_fill(df: DataFrame) -> DataFrame:
-    """Per column in order: type, rows, nulls and distinct values."""
-    counts = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(c).alias(f"_n_{c}") for c in df.columns],
-                    *[F.count_distinct(c).alias(f"_d_{c}") for c in df.columns])
+def column_fill(df: DataFrame, *by: str) -> DataFrame:
+    """Per column in order: type, rows, nulls and distinct values; of each group if ``by`` names columns."""
+    filled = [(name, kind) for name, kind in df.dtypes if name not in by]
+    counts = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"), *[F.count(c).alias(f"_n_{c}") for c, _ in filled],
+                                *[F.count_distinct(c).alias(f"_d_{c}") for c, _ in filled])
     lines = [F.struct(F.lit(name).alias("column_name"), F.lit(k).alias("position"), F.lit(kind).alias("data_type"),
                       F.col("_rows").alias("n_rows"), (F.col("_rows") - F.col(f"_n_{name}")).alias("n_null"),
-                      F.col(f"_d_{name}").alias("n_distinct")) for k, (name, kind) in enumerate(df.dtypes, 1)]
-    return counts.select(F.inline(F.array(*lines)))
+                      F.col(f"_d_{name}").alias("n_distinct")) for k, (name, kind) in enumerate(filled, 1)]
+    return counts.select(*by, F.inline(F.array(*lines)))
 
 
 def snapshot_dictionary(spark: SparkSession, root: str, version: str = "2026-10-11") -> DataFrame:

@@ -28,6 +28,7 @@ def test_fill_of_each_column(spark):
     df = spark.createDataFrame([("a", 1), ("A", None), ("a", None)], "name string, n int")
     assert [tuple(r) for r in snapshots.column_fill(df).collect()] == [("name", 1, "string", 3, 0, 2), ("n", 2, "int", 3, 2, 1)]
     assert [tuple(r) for r in snapshots.column_fill(df.limit(0)).collect()] == [("name", 1, "string", 0, 0, 0), ("n", 2, "int", 0, 0, 0)]
+    assert sorted(tuple(r) for r in snapshots.column_fill(df, "name").collect()) == [("A", "n", 1, "int", 1, 1, 0), ("a", "n", 1, "int", 2, 1, 1)]
 
 
 def test_drift_less_the_leniency_of_raters(spark):
@@ -75,6 +76,8 @@ def test_clusters_hold_their_nearest_rows(spark):
     groups = [{found[f"t{k}"].cluster for k in range(a, a + 20)} for a in (0, 20, 40)]
     assert sorted(map(list, groups)) == [[1], [2], [3]] and len(found) == 60
     assert found["t0"].distance == pytest.approx(np.linalg.norm(points[0] - points[:20].mean(0)))
+    means = an.cluster_means(an.clusters(df, "tconst", ["x", "y"], 3), ["x", "y"]).collect()
+    assert sorted((r.n, round(r.mean_x), round(r.mean_y)) for r in means) == [(20, 0, 0), (20, 0, 5), (20, 5, 5)]
     same = spark.createDataFrame([("a", 1.0, 1.0), ("b", 1.0, 1.0)], df.schema)
     assert [(r.cluster, r.distance) for r in an.clusters(same, "tconst", ["x", "y"], 3).collect()] == [(1, 0.0)] * 2
     assert an.clusters(same.limit(0), "tconst", ["x", "y"], 3).isEmpty()

@@ -1,5 +1,6 @@
-"""Wide report views hold exactly the values of their long tables."""
+"""Wide report views hold the values of their long tables."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from crossrate.plans import coverage, gold
@@ -10,7 +11,7 @@ def test_pair_dispersion_wide_matches_long(spark, sf001):
             for r in gold.pair_dispersion(spark, sf001).filter(F.col("subset") == "all").collect()}
     wide = gold.pair_dispersion_wide(spark, sf001).collect()
     got = {(r.decade, c): r[c] for r in wide for c in r.asDict() if c != "decade" and r[c] is not None}
-    assert got == long
+    assert got == pytest.approx(long, abs=1e-12)  # two runs may add up in another order
 
 
 def test_quartile_views_match(spark, sf001):
