@@ -27,6 +27,11 @@ def round_half_away(col, places: int) -> Column:
     return F.round(_c(col).cast("double"), places)
 
 
+def steady_sum(col) -> Column:
+    """Sum of doubles below 1e19, taken to 18 decimals: the same in whatever order rows arrive."""
+    return F.sum(_c(col).cast("decimal(38,18)")).cast("double")
+
+
 def zscore(value, mean, sd) -> Column:
     """``(value - mean) / sd``; null when the sd is null or zero."""
     s = _c(sd)

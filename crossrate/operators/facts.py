@@ -145,7 +145,8 @@ def temporal_drift(rollup: DataFrame, title_links: DataFrame, carry: Sequence[st
     """
     j = rollup.join(title_links.select("tconst", "movieId", *carry), "movieId")
     w = Window.partitionBy("tconst")
-    title_mean = F.sum(F.col("n_ratings") * F.col("mean_rating")).over(w) / F.sum("n_ratings").over(w)
+    weighted = (F.col("n_ratings") * F.col("mean_rating")).cast("decimal(28,8)")  # exact in any order of the years
+    title_mean = F.sum(weighted).over(w).cast("double") / F.sum("n_ratings").over(w)
     out = j.select("tconst", F.col("rating_year").cast("int").alias("rating_year"),
                    F.col("n_ratings").cast("bigint").alias("n_ratings"), "mean_rating",
                    title_mean.alias("title_mean"), *carry)

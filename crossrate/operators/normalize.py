@@ -1,9 +1,9 @@
 """Positions within a group: percent rank, z-score and pairwise gaps.
 
 A group may be a whole source or a pair of sources and hold any share of the
-rows, so none is gathered in one task.  Rows are dealt into buckets of
-neighbouring values; a rank is what lies in lower buckets plus what lies below
-the row in its own.
+rows, so none is gathered in one task.  Equal values are counted first, then
+dealt into buckets of neighbouring values; a rank is what lies in lower
+buckets plus what lies below the value in its own.
 A bucket follows from the value alone, so the result doesn't depend on how
 Spark partitions or repeats a stage.  z-scores use grouped moments.
 
@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crossrate.functions.numeric import rank_fraction, zscore
+from crossrate.functions.numeric import rank_fraction, steady_sum, zscore
 
 
 def value_bucket(value: Column) -> Column:
@@ -60,20 +60,36 @@ def _join_ranks(df: DataFrame, ranks: DataFrame, by: Sequence[str], value: str,
     return df.join(ranks, cond, "left").drop("_rv", *[f"_rb_{b}" for b in by])
 
 
+def value_places(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """One row per group and distinct ``value`` with its percent rank ``_pct``.
+
+    Rows are counted before anything is put in order, so equal values never
+    share a task.
+    """
+    counts = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_cnt")).withColumn("_bucket", value_bucket(F.col(value)))
+    filled = F.when(F.col(value).isNotNull(), F.col("_cnt"))
+    group, start = Window.partitionBy(*by), Window.unboundedPreceding
+    sizes = counts.groupBy(*by, "_bucket").agg(F.sum("_cnt").alias("_size"), F.sum(filled).alias("_filled"))
+    below = F.coalesce(F.sum("_filled").over(group.orderBy("_bucket").rowsBetween(start, -1)), F.lit(0))
+    offsets = sizes.select(*[F.col(b).alias(f"_rb_{b}") for b in by], F.col("_bucket").alias("_rv"), below.alias("_below"),
+                           F.sum("_size").over(group).alias("_n"))
+    inside = F.coalesce(F.sum(filled).over(Window.partitionBy(*by, "_bucket").orderBy(value).rowsBetween(start, -1)), F.lit(0))
+    cond = [F.col(b).eqNullSafe(F.col(f"_rb_{b}")) for b in by] + [F.col("_bucket").eqNullSafe(F.col("_rv"))]
+    rank = F.when(F.col(value).isNull(), F.lit(1)).otherwise(F.col("_inside") + F.col("_below") + 1)
+    return (counts.withColumn("_inside", inside).join(offsets, cond)
+            .select(*by, value, rank_fraction(rank, F.col("_n")).alias("_pct")))
+
+
+def _join_places(df: DataFrame, places: DataFrame, by: Sequence[str], value: str, out: str) -> DataFrame:
+    """Add the percent rank of ``value_places`` to the rows of ``df``."""
+    keys = [*by, value]
+    places = places.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_pct").alias(out))
+    return df.join(places, [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys], "left").select(*df.columns, out)
+
+
 def with_rank(df: DataFrame, by: Sequence[str], value: str, out: str) -> DataFrame:
-    """Add the percent rank of ``value`` within ``by``; ``df`` is read once for the rows and once for the buckets' sizes."""
-    rows = df.withColumn("_bucket", value_bucket(F.col(value)))
-    sizes = rows.groupBy(*by, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    group = Window.partitionBy(*by)
-    earlier = group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    filled = F.when(F.col("_bucket").isNotNull(), F.col("_size"))
-    places = sizes.select(*[F.col(b).alias(f"_rb_{b}") for b in by], F.col("_bucket").alias("_rv"),
-                          F.coalesce(F.sum(filled).over(earlier), F.lit(0)).alias("_below"), F.sum("_size").over(group).alias("_n"))
-    inside = F.rank().over(Window.partitionBy(*by, "_bucket").orderBy(value))
-    ranked = rows.withColumn("_inside", F.when(F.col(value).isNull(), F.lit(1)).otherwise(inside))
-    cond = [F.col(b) == F.col(f"_rb_{b}") for b in by] + [F.col("_bucket").eqNullSafe(F.col("_rv"))]
-    rank = F.when(F.col(value).isNull(), F.lit(1)).otherwise(F.col("_inside") + F.col("_below"))
-    return ranked.join(places, cond, "left").select(*df.columns, rank_fraction(rank, F.col("_n")).alias(out))
+    """Add the percent rank of ``value`` within ``by``; ``df`` is read once for the rows and once for the counts."""
+    return _join_places(df, value_places(df, by, value), by, value, out)
 
 
 def with_median(groups: DataFrame, df: DataFrame, by: Sequence[str], value: str, out: str) -> DataFrame:
@@ -110,16 +126,25 @@ def with_median(groups: DataFrame, df: DataFrame, by: Sequence[str], value: str,
 
 
 def attach_positions(df: DataFrame, by: Sequence[str], values: Sequence[tuple[str, str, str]]) -> DataFrame:
-    """Add z and percent rank within ``by`` for each ``(value, z_out, pct_out)``."""
-    aggs = []
-    for value, _, _ in values:
-        aggs += [F.avg(value).alias(f"_mean_{value}"), F.stddev_samp(value).alias(f"_sd_{value}")]
-    out = df.join(df.groupBy(*by).agg(*aggs), on=list(by), how="left")
-    for value, z_out, _ in values:
-        out = out.withColumn(z_out, zscore(F.col(value).cast("double"), f"_mean_{value}", f"_sd_{value}"))
-    out = out.drop(*[c for v, _, _ in values for c in (f"_mean_{v}", f"_sd_{v}")])
+    """Add z and percent rank within ``by`` for each ``(value, z_out, pct_out)``.
+
+    Means and squared distances from them are summed as decimals, so two runs
+    give the same digits in whatever order rows arrive; values lie below 1e19.
+    """
+    def v(i: int) -> Column:
+        return F.col(values[i][0]).cast("double")
+
+    def joined(moments: DataFrame) -> DataFrame:  # one row per group
+        moments = F.broadcast(moments.withColumnsRenamed({b: f"_mb_{b}" for b in by}))
+        return df.join(moments, [F.col(b).eqNullSafe(F.col(f"_mb_{b}")) for b in by], "left").drop(*[f"_mb_{b}" for b in by])
+
+    each = range(len(values))
+    means = [(steady_sum(v(i)) / F.nullif(F.count(v(i)), F.lit(0))).alias(f"_mean{i}") for i in each]
+    gaps = [F.sqrt(steady_sum(F.pow(v(i) - F.col(f"_mean{i}"), 2)) / F.nullif(F.count(v(i)) - 1, F.lit(0))).alias(f"_sd{i}") for i in each]
+    out = joined(joined(df.groupBy(*by).agg(*means)).groupBy(*by, *[f"_mean{i}" for i in each]).agg(*gaps))
+    out = out.select(*df.columns, *[zscore(v(i), f"_mean{i}", f"_sd{i}").alias(values[i][1]) for i in each])
     for value, _, pct_out in values:
-        out = with_rank(out, by, value, pct_out)
+        out = _join_places(out, value_places(df, by, value), by, value, pct_out)
     return out
 
 
@@ -148,33 +173,40 @@ def normalize_from_counts(fact: DataFrame, by: str = "source", value: str = "sco
             .withColumn("z", zscore(v, "_mean", "_sd")).drop("_mean", "_sd"))
 
 
-def pair_divergence(fact: DataFrame, key: str = "tconst", source: str = "source",
-                    value: str = "score", votes: str = "votes", min_votes: int = 30,
-                    carry: Sequence[str] = ()) -> DataFrame:
-    """Gap between two sources' positions, recomputed on each pair's shared entities.
+def source_pairs(fact: DataFrame, key: str = "tconst", source: str = "source", value: str = "score",
+                 votes: str = "votes", min_votes: int = 30, carry: Sequence[str] = ()) -> DataFrame:
+    """Every two rows of one entity from different sources, both over the vote floor, with ``source_a < source_b``.
 
-    Pairs are two rows of one entity, both over the vote floor, with
-    ``source_a < source_b``.  Within each pair, z and percent rank of each
-    side are taken over the pair's rows only; ``gap_z = z_b - z_a`` and
-    ``gap_pct = pct_b - pct_a`` (positive: b places the entity higher).
-    The floor is applied before the self-join, so the expansion is at most
-    k(k-1)/2 rows per entity for k sources.  ``carry`` names entity
-    attributes (equal on every row of an entity) to keep on the output.
+    An entity has at most one row per source, so its rows meet in one array
+    and the fact is shuffled once.  ``carry`` names entity attributes (equal
+    on every row of an entity) to keep.
+    """
+    row = F.struct(F.col(source).alias("source"), F.col(value).cast("double").alias("score"),
+                   F.col(votes).cast("bigint").alias("votes"), *carry)
+    sides = (fact.filter((F.col(votes) >= min_votes) & F.col(key).isNotNull())
+             .groupBy(key).agg(F.collect_list(row).alias("_rows")).filter(F.size("_rows") > 1))
+    each = sides.select(key, F.explode("_rows").alias("a"), "_rows")
+    pairs = each.select(key, "a", F.explode(F.filter("_rows", lambda b: b["source"] > F.col("a.source"))).alias("b"))
+    return pairs.select(key, *[F.col(f"{side}.{c}").alias(f"{c}_{side}") for c in ("source", "score", "votes") for side in ("a", "b")],
+                        *[F.col(f"a.{c}") for c in carry])
+
+
+def pair_gaps(pairs: DataFrame, key: str = "tconst", carry: Sequence[str] = ()) -> DataFrame:
+    """Gap between two sources' positions, taken over the rows that their pair shares.
+
+    ``gap_z = z_b - z_a`` and ``gap_pct = pct_b - pct_a`` (positive: b places
+    the entity higher).  ``pairs`` comes from :func:`source_pairs` and is read
+    once for its rows and once for the counts of each side's scores.
     """
-    kept = fact.filter(F.col(votes) >= min_votes).select(key, source, value, votes, *carry)
-    a = kept.select(F.col(key), F.col(source).alias("source_a"),
-                    F.col(value).cast("double").alias("score_a"), F.col(votes).alias("votes_a"), *carry)
-    b = kept.select(F.col(key), F.col(source).alias("source_b"),
-                    F.col(value).cast("double").alias("score_b"), F.col(votes).alias("votes_b"))
-    pairs = a.join(b, on=[key]).filter(F.col("source_a") < F.col("source_b"))
-    pairs = attach_positions(pairs, ["source_a", "source_b"], [("score_a", "z_a", "pct_a"), ("score_b", "z_b", "pct_b")])
-    return pairs.select(
-        key, "source_a", "source_b", "score_a", "score_b",
-        F.col("votes_a").cast("bigint").alias("votes_a"),
-        F.col("votes_b").cast("bigint").alias("votes_b"),
-        "z_a", "z_b", "pct_a", "pct_b",
-        (F.col("z_b") - F.col("z_a")).alias("gap_z"),
-        (F.col("pct_b") - F.col("pct_a")).alias("gap_pct"), *carry)
+    placed = attach_positions(pairs, ["source_a", "source_b"], [("score_a", "z_a", "pct_a"), ("score_b", "z_b", "pct_b")])
+    return placed.select(
+        key, "source_a", "source_b", "score_a", "score_b", "votes_a", "votes_b", "z_a", "z_b", "pct_a", "pct_b",
+        (F.col("z_b") - F.col("z_a")).alias("gap_z"), (F.col("pct_b") - F.col("pct_a")).alias("gap_pct"), *carry)
+
+
+def pair_divergence(fact: DataFrame, min_votes: int = 30, carry: Sequence[str] = ()) -> DataFrame:
+    """:func:`pair_gaps` of a rating fact's :func:`source_pairs`."""
+    return pair_gaps(source_pairs(fact, min_votes=min_votes, carry=carry), carry=carry)
 
 
 def normalized_summary(normalized: DataFrame, by: str = "source") -> DataFrame:

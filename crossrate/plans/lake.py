@@ -283,9 +283,14 @@ class FilmLake:
     def normalized(self) -> DataFrame:
         return self.normalized_full.select("tconst", "source", "score", "votes", "scale_min", "scale_max", "z", "pct")
 
+    @cached_property
+    def source_pairs(self) -> DataFrame:
+        """Every two sources' scores of one title, before they are placed within their pair."""
+        return nz.source_pairs(self.rating_fact_full, carry=TITLE_ATTRS)
+
     @cached_property
     def pairs_full(self) -> DataFrame:
-        return nz.pair_divergence(self.checkpoint_layers(("rating_fact_full",)).rating_fact_full, carry=TITLE_ATTRS)
+        return nz.pair_gaps(self.checkpoint_layers(("source_pairs",)).source_pairs, carry=TITLE_ATTRS)
 
     @cached_property
     def pairs(self) -> DataFrame:

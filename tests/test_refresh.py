@@ -28,9 +28,9 @@ def test_two_runs_write_new_versions_with_the_same_rows(spark, sf001, out):
     assert counts["rating_fact"] == lake.rating_fact.count()
     assert counts["quality_checks"] == 26
     assert a.passed is False                       # min_titles is 15000 by default
-    pairs_a = spark.read.parquet(a.store.written["pair_divergence"])
-    pairs_b = spark.read.parquet(b.store.written["pair_divergence"])
-    assert pairs_a.exceptAll(pairs_b).count() == 0 and pairs_b.exceptAll(pairs_a).count() == 0
+    for name in ("pair_divergence", "normalized_scores", "temporal_drift"):
+        one, two = a.store.get(name), b.store.get(name)
+        assert one.exceptAll(two).count() == 0 and two.exceptAll(one).count() == 0, name
     # the refresh ranks without windows; its written tables equal the on-the-fly ones
     for table, lazy, cols in [("pair_divergence", lake.pairs, lake.pairs.columns),
                               ("normalized_scores", lake.normalized, lake.normalized.columns),
