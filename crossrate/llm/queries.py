@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crossrate.llm import (embedding_dedup, encoding, exact_dedup, line_dedup, mixing, quality, secrets, simhash, token_files,
-                           toxicity)
+from crossrate.llm import (embedding_dedup, encoding, exact_dedup, language, lexical_search, line_dedup, mixing, quality, secrets,
+                           simhash, token_files, toxicity)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -83,11 +83,29 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     return quality.score_quality(table(spark, root, "documents"), table(spark, root, "labels"), F.col("source"), F.col("lang"))
 
 
+def held_out() -> Column:
+    """A quarter of the documents, by their ids, that models don't learn from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the known ones."""
+    docs = table(spark, root, "documents")
+    model = language.learn(docs.where(~held_out()), F.col("lang"), tokenizer("byte_bpe_50k.json"))
+    return language.predict_language(docs, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    index = lexical_search.build_index(table(spark, root, "documents"))
+    return lexical_search.search(index, table(spark, root, "benchmark"), k=50)
+
+
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document; labels of a quarter of the ids are held out of the learning."""
-    docs, held_out = table(spark, root, "documents"), F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
-    model = toxicity.learn(docs, table(spark, root, "labels").where(~held_out))
-    return toxicity.score_toxicity(docs, model, threshold=0.3).select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
+    docs = table(spark, root, "documents")
+    model = toxicity.learn(docs, table(spark, root, "labels").where(~held_out()))
+    return toxicity.score_toxicity(docs, model, threshold=0.3).select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 
 def near_vector_groups(spark: SparkSession, root: str) -> DataFrame:
