@@ -7,6 +7,7 @@ each round merges, in every piece, the pair whose merge rule comes first.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 import unicodedata
@@ -14,9 +15,13 @@ from dataclasses import dataclass, field
 from functools import cache
 
 import numpy as np
+from tokenizers import Regex
+from tokenizers.normalizers import Lowercase
+from tokenizers.pre_tokenizers import Split
 
 SPACE, LETTER, NUMBER, OTHER = 0, 1, 2, 3
 NO_MERGE = np.int32(2**31 - 1)
+PLANES = 0x40000  # no letter or number has a code point beyond these
 # Code points with the Unicode property White_Space.
 WHITE_SPACE = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
@@ -121,18 +126,33 @@ class Vocabulary:
         return self.joint.join(map(self.tokens.__getitem__, ids.tolist())).decode(errors="replace")
 
 
+@cache
+def new_characters() -> str:
+    """Characters that Python's own Unicode tables don't know; the tokenizers library may have newer ones."""
+    return "".join(chr(c) for c in range(PLANES) if unicodedata.category(chr(c)) == "Cn")
+
+
 @cache
 def character_kinds() -> np.ndarray:
-    """SPACE, LETTER, NUMBER or OTHER for every code point."""
+    """SPACE, LETTER, NUMBER or OTHER for every code point, as the tokenizers library tells them apart."""
     kinds = np.full(0x110000, OTHER, np.uint8)
-    for code in range(0x110000):
+    for code in range(PLANES):
         major = unicodedata.category(chr(code))[0]
         if major in "LN":
             kinds[code] = LETTER if major == "L" else NUMBER
+    for kind, pattern in ((LETTER, r"\p{L}"), (NUMBER, r"\p{N}")):
+        for character, _ in Split(Regex(pattern), "removed", invert=True).pre_tokenize_str(new_characters()):
+            kinds[ord(character)] = kind
     kinds[WHITE_SPACE] = SPACE
     return kinds
 
 
+@cache
+def new_capitals() -> dict[int, str]:
+    """Small letters of capitals that Python's own tables don't know."""
+    return {ord(a): b for a, b in zip(new_characters(), Lowercase().normalize_str(new_characters())) if a != b}
+
+
 def byte_kinds(data: np.ndarray) -> np.ndarray:
     """The kind of character that each byte of UTF-8 ``data`` belongs to."""
     table = character_kinds()
@@ -197,43 +217,42 @@ def cut(data: np.ndarray, text_starts: np.ndarray, words: bool) -> tuple[np.ndar
     return begins, ends
 
 
-_FACTOR = 0xD6E8FEB86659FD93
-_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+def piece_keys(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Three numbers that tell each piece from all others: its length and 16 bytes.
 
-
-def _power_tables(size: int) -> list[np.ndarray]:
-    """Powers of an odd factor modulo 2**64 and of its inverse, grown as needed."""
-    if len(_powers[0]) < size:
-        for k, base in enumerate((_FACTOR, pow(_FACTOR, -1, 2**64))):
-            steps = np.full(size, base, np.uint64)
-            steps[0] = 1
-            _powers[k] = np.cumprod(steps, dtype=np.uint64)
-    return _powers
-
-
-def piece_hashes(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Two independent 64-bit hashes of each piece, the same wherever it stands."""
-    powers, inverse = _power_tables(len(data) + 1)
-    values = np.random.default_rng(7).integers(1, 2**63, (2, 256), dtype=np.uint64)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    hashes = []
-    for row in values:
-        np.cumsum(row[data] * powers[: len(data)], out=sums[1:])
-        hashes.append((sums[ends] - sums[begins]) * inverse[begins])
-    return hashes[0], hashes[1]
-
-
-def same_pieces(one: np.ndarray, two: np.ndarray) -> np.ndarray:
-    """For each piece the number of one with the same hashes, which stands for it."""
-    same = np.arange(len(one))
-    left, mixed = same.copy(), one * np.uint64(0x9E3779B97F4A7C15)
-    bits = max(8, len(one).bit_length() + 1)
+    Those are the piece's own first and last eight bytes, which is all of a
+    piece of up to 16, or a cryptographic digest of a longer one.
+    """
+    sizes = ends - begins
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eight = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))  # the eight bytes from each place on
+    whole = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
+    keys = np.zeros((3, len(begins)), np.uint64)
+    keys[0], keys[1] = sizes, eight[begins] & whole[np.minimum(sizes, 8)]
+    more = np.flatnonzero(sizes > 8)
+    keys[2, more] = eight[ends[more] - 8]
+    for k in np.flatnonzero(sizes > 16):
+        keys[1:, k] = np.frombuffer(hashlib.blake2b(data[begins[k] : ends[k]], digest_size=16).digest(), "<u8")
+    return keys
+
+
+def mixed(keys: np.ndarray) -> np.ndarray:
+    """One well-spread number for each piece's keys."""
+    one = (keys[1] + keys[0]) * np.uint64(0x9E3779B97F4A7C15) ^ keys[2] * np.uint64(0xD6E8FEB86659FD93)
+    return (one ^ one >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15)
+
+
+def same_pieces(keys: np.ndarray) -> np.ndarray:
+    """For each piece the number of an equal one, which stands for it."""
+    same = np.arange(keys.shape[1])
+    left, spots = same.copy(), mixed(keys)
+    bits = max(8, len(same).bit_length() + 1)
     table = np.zeros(1 << bits, np.int64)
     for turn in range(3):
-        slot = (mixed[left] >> np.uint64(64 - bits - 7 * turn)) & np.uint64((1 << bits) - 1)
+        slot = (spots[left] >> np.uint64(64 - bits - 7 * turn)) & np.uint64((1 << bits) - 1)
         table[slot] = left
         found = table[slot]
-        equal = (one[found] == one[left]) & (two[found] == two[left])
+        equal = (keys[:, found] == keys[:, left]).all(0)
         same[left[equal]] = found[equal]
         left = left[~equal]
     return same
@@ -302,7 +321,7 @@ def normalise(text: bytes) -> bytes:
     """NFC and lower case, character by character, as word vocabularies expect."""
     if text.isascii():
         return text.lower()
-    return unicodedata.normalize("NFC", text.decode()).replace("Σ", "σ").lower().encode()
+    return unicodedata.normalize("NFC", text.decode()).replace("Σ", "σ").lower().translate(new_capitals()).encode()
 
 
 class Encoder:
@@ -321,17 +340,17 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.one, self.two = np.zeros((2, 1 << self.SLOTS), np.uint64)
+        self.keys = np.zeros((3, 1 << self.SLOTS), np.uint64)
         self.at = np.zeros((2, 1 << self.SLOTS), np.int64)
         self.used = 0
 
-    def _known(self, data, begins, ends, one, two) -> tuple[np.ndarray, np.ndarray]:
+    def _known(self, data, begins, ends, keys) -> tuple[np.ndarray, np.ndarray]:
         """Where in the store each distinct piece's ids start, and how many there are."""
         if self.used > self.STORE // 2:
             self._forget()
-        slot = (one >> np.uint64(64 - self.SLOTS)).astype(np.int64)
+        slot = (mixed(keys) >> np.uint64(64 - self.SLOTS)).astype(np.int64)
         start, count = self.at[:, slot]
-        new = np.flatnonzero((self.one[slot] != one) | (self.two[slot] != two))
+        new = np.flatnonzero((self.keys[:, slot] != keys).any(0))
         if len(new):
             ids, each = self.pieces(self.vocabulary, data, begins[new], ends[new])
             if self.used + len(ids) > len(self.store):
@@ -343,7 +362,7 @@ class Encoder:
             last = np.zeros(1 << self.SLOTS, np.int64)
             last[slot[new]] = new
             new = new[last[slot[new]] == new]
-            self.one[slot[new]], self.two[slot[new]] = one[new], two[new]
+            self.keys[:, slot[new]] = keys[:, new]
             self.at[:, slot[new]] = start[new], count[new]
         return start, count
 
@@ -372,10 +391,10 @@ class Encoder:
         begins, ends = cut(data, starts, self.vocabulary.words)
         if not len(begins):
             return np.zeros(0, np.int32), np.zeros(len(texts), np.int64)
-        one, two = piece_hashes(data, begins, ends)
-        same = same_pieces(one, two)
+        keys = piece_keys(data, begins, ends)
+        same = same_pieces(keys)
         distinct = np.flatnonzero(same == np.arange(len(same)))
-        start, count = self._known(data, begins[distinct], ends[distinct], one[distinct], two[distinct])
+        start, count = self._known(data, begins[distinct], ends[distinct], keys[:, distinct])
         number = np.zeros(len(same), np.int64)
         number[distinct] = np.arange(len(distinct))
         number = number[same]

@@ -14,10 +14,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crossrate.llm.shared import stage, text_blocks
+from crossrate.llm.shared import keep_rows, row_key, stage, text_blocks
 
 BLANKS = b" \t\n\v\f\r"
 WINDOW = 16  # bytes that decide whether a chunk ends
@@ -36,8 +36,8 @@ def cut_points(data: np.ndarray) -> np.ndarray:
     return np.flatnonzero(sums >> np.uint32(32 - CHUNK_BITS) == 0) + 1
 
 
-def chunks_of(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_chars, text_sha256, prints, proofs``: a quick fingerprint and a proof digest for each chunk in order."""
+def chunks_of(docs: DataFrame, key: Column) -> DataFrame:
+    """``doc_id, key, n_chars, text_sha256, prints, proofs``: a quick fingerprint and a proof digest for each chunk in order."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_blocks(batches):
             solid = [t.translate(None, BLANKS) for t in texts]
@@ -53,11 +53,11 @@ def chunks_of(docs: DataFrame) -> DataFrame:
                 proofs.append([hashlib.blake2b(p, digest_size=24).digest() for p in pieces])
                 whole.append(hashlib.sha256(text).hexdigest())
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), part.column("n_chars"), pa.array(whole), pa.array(prints, pa.list_(pa.int64())),
-                 pa.array(proofs, pa.list_(pa.binary()))], ["doc_id", "n_chars", "text_sha256", "prints", "proofs"])
+                [*(part.column(c) for c in ("doc_id", "key", "n_chars")), pa.array(whole), pa.array(prints, pa.list_(pa.int64())),
+                 pa.array(proofs, pa.list_(pa.binary()))], ["doc_id", "key", "n_chars", "text_sha256", "prints", "proofs"])
 
-    rows = docs.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).alias("n_chars"), "text")
-    return rows.mapInArrow(read, "doc_id long, n_chars int, text_sha256 string, prints array<long>, proofs array<binary>")
+    rows = docs.select("doc_id", key.alias("key"), F.coalesce(F.length("text"), F.lit(0)).alias("n_chars"), "text")
+    return rows.mapInArrow(read, "doc_id long, key string, n_chars int, text_sha256 string, prints array<long>, proofs array<binary>")
 
 
 def recipes(chunked: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def recipes(chunked: DataFrame) -> DataFrame:
                     "pos", F.array_position("distinct", F.col("proof"))))).alias("variants")))
     first = F.transform("prints", lambda p, i: F.struct(
         p.alias("print"), F.coalesce(F.try_element_at("variants", i), F.lit(1)).alias("variant")))
-    return rows.join(variants, "row", "left").select("doc_id", "n_chars", "text_sha256", first.alias("recipe"))
+    return rows.join(variants, "row", "left").select(*(c for c in chunked.columns if c not in ("prints", "proofs")), first.alias("recipe"))
 
 
 def group_copies(docs: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def group_copies(docs: DataFrame) -> DataFrame:
     document that stays, all of them are marked kept.  A null doc_id is used
     last and is never kept beside another.
     """
-    rows = stage(recipes(stage(chunks_of(docs), "chunks")), "recipes")
+    rows = stage(recipes(stage(chunks_of(docs, F.lit(None).cast("string")), "chunks")), "recipes")
     best = F.min_by("doc_id", F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), F.col("doc_id")))
     groups = rows.groupBy("recipe").agg(best.alias("keep_id"), F.count("*").alias("group_size"))
     return rows.join(groups, "recipe").select(
@@ -98,7 +98,11 @@ def group_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without the copies that ``group_copies`` does not keep; all columns stay."""
-    marked = group_copies(docs)
-    dropped = marked.where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of equal texts, the one that ``group_copies`` prefers; all columns stay.
+
+    Rows count by themselves, so an id that repeats or is null loses no text.
+    """
+    rows = stage(recipes(stage(chunks_of(docs, row_key(docs)), "chunks")), "recipes")
+    best = F.min_by("key", F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), F.col("doc_id"), F.col("key")))
+    groups = rows.groupBy("recipe").agg(best.alias("best"))
+    return keep_rows(docs, rows.join(groups, "recipe").select("key", (F.col("key") == F.col("best")).alias("kept")))

@@ -8,7 +8,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from crossrate.session import shared_folder
 
@@ -28,6 +29,27 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def row_key(docs: DataFrame) -> Column:
+    """Tells rows apart by their id and whole text; rows alike in both have the same key."""
+    return F.sha2(F.concat_ws(":", F.coalesce(docs["doc_id"].cast("string"), F.lit("-")), F.coalesce(docs["text"], F.lit(""))), 256)
+
+
+def keep_rows(docs: DataFrame, marked: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose key is ``kept`` in ``marked``, one for each key; all columns stay.
+
+    ``marked`` has ``key`` and ``kept`` for every row of ``docs``.  Whole rows
+    are compared only where a kept key repeats.
+    """
+    counts = marked.groupBy("key").agg(F.first("kept").alias("kept"), F.count("*").alias("n"))
+    special = stage(counts.where("not kept or n > 1"), "dropped-keys")
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), row_key(docs).alias("key"))
+    single = rows.join(special, "key", "left_anti")
+    repeated = special.where("kept").select("key")
+    if not repeated.isEmpty():
+        single = single.unionByName(rows.join(repeated, "key", "left_semi").dropDuplicates(["key"]).select("row", "key"))
+    return single.select("row.*")
+
+
 def as_bytes(column: pa.Array) -> list[bytes]:
     """UTF-8 bytes of a string column; null counts as the empty text."""
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]

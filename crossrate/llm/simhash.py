@@ -13,12 +13,12 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from crossrate.llm.components import components, stars
-from crossrate.llm.shared import stage, text_blocks
+from crossrate.llm.shared import keep_rows, row_key, stage, text_blocks
 
 SEED = 42
 HALF = 32
@@ -41,14 +41,15 @@ def fingerprint(text: bytes, shingle: int) -> int:
     return int(np.packbits(totals * 2 > count).view(np.uint64)[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id, fingerprint`` of every whole text, the fingerprint as a signed 64-bit number."""
+def fingerprints(docs: DataFrame, shingle: int = 3, key: Column | None = None) -> DataFrame:
+    """``doc_id, key, fingerprint`` of every whole text, the fingerprint as a signed 64-bit number."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_blocks(batches):
             found = np.array([fingerprint(t, shingle) for t in texts], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found)], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("key"), pa.array(found)], ["doc_id", "key", "fingerprint"])
 
-    return docs.select("doc_id", "text").mapInArrow(read, "doc_id long, fingerprint long")
+    rows = docs.select("doc_id", (F.lit(None) if key is None else key).cast("string").alias("key"), "text")
+    return rows.mapInArrow(read, "doc_id long, key string, fingerprint long")
 
 
 def parts_of(free: int, count: int) -> list[int]:
@@ -189,16 +190,25 @@ def group_near_copies(docs: DataFrame, shingle: int = 3, distance: int = 3) -> D
     Repeated rows come back as they are; a null doc_id is linked but never
     names a component unless it stands alone, which then has none.
     """
-    rows = stage(fingerprints(docs, shingle), "fingerprints")
+    return _grouped(stage(fingerprints(docs, shingle), "fingerprints"), "doc_id", distance).select(
+        "doc_id", "fingerprint", F.col("best").alias("component_id"))
+
+
+def _grouped(rows: DataFrame, order: str, distance: int) -> DataFrame:
+    """Add ``best``, the smallest ``order`` among the near copies of each row of fingerprints."""
     reached = components(link_fingerprints(rows, distance)).withColumnRenamed("node", "fingerprint")
-    each = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).join(reached, "fingerprint", "left")
+    each = rows.groupBy("fingerprint").agg(F.min(order).alias("first")).join(reached, "fingerprint", "left")
     each = each.withColumn("root", F.coalesce("root", "fingerprint"))
-    named = each.groupBy("root").agg(F.min("first").alias("component_id"))
-    return (rows.join(each.join(named, "root").select("fingerprint", "component_id"), "fingerprint")
-            .select("doc_id", "fingerprint", "component_id"))
+    named = each.groupBy("root").agg(F.min("first").alias("best"))
+    return rows.join(each.join(named, "root").select("fingerprint", "best"), "fingerprint")
 
 
 def drop_near_copies(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """``docs`` with one document of each group of near copies, the one with the smallest doc_id; all columns stay."""
-    dropped = group_near_copies(docs, shingle, distance).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near copies, the one with the smallest doc_id; all columns stay.
+
+    Rows count by themselves, so an id that repeats or is null loses no text.
+    """
+    rows = stage(fingerprints(docs, shingle, row_key(docs)), "fingerprints")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
+    found = _grouped(rows.withColumn("order", order), "order", distance)
+    return keep_rows(docs, found.select("key", (F.col("key") == F.col("best.key")).alias("kept")))
