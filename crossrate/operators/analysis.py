@@ -16,7 +16,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crossrate.functions.numeric import half_width, pearson, round_half_away
+from crossrate.functions.numeric import half_width, pearson, round_half_away, steady_sum
+from crossrate.sources.sinks import written
 
 log = logging.getLogger(__name__)
 
@@ -87,6 +88,26 @@ def penalised_effects(rows: DataFrame, terms: str, value: str, penalty: float) -
     return rows.sparkSession.createDataFrame([(*name, own[name]["n"], float(e)) for name, e in zip(names, effects)], schema)
 
 
+def shared_combinations(rows: DataFrame, traits: str, value: str, min_n: int) -> DataFrame:
+    """``traits, n, mean``: every set of traits that at least ``min_n`` rows have in common, and their mean ``value``.
+
+    Sets grow by one trait a round.  A row carries only those of its sets that
+    are common enough, since a larger set is never more common than its parts.
+    """
+    own = F.array_sort(F.array_distinct(traits))
+    held = rows.select(own.alias("_own"), F.col(value).alias("_v"), F.array().cast("array<string>").alias("traits"))
+    found = None
+    while True:
+        after = F.filter("_own", lambda t: F.coalesce(t > F.try_element_at("traits", F.lit(-1)), F.lit(True)))
+        longer = written(held.select("_own", "_v", F.explode(F.transform(after, lambda t: F.array_append("traits", t))).alias("traits")), "trait-sets")
+        common = longer.groupBy("traits").agg(F.count(F.lit(1)).alias("n"), (steady_sum("_v") / F.count("_v")).alias("mean")).filter(F.col("n") >= min_n)
+        common = written(common, "common-sets")
+        found = common if found is None else found.unionByName(common)
+        if common.isEmpty():
+            return found
+        held = longer.join(common.select("traits"), "traits", "left_semi")
+
+
 def clusters(rows: DataFrame, key: str, values: Sequence[str], k: int, seeds: int = 5) -> DataFrame:
     """Add each row's ``cluster`` (from 1) and its ``distance`` to the mean of that cluster's rows.
 

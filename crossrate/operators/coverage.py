@@ -76,9 +76,16 @@ def pivot_report(df: DataFrame, row: str, col: str, value: str, labels: Sequence
     return df.groupBy(row).pivot(col, list(labels)).agg(F.first(value, ignorenulls=True))
 
 
-def small_cell_guard(df: DataFrame, n_col: str, min_n: int, mode: str = "flag",
-                     measure: str | None = None, out: str = "small") -> DataFrame:
-    """Treat cells with fewer than ``min_n`` members: flag, drop, or null the measure."""
+def small_cell_guard(df: DataFrame, n_col: str | None, min_n: int, mode: str = "flag",
+                     measure: str | None = None, out: str = "small", by: Sequence[str] = ()) -> DataFrame:
+    """Treat cells with fewer than ``min_n`` members: flag, drop, or null the measure.
+
+    With mode ``members``, ``df`` holds the members themselves, and those of
+    thin cells, told apart by the columns ``by``, are dropped.
+    """
+    if mode == "members":
+        thick = df.groupBy(*[F.col(c).alias(f"_c_{c}") for c in by]).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= min_n)
+        return df.join(thick, [F.col(c).eqNullSafe(F.col(f"_c_{c}")) for c in by], "left_semi")
     small = F.col(n_col) < min_n
     if mode == "flag":
         return df.withColumn(out, small)

@@ -3,6 +3,8 @@ the controlled analyses built on them."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,14 @@ from crossrate.operators import analysis as an
 from crossrate.operators import facts as fx
 from crossrate.operators import normalize as nz
 from crossrate.operators.coverage import pivot_report, small_cell_guard, top_n_within
+from crossrate.operators.matching import nearest_by_value
+from crossrate.operators.resampling import mean_intervals
+from crossrate.operators.series import cut_series
 from crossrate.functions.bands import AGE_BANDS
 from crossrate.plans.lake import CANON_RANK, SOURCES, FilmLake
+from crossrate.sources.sinks import written
+
+log = logging.getLogger(__name__)
 
 CENTRAL_PAIR = ("imdb", "letterboxd")
 QUARTILES = ("q1", "q2", "q3", "q4")
@@ -68,6 +76,13 @@ def _drift_rows(lake: FilmLake, min_ratings: int) -> DataFrame:
     return d.withColumn("canon_group", F.when(F.col("vote_rank") >= CANON_RANK, "canon").otherwise("other"))
 
 
+def drift_breaks(spark: SparkSession, root: str, min_ratings: int = 30, penalty: float = 10.0) -> DataFrame:
+    """Each title's yearly deviations cut into level stretches, where a new stretch has to explain more than ``penalty``."""
+    rows = FilmLake(spark, root).drift.filter(F.col("n_ratings") >= min_ratings)
+    found = cut_series(rows, "tconst", "rating_year", "n_ratings", "deviation", penalty)
+    return found.withColumnsRenamed({"first": "first_year", "last": "last_year", "total": "n_ratings"})
+
+
 def drift_curve(spark: SparkSession, root: str, min_ratings: int = 30, min_n: int = 30) -> DataFrame:
     """Mean yearly deviation by years since release, canon versus the rest; thin cells masked."""
     d = _drift_rows(FilmLake(spark, root), min_ratings)
@@ -227,6 +242,58 @@ def us_presence_gap(spark: SparkSession, root: str, source_a: str = CENTRAL_PAIR
     return g.select("decade", "has_anchor", "n", "mean_gap", "sd", half_width("sd", "n").alias("half_width"))
 
 
+def us_gap_intervals(spark: SparkSession, root: str, source_a: str = CENTRAL_PAIR[0], source_b: str = CENTRAL_PAIR[1],
+                     resamples: int = 2000) -> DataFrame:
+    """The mean gaps of :func:`us_presence_gap` with the interval that resampling the titles gives each."""
+    lake = FilmLake(spark, root)
+    rows = lake.pair_rows(source_a, source_b).filter(F.col("vote_rank") >= CANON_RANK).join(lake.title_countries, "tconst", "left")
+    found = mean_intervals(rows, ["decade", "has_anchor"], "tconst", "gap_z", resamples)
+    return found.withColumnRenamed("mean", "mean_gap")
+
+
+def _gaps_with_genres(lake: FilmLake) -> DataFrame:
+    """The central pair's titles with a gap, and the genres, countries and cell of each."""
+    genres = lake.population.select("tconst", genre_names("genres").alias("genres"))
+    return lake.pair_rows(*CENTRAL_PAIR).filter(F.col("gap_z").isNotNull()).join(genres, "tconst")
+
+
+def matched_origin_gap(spark: SparkSession, root: str, min_n: int = 30) -> DataFrame:
+    """Each US film's gap beside that of the film made without the US that is most like it.
+
+    Alike are films of one decade and visibility quartile with a genre in
+    common; the closest vote count decides.  Cells with few titles are left
+    out, and the mean difference is logged.
+    """
+    lake = FilmLake(spark, root)
+    rows = small_cell_guard(_gaps_with_genres(lake).join(lake.title_countries, "tconst"), None, min_n, mode="members", by=["decade", "quartile"])
+    rows = written(rows.select("tconst", "decade", "quartile", "genres", "votes_a", "gap_z", "n_countries", "sole_country", "has_anchor"), "origin-gaps")
+    films = rows.filter("sole_country = 'US'")
+    each = rows.filter("n_countries >= 1 and not has_anchor").withColumn("genre", F.explode("genres"))
+    near = nearest_by_value(films.withColumn("genre", F.explode("genres")), each, ["decade", "quartile", "genre"], "votes_a", "tconst")
+    other = rows.select(F.col("tconst").alias("match_tconst"), F.col("gap_z").alias("match_gap_z"))
+    found = (films.join(near.withColumnRenamed("match", "match_tconst"), "tconst", "left").join(other, "match_tconst", "left")
+             .select("tconst", "decade", "quartile", "gap_z", "match_tconst", "match_gap_z", (F.col("gap_z") - F.col("match_gap_z")).alias("difference")))
+    found = written(found, "matched-origin-gaps")
+    mean = found.agg(F.avg("difference").alias("mean"), F.count("difference").alias("n")).first()
+    log.info("mean difference over %d matched films: %s", mean["n"], mean["mean"])
+    return found
+
+
+def gap_by_combination(spark: SparkSession, root: str, min_n: int = 30) -> DataFrame:
+    """Mean gap of the central pair for every combination of country, genre, decade and quartile that enough titles share."""
+    lake = FilmLake(spark, root)
+    countries = lake.title_country_members.groupBy("tconst").agg(F.collect_set("country").alias("countries"))
+
+    def named(kind: str, values: Column) -> Column:
+        return F.transform(values, lambda v: F.concat(F.lit(f"{kind}="), v.cast("string")))
+
+    none = F.array().cast("array<string>")
+    traits = F.concat(F.coalesce(named("country", F.col("countries")), none), named("genre", F.col("genres")),
+                      named("decade", F.array("decade")), named("quartile", F.array("quartile")))
+    rows = _gaps_with_genres(lake).join(countries, "tconst", "left").select("tconst", "gap_z", F.array_compact(traits).alias("traits"))
+    return an.shared_combinations(rows, "traits", "gap_z", min_n).withColumnRenamed("mean", "mean_gap")
+
+
 def _visibility_ratio(lake: FilmLake, a: str = "imdb", b: str = "letterboxd", min_votes: int = 0) -> DataFrame:
     fact = lake.rating_fact_full
     va = fact.filter((F.col("source") == a) & (F.col("votes") >= min_votes)).select(
@@ -288,11 +355,16 @@ def rater_adjusted_drift(spark: SparkSession, root: str) -> DataFrame:
     return fx.rater_adjusted_drift(lake.raw("timed_ratings"), titles, CANON_RANK)
 
 
+def genre_names(joined: str) -> Column:
+    """The distinct names of a comma-joined list in order; none for null."""
+    names = F.filter(F.transform(F.split(joined, ","), F.trim), lambda g: g != "")
+    return F.coalesce(F.array_sort(F.array_distinct(names)), F.array().cast("array<string>"))
+
+
 def feature_table(lake: FilmLake) -> DataFrame:
     """One row per population title: attributes and its z in every source."""
-    names = F.filter(F.transform(F.split("genres", ","), F.trim), lambda g: g != "")
     titles = lake.population.select("tconst", "decade", quartile("vote_rank").alias("quartile"), "runtime",
-                                    F.coalesce(F.array_sort(F.array_distinct(names)), F.array().cast("array<string>")).alias("genres"))
+                                    genre_names("genres").alias("genres"))
     z = lake.normalized.groupBy("tconst").agg(*[F.max(F.when(F.col("source") == s, F.col("z"))).alias(f"z_{s}") for s in Z_SOURCES])
     origin = lake.title_countries.select("tconst", origin_class("n_countries", "sole_country", "has_anchor").alias("origin"))
     found = sum(F.col(f"z_{s}").isNotNull().cast("int") for s in Z_SOURCES)

@@ -264,3 +264,20 @@ def link_key_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per title key of the link file: the largest provider id and how many rows a join would give."""
     keyed = idn.keyed_links(FilmLake(spark, root).raw("id_links")).filter(F.col("tconst").isNotNull())
     return keyed.groupBy("tconst").agg(F.max("tmdbId").alias("tmdb_id"), F.count(F.lit(1)).alias("n_links"))
+
+
+def title_kind_profile(spark: SparkSession, root: str) -> DataFrame:
+    """How many titles of each kind there are and how well they are filled and rated; a null kind for rated titles the dump lacks."""
+    lake = FilmLake(spark, root)
+    known = lake.raw("title_basics").withColumn("_known", F.lit(True))
+    rated = lake.raw("title_ratings").select("tconst", "numVotes", F.lit(True).alias("_rated"))
+    every = known.join(rated, "tconst", "full_outer")
+
+    def missing(column: str) -> Column:
+        return F.count_if(F.col("_known") & F.col(column).isNull())
+
+    return every.groupBy(F.col("titleType").alias("kind")).agg(
+        F.count("_known").alias("titles"), missing("startYear").alias("no_year"), F.min("startYear").alias("first_year"),
+        F.max("startYear").alias("last_year"), missing("runtimeMinutes").alias("no_runtime"), F.avg("runtimeMinutes").alias("mean_runtime"),
+        missing("genres").alias("no_genres"), F.count_if("isAdult").alias("adults"), F.count("_rated").alias("rated"),
+        F.coalesce(F.sum("numVotes"), F.lit(0)).cast("bigint").alias("votes"))

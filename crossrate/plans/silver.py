@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crossrate.functions.ids import matches_key_pattern
+from crossrate.functions.numeric import pct
 from crossrate.operators import facts as fx
 from crossrate.operators import identity as idn
 from crossrate.operators import payloads as pl
-from crossrate.functions.numeric import pct
+from crossrate.operators.graph import connected
+from crossrate.operators.matching import near_keys, with_name_key
 from crossrate.plans.lake import FilmLake
+from crossrate.sources.raw import raw_path
+from crossrate.sources.sinks import written
+
+log = logging.getLogger(__name__)
 
 
 # ---- population and bridge --------------------------------------------------
@@ -38,6 +47,59 @@ def bridge_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return idn.bridge_conflicts(FilmLake(spark, root).bridge_full)
 
 
+def id_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Title keys, slugs and provider ids that links join, each with its cluster and what that holds.
+
+    The table is written; how many clusters hold several titles, a sign of a
+    wrong link, is logged.
+    """
+    lake = FilmLake(spark, root)
+
+    def node(kind: str, value: Column) -> Column:
+        return F.concat(F.lit(f"{kind}:"), value.cast("string"))
+
+    pairs = lake.id_pairs_typed.select(
+        node("title", F.when(matches_key_pattern("imdb_id"), F.col("imdb_id"))).alias("t"),
+        node("slug", F.lower("letterboxd_slug")).alias("s"), node("provider", F.col("tmdb_id")).alias("p"))
+    linked = idn.keyed_links(lake.raw("id_links")).select(
+        node("title", F.col("tconst")).alias("t"), F.lit(None).cast("string").alias("s"), node("provider", F.col("tmdbId")).alias("p"))
+    known = pairs.unionByName(linked.filter("t is not null")).select(F.array_compact(F.array("t", "s", "p")).alias("ids")).filter("size(ids) > 0")
+    # an id alone is linked to itself
+    roots = written(connected(known.select(F.explode("ids").alias("b"), F.col("ids")[0].alias("a"))), "id-roots")
+    kind, value = F.substring_index("node", ":", 1), F.expr("substring(node, locate(':', node) + 1)")
+    sizes = roots.groupBy("root").agg(F.min("node").alias("cluster"), *(
+        F.count_if(kind == k).alias(f"n_{k}s") for k in ("title", "slug", "provider")))
+    found = written(roots.join(sizes, "root").select(kind.alias("kind"), value.alias("id"), "cluster", "n_titles", "n_slugs", "n_providers"), "id-clusters")
+    mixed = found.filter("n_titles > 1").agg(F.count_distinct("cluster").alias("clusters"), F.max("n_titles").alias("most")).first()
+    log.info("%d clusters hold more than one title, the largest %s", mixed["clusters"], mixed["most"])
+    return found
+
+
+def box_office_match(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per name and year in the daily box office, with the film that the name most likely means.
+
+    Names are compared by their letters and digits, with one edit allowed for
+    each ten; a film can't earn before its year.  The table is written, and
+    the share of revenue with a film is logged.
+    """
+    lake = FilmLake(spark, root)
+    daily = spark.read.schema("date date, title string, revenue bigint").parquet(raw_path(root, "box_office"))
+    names = written(daily.groupBy("title", F.year("date").alias("year")).agg(F.count(F.lit(1)).alias("n_rows"), F.sum("revenue").alias("revenue")), "box-office-names")
+    films = (lake.raw("title_basics").filter((F.col("titleType") == "movie") & F.col("startYear").isNotNull())
+             .join(lake.raw("title_ratings").select("tconst", "numVotes"), "tconst", "left")
+             .select("tconst", "startYear", F.coalesce("numVotes", F.lit(0)).alias("votes"), F.explode(F.array("primaryTitle", "originalTitle")).alias("name")))
+    asked = with_name_key(names, "title", "asked")
+    keyed = films.join(with_name_key(films, "name", "known"), "name").select("tconst", "startYear", "votes", "known").distinct()
+    near = near_keys(asked.select("asked"), keyed.select("known"))
+    best = F.min(F.struct("edits", -F.col("startYear"), -F.col("votes"), "tconst")).alias("best")
+    found = (names.select("title", "year").filter("year is not null").join(asked, "title").join(near, "asked").join(keyed, "known")
+             .filter("startYear <= year").groupBy("title", "year").agg(best))
+    result = written(names.join(found, ["title", "year"], "left").select("title", "year", "n_rows", "revenue", F.col("best.tconst").alias("tconst"), F.col("best.edits").alias("edits")), "box-office-films")
+    total = result.agg(F.sum("revenue").alias("all"), F.sum(F.when(F.col("tconst").isNotNull(), F.col("revenue"))).alias("matched")).first()
+    log.info("films found for %.1f %% of the revenue", 100 * (total["matched"] or 0) / (total["all"] or 1))
+    return result
+
+
 # ---- crawl log --------------------------------------------------------------
 def parse_request_log(spark: SparkSession, root: str) -> DataFrame:
     """Detail responses flattened to one typed row per (title key, provider id)."""

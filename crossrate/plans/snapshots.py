@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crossrate.operators.normalize import with_rank
 from crossrate.sources.raw import raw_path, register_layers
 
 # Published tables: the stored table of each, and its key within a version.
@@ -73,3 +74,18 @@ def snapshot_dictionary(spark: SparkSession, root: str, version: str = "2026-10-
         part = column_fill(df).select(F.lit(name).alias("table_name"), "*")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def position_moves(spark: SparkSession, root: str, old_version: str = "2026-09-13", new_version: str = "2026-10-11",
+                   min_votes: int = 30) -> DataFrame:
+    """Each title's position within its source in two published versions, how it moved, and whether its own score did."""
+    def ranked(version: str, side: str) -> DataFrame:
+        rows = snapshot_tables(spark, root, version)["rating_fact"]
+        rows = rows.filter((F.col("votes") >= min_votes) & F.col("score").isNotNull() & ~F.isnan("score")).select("tconst", "source", "score")
+        return with_rank(rows, ["source"], "score", f"{side}_position").withColumnRenamed("score", f"_{side}_score")
+
+    both = ranked(old_version, "old").join(ranked(new_version, "new"), ["tconst", "source"], "full_outer")
+    old, new = F.col("old_position"), F.col("new_position")
+    cause = (F.when(old.isNull(), "entered").when(new.isNull(), "left").when(F.col("_old_score") != F.col("_new_score"), "own score")
+             .when(old != new, "others").otherwise("none"))
+    return both.select("tconst", "source", old, new, (new - old).alias("move"), cause.alias("cause"))

@@ -85,12 +85,12 @@ def log_order(file_name: Column | str = "file_name", line_no: Column | str = "li
     return F.struct(fn.endswith(".part").alias("is_part"), fn.alias("file"), ln.alias("line"))
 
 
-def parse_envelopes(log: DataFrame) -> DataFrame:
+def parse_envelopes(log: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
     """Parse each line's envelope; broken lines are dropped.
 
     Output: the envelope fields, ``body`` (raw JSON text of ``resposta``),
-    ``has_body`` (body neither null nor an empty object) and ``ord`` (the
-    log-order key).
+    ``has_body`` (body neither null nor an empty object), ``ord`` (the
+    log-order key) and the envelope fields that ``more`` names, as text.
     """
     schema = _ENVELOPE_WITH_CORRUPT
     parsed = log.select(
@@ -108,7 +108,8 @@ def parse_envelopes(log: DataFrame) -> DataFrame:
         F.col("e.status_http").try_cast("int").alias("status_http"),
         F.col("e.capturado_em").alias("capturado_em"),
         body.alias("body"),
-        (body.isNotNull() & ~F.coalesce(empty_body, F.lit(False))).alias("has_body"))
+        (body.isNotNull() & ~F.coalesce(empty_body, F.lit(False))).alias("has_body"),
+        *[F.col(f"e.{name}").alias(name) for name in more])
 
 
 def broken_lines(log: DataFrame) -> DataFrame:

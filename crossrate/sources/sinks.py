@@ -13,6 +13,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crossrate.session import shared_folder
+
 
 class TableExistsError(RuntimeError):
     """Raised when a sink would write over an existing table version."""
@@ -40,6 +42,12 @@ def new_version() -> str:
     return uuid.uuid4().hex[:12]
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new folder below ``spark.checkpoint.dir`` and read it back, which cuts its lineage."""
+    path = write_table(df, f"{shared_folder(df.sparkSession)}/{name}-{new_version()}")
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class LayerStore:
     """Versioned folders for the lake's layers: ``<root>/<layer>/<table>/v=<version>``.
 
