@@ -121,6 +121,18 @@ def open_mapped(uri: str) -> pa.NativeFile:
     return pa.memory_map(path) if isinstance(store, fs.LocalFileSystem) else store.open_input_file(path)
 
 
+def read_sequence(file: str, number: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and mask of one sequence of a listed file, counted from 0; of a local file only its own pages are read."""
+    with open_mapped(f"{file}.ids") as source:
+        batch = pa.ipc.open_file(source).get_batch(number // BATCH)
+        length = batch.schema.field("ids").type.list_size
+        at = slice(number % BATCH * length, (number % BATCH + 1) * length)
+        if at.start >= batch.num_rows * length:
+            raise IndexError(f"{file} has no sequence {number}")
+        ids, mask = (batch.column(c).flatten().to_numpy(zero_copy_only=False)[at] for c in ("ids", "mask"))
+        return ids, mask
+
+
 def documents(sequences: pa.RecordBatchFileReader, places: pa.RecordBatchFileReader, before: int) -> Iterator[pa.RecordBatch]:
     """The documents of one file, batch by batch."""
     size = sequences.schema.field("ids").type.list_size * BATCH

@@ -5,7 +5,7 @@ import os
 import pytest
 from tokenizers import Tokenizer
 
-from crossrate.llm import bpe, exact_dedup, simhash
+from crossrate.llm import bpe, exact_dedup, simhash, token_files
 
 # repeated and null ids: two texts with three rows or more each, and two texts of their own
 ROWS = [(1, "one two three four five", "a"), (1, "one two three  four five", "b"), (2, "one two three four five", "c"), (None, "one two three four five", "d"),
@@ -39,3 +39,21 @@ def test_confusable_words_and_new_letters_get_their_own_ids(name):
     ids, counts = encoder.encode([t.encode() for t in texts])
     assert counts.tolist() == [len(real.encode(t, add_special_tokens=False)) for t in texts]
     assert ids.tolist() == [i for t in texts for i in real.encode(t, add_special_tokens=False).ids]
+
+
+def test_any_sequence_is_read_by_its_number(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = spark.createDataFrame([(i, f"text number {i} " * (i % 7)) for i in range(200)], "doc_id long, text string").coalesce(1)
+    real = Tokenizer.from_file(path)
+    run = [t for r in docs.orderBy("doc_id").collect() for t in [*real.encode(r.text, add_special_tokens=False).ids, 0]]
+    files = sorted(token_files.write_token_files(docs, path, length=8).collect(), key=lambda r: r.part)
+    for file in files:
+        own, run = run[: file.n_tokens], run[file.n_tokens :]
+        last = (len(own) - 1) // 8
+        for number in {0, last // 2, min(70, last), last}:
+            ids, mask = token_files.read_sequence(file.file, number)
+            want = own[8 * number : 8 * number + 8]
+            assert ids[mask].tolist() == want and mask.tolist() == [k < len(want) for k in range(8)]
+        with pytest.raises((IndexError, ValueError)):
+            token_files.read_sequence(file.file, last + 1)
+    assert not run
