@@ -109,3 +109,31 @@ def enforce(results: DataFrame) -> None:
     failed = [(r["rule"], r["violations"]) for r in results.filter(~F.col("passed")).collect()]
     if failed:
         raise QualityGateError(failed)
+
+
+def profile_values(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), valid: dict[str, Column] | None = None,
+                   parents: dict[str, DataFrame] | None = None) -> DataFrame:
+    """One row per group of ``by`` and column: rows, nulls, distinct values, range, mean, flagged and orphaned rows.
+
+    ``valid`` says of a column which of its values are right, others are
+    flagged; ``parents`` has a table of one column whose values it may refer
+    to.  Nulls are neither flagged nor orphans.  Texts have no mean.  Columns
+    are counted one after another, so no row is multiplied.
+    """
+    out = None
+    for name in columns:
+        value, kind = F.col("_value"), df.schema[name].dataType.simpleString()
+        rows = df.select(*by, F.col(name).alias("_value"), (~(valid or {}).get(name, F.lit(True))).alias("_bad"))
+        if name in (parents or {}):
+            parent = parents[name]
+            known = parent.select(F.col(parent.columns[0]).alias("_parent")).distinct()
+            rows = rows.join(known, value == F.col("_parent"), "left")
+        else:
+            rows = rows.withColumn("_parent", value)
+        part = rows.groupBy(*by).agg(
+            F.lit(name).alias("column_name"), F.count(F.lit(1)).alias("n_rows"), F.count_if(value.isNull()).alias("n_null"),
+            F.count_distinct(value).alias("n_distinct"), F.min(value).cast("string").alias("lowest"), F.max(value).cast("string").alias("highest"),
+            (F.lit(None) if kind in ("string", "date") else F.avg(value.cast("double"))).cast("double").alias("mean"),
+            F.count_if(value.isNotNull() & F.col("_bad")).alias("n_flagged"), F.count_if(value.isNotNull() & F.col("_parent").isNull()).alias("n_orphans"))
+        out = part if out is None else out.unionByName(part)
+    return out

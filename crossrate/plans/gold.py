@@ -19,6 +19,7 @@ from crossrate.operators.coverage import pivot_report, small_cell_guard, top_n_w
 from crossrate.operators.matching import nearest_by_value
 from crossrate.operators.resampling import mean_intervals
 from crossrate.operators.series import cut_series
+from crossrate.operators.tastes import forecast_held_out, hold_out_latest
 from crossrate.functions.bands import AGE_BANDS
 from crossrate.plans.lake import CANON_RANK, SOURCES, FilmLake
 from crossrate.sources.sinks import written
@@ -404,3 +405,19 @@ def source_profile_clusters(spark: SparkSession, root: str, k: int = 4) -> DataF
 def source_profile_means(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
     """What each kind of title is like: its number of titles and their mean position in every source."""
     return an.cluster_means(source_profile_clusters(spark, root, k), [f"z_{s}" for s in Z_SOURCES])
+
+
+def rating_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Each rater's latest timed rating beside its film's mean and what shared tastes make of it.
+
+    The factors of films and raters are written, and the mean squared errors
+    of both forecasts are logged.
+    """
+    rated = hold_out_latest(FilmLake(spark, root).raw("timed_ratings"), "userId", "movieId", "rating", "timestamp")
+    found, raters, films = forecast_held_out(rated, "userId", "movieId", "rating")
+    written(raters, "rater-factors")
+    written(films, "film-factors")
+    found = written(found.withColumnRenamed("item_mean", "film_mean"), "rating-forecasts")
+    errors = found.agg(*[F.avg(F.pow(F.col("rating").cast("double") - F.col(c), 2)).alias(c) for c in ("film_mean", "forecast")]).first()
+    log.info("mean squared error: film means %s, forecasts %s", errors["film_mean"], errors["forecast"])
+    return found

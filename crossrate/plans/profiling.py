@@ -14,6 +14,7 @@ from crossrate.operators import identity as idn
 from crossrate.operators.analysis import approx_median, exact_median
 from crossrate.operators.coverage import top_k
 from crossrate.operators.normalize import with_median
+from crossrate.operators.quality import profile_values
 from crossrate.plans.lake import MIN_VOTES, FilmLake
 
 KEY_PATTERN = r"^tt[0-9]+\z"
@@ -281,3 +282,11 @@ def title_kind_profile(spark: SparkSession, root: str) -> DataFrame:
         F.max("startYear").alias("last_year"), missing("runtimeMinutes").alias("no_runtime"), F.avg("runtimeMinutes").alias("mean_runtime"),
         missing("genres").alias("no_genres"), F.count_if("isAdult").alias("adults"), F.count("_rated").alias("rated"),
         F.coalesce(F.sum("numVotes"), F.lit(0)).cast("bigint").alias("votes"))
+
+
+def localised_title_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per region of the localised titles: how well their columns are filled, their ranges, and titles that the dump lacks."""
+    lake = FilmLake(spark, root)
+    return profile_values(lake.raw("alt_titles"), ["titleId", "ordering", "language", "isOriginalTitle"], by=["region"],
+                          valid={"titleId": F.col("titleId").rlike(r"^tt[0-9]+\z"), "ordering": F.col("ordering") > 0, "isOriginalTitle": F.col("isOriginalTitle").isin(0, 1)},
+                          parents={"titleId": lake.raw("title_basics").select("tconst")})

@@ -2,15 +2,19 @@
 
 import random
 import statistics
+from decimal import Decimal
 from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from crossrate.operators import analysis, matching, resampling, series
+from crossrate.operators import analysis, matching, quality, resampling, series, tastes
 from crossrate.operators.coverage import small_cell_guard
 from crossrate.operators.graph import connected
+from crossrate.plans import gold, snapshots
+from crossrate.sources.raw import RAW_SCHEMAS, raw_path, register_layers
+from tests.test_jobs_by_hand import A, TABLES
 
 
 # ---- resampling ----------------------------------------------------------------
@@ -128,3 +132,82 @@ def test_combinations_equal_plain_counting(spark):
 def test_members_of_thin_cells_are_dropped(spark):
     rows = spark.createDataFrame([(1, None), (2, None), (3, "a"), (4, "b"), (5, "b")], "k int, g string")
     assert {r.k for r in small_cell_guard(rows, None, 2, "members", by=["g"]).collect()} == {1, 2, 4, 5}
+
+
+# ---- tastes --------------------------------------------------------------------
+def forecasts(spark, rate):
+    """Held-out rows of made-up ratings: 60 raters, 30 films each, in the order of a shuffle of their own."""
+    rng = random.Random(11)
+    rows = [(u, m, rate(rng, u, m), t) for u in range(60) for t, m in enumerate(rng.sample(range(40), 30))]
+    df = spark.createDataFrame(rows, "u bigint, m bigint, r double, t bigint")
+    rated = tastes.hold_out_latest(df, "u", "m", "r", "t")
+    found = tastes.forecast_held_out(rated, "u", "m", "r")[0].collect()
+    assert {(r.u, r.m) for r in found} == {(u, m) for u, m, _, t in rows if t == 29}
+    return [statistics.mean((r.r - r[c]) ** 2 for r in found) for c in ("item_mean", "forecast")]
+
+
+def test_two_camps_are_told_apart(spark):
+    mean, forecast = forecasts(spark, lambda rng, u, m: 4.5 if (u + m) % 2 else 1.0)
+    assert forecast < 0.5 * mean
+
+
+def test_ratings_without_tastes_are_forecast_by_the_means(spark):
+    mean, forecast = forecasts(spark, lambda rng, u, m: rng.choice([1.0, 2.0, 3.0, 4.0, 5.0]))
+    assert forecast < 1.05 * mean
+
+
+def test_of_repeated_ratings_the_latest_and_lowest_counts(spark):
+    rows = [(1, 7, 3.0, 5), (1, 7, 2.0, 5), (1, 7, 5.0, 4), (1, 8, 4.0, 5), (1, 9, None, 9), (2, 7, 1.0, 1)]
+    found = tastes.hold_out_latest(spark.createDataFrame(rows, "u bigint, m bigint, r double, t bigint"), "u", "m", "r", "t").collect()
+    assert {tuple(r) for r in found} == {(1, 7, 2.0, False), (1, 8, 4.0, True), (2, 7, 1.0, False)}
+
+
+# ---- rules and reports -----------------------------------------------------------
+def test_a_planted_difference_fails_the_reconciliation(spark):
+    stored = spark.createDataFrame([(1, 5, None), (2, 6, "x"), (3, 7, "y"), (4, 8, "z")], "k int, n int, s string")
+    again = spark.createDataFrame([(1, 5, None), (2, 0, "x"), (3, 7, None), (9, 9, "q")], "k int, n int, s string")
+    assert quality.expect_reconciles("sums", stored, stored, ["k"], ["n", "s"]).collect() == [("sums", 0)]
+    assert quality.expect_reconciles("sums", stored, again, ["k"], ["n", "s"]).collect() == [("sums", 3)]
+
+
+def test_registered_tables_answer_sql_by_name(spark):
+    table = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n int")
+    assert register_layers(spark, {"named_two": table, "named_one": table.limit(0)}) == ["named_one", "named_two"]
+    assert spark.sql("select sum(n) from named_two where k = 'b'").collect() == [(2,)]
+
+
+def test_values_are_profiled_by_group(spark):
+    rows = spark.createDataFrame([("a", 1, "x"), ("a", 9, "y"), ("a", None, None), (None, 4, "x"), (None, 4, "x")], "g string, n int, p string")
+    found = quality.profile_values(rows, ["n", "p"], by=["g"], valid={"n": F.col("n") < 5}, parents={"p": rows.select("p").filter("p = 'x'")}).collect()
+    assert {tuple(r) for r in found} == {("a", "n", 3, 1, 2, "1", "9", 5.0, 1, 0), ("a", "p", 3, 1, 2, "x", "y", None, 0, 1),
+                                         (None, "n", 2, 0, 1, "4", "4", 4.0, 0, 0), (None, "p", 2, 0, 1, "x", "x", None, 0, 0)}
+
+
+def test_only_titles_rated_at_every_distance_stay_in_the_balanced_panel(spark, tmp_path):
+    """Alpha (1991) is rated in 1991 and 1992; Beta (1992) in 1992 only. The ratings are made up."""
+    def at(year):
+        return (year - 1970) * 31_556_952 + 15_000_000
+
+    ratings = [(1, 11, 4, at(1991)), (2, 11, 2, at(1992)), (1, 12, 5, at(1992)), (3, 12, 1, at(1995))]
+    tables = TABLES | {"timed_ratings": [(u, m, Decimal(r), t) for u, m, r, t in ratings]}
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, RAW_SCHEMAS[name]).coalesce(1).write.parquet(raw_path(str(tmp_path), name))
+    found = gold.balanced_panel_drift(spark, str(tmp_path), horizon=1, min_ratings=1).collect()
+    assert {tuple(r) for r in found} == {(0, "canon", 1, 1.0), (1, "canon", 1, -1.0)} and A == "tt0000001"
+
+
+def test_moves_between_snapshots_have_their_cause(spark, tmp_path):
+    schema = "version string, tconst string, source string, score double, scale_min double, scale_max double, votes bigint, collected_on date, measure string"
+
+    def row(version, title, score, votes=30):
+        return (version, title, "s", score, 0.0, 9.0, votes, None, None)
+
+    old = [row("v1", "a", 1.0), row("v1", "b", 2.0), row("v1", "c", 3.0), row("v1", "d", 4.0, 29), row("v1", "gone", 0.5)]
+    new = [row("v2", "a", 1.0), row("v2", "b", 5.0), row("v2", "c", 3.0), row("v2", "d", 4.0), row("v2", "nan", float("nan"))]
+    spark.createDataFrame(old + new, schema).write.parquet(raw_path(str(tmp_path), "snapshot_ratings"))
+    for name in ("snapshot_population", "snapshot_bridge"):
+        spark.createDataFrame([], "version string, tconst string").write.parquet(raw_path(str(tmp_path), name))
+    found = {r.tconst: tuple(r[2:]) for r in snapshots.position_moves(spark, str(tmp_path), "v1", "v2").collect()}
+    third = pytest.approx(1 / 3)
+    assert found == {"a": (third, 0.0, pytest.approx(-1 / 3), "others"), "b": (pytest.approx(2 / 3), 1.0, third, "own score"),
+                     "c": (1.0, third, pytest.approx(-2 / 3), "others"), "d": (None, pytest.approx(2 / 3), None, "entered"), "gone": (0.0, None, None, "left")}
