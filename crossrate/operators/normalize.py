@@ -60,13 +60,30 @@ def _join_ranks(df: DataFrame, ranks: DataFrame, by: Sequence[str], value: str,
     return df.join(ranks, cond, "left").drop("_rv", *[f"_rb_{b}" for b in by])
 
 
+def value_counts(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """``by..., value, _cnt``: how many rows of each group hold each value; small enough to store between runs."""
+    return df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_cnt"))
+
+
+def updated_counts(counts: DataFrame, removed: DataFrame, added: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Stored :func:`value_counts` brought up to date with the rows that went and came; a changed row is both."""
+    gone = value_counts(removed, by, value).withColumn("_cnt", -F.col("_cnt"))
+    moved = counts.unionByName(gone).unionByName(value_counts(added, by, value))
+    return moved.groupBy(*by, value).agg(F.sum("_cnt").alias("_cnt")).filter(F.col("_cnt") > 0)
+
+
 def value_places(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """One row per group and distinct ``value`` with its percent rank ``_pct``.
 
     Rows are counted before anything is put in order, so equal values never
     share a task.
     """
-    counts = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_cnt")).withColumn("_bucket", value_bucket(F.col(value)))
+    return count_places(value_counts(df, by, value), by, value)
+
+
+def count_places(counts: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """The result of :func:`value_places` from counted values."""
+    counts = counts.withColumn("_bucket", value_bucket(F.col(value)))
     filled = F.when(F.col(value).isNotNull(), F.col("_cnt"))
     group, start = Window.partitionBy(*by), Window.unboundedPreceding
     sizes = counts.groupBy(*by, "_bucket").agg(F.sum("_cnt").alias("_size"), F.sum(filled).alias("_filled"))
@@ -92,6 +109,11 @@ def with_rank(df: DataFrame, by: Sequence[str], value: str, out: str) -> DataFra
     return _join_places(df, value_places(df, by, value), by, value, out)
 
 
+def with_counted_rank(df: DataFrame, counts: DataFrame, by: Sequence[str], value: str, out: str) -> DataFrame:
+    """Add the percent rank of ``value`` within ``by``, read from counts that already cover the rows of ``df``."""
+    return _join_places(df, count_places(counts, by, value), by, value, out)
+
+
 def with_median(groups: DataFrame, df: DataFrame, by: Sequence[str], value: str, out: str) -> DataFrame:
     """Add to ``groups``, one row per ``by``, the exact median of ``value`` over the rows of ``df``.
 

@@ -7,13 +7,16 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crossrate.functions.bands import RUNTIME_EDGES, RUNTIME_LABELS, bucketize
 from crossrate.functions.ids import matches_key_pattern
 from crossrate.functions.numeric import pct
 from crossrate.operators import facts as fx
 from crossrate.operators import identity as idn
 from crossrate.operators import payloads as pl
+from crossrate.operators.forecast import forecast_label
 from crossrate.operators.graph import connected
 from crossrate.operators.matching import near_keys, with_name_key
+from crossrate.operators.reliability import Reliability, learn_reliability, likely_values
 from crossrate.plans.lake import FilmLake
 from crossrate.sources.raw import raw_path
 from crossrate.sources.sinks import written
@@ -200,6 +203,57 @@ def bridge_method_shares(spark: SparkSession, root: str) -> DataFrame:
     return g.join(F.broadcast(tot), "stage").select("stage", "method", "titles", pct("titles", "_total").alias("pct"))
 
 
+ID_SOURCES = ("link_file", "knowledge_graph", "lookup")
+
+
+def _id_claims(lake: FilmLake) -> tuple[DataFrame, Reliability]:
+    """What each id source says about every title, what the provider confirmed, and how reliable that makes the sources."""
+    hit = (lake.state.filter((F.col("tipo") == "find") & (F.col("status") == 200))
+           .select(F.col("tconst_esperado").alias("tconst"), F.array_min("hits").alias("lookup")))
+    hit = hit.groupBy("tconst").agg(F.min("lookup").alias("lookup"))
+    said = lake.verification.select("tconst", F.col("primary_id").alias("link_file"), F.col("secondary_id").alias("knowledge_graph"), "candidates")
+    claims = written(said.join(hit, "tconst", "left"), "id-claims")
+    return claims, learn_reliability(claims, ID_SOURCES, "candidates")
+
+
+def id_source_reliability(spark: SparkSession, root: str) -> DataFrame:
+    """How often each source of provider ids is right, from what the provider confirmed and from where the sources agree."""
+    return _id_claims(FilmLake(spark, root))[1].sources
+
+
+def likely_ids(spark: SparkSession, root: str) -> DataFrame:
+    """For titles that no response has confirmed: the likeliest provider id, and how likely it is right."""
+    claims, model = _id_claims(FilmLake(spark, root))
+    return likely_values(claims, "tconst", ID_SOURCES, "candidates", model).withColumnRenamed("value", "tmdb_id")
+
+
+AGE_RATINGS = ("L", "10", "12", "14", "16", "18")
+
+
+def age_rating_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Brazilian age rating of every verified title as known, and as titles like it suggest.
+
+    Logs how many titles of each known rating are forecast rightly.
+    """
+    lake = FilmLake(spark, root)
+    titles = lake.population.select("tconst", "decade", F.col("runtime").alias("_minutes"))
+    none = F.array().cast("array<string>")
+
+    def named(kind: str, values: Column) -> Column:
+        return F.coalesce(F.transform(values, lambda v: F.concat(F.lit(f"{kind}="), v.cast("string"))), none)
+
+    band = bucketize("_minutes", RUNTIME_EDGES, RUNTIME_LABELS, closed="right")
+    traits = F.concat(named("us", F.array("cert_us")), named("genre", F.col("genres")), named("keyword", F.col("keywords")),
+                      named("country", F.col("production_countries")), named("language", F.array("original_language")),
+                      named("decade", F.array("decade")), named("runtime", F.array(band)))
+    rows = written(lake.verified_records.join(titles, "tconst", "left").select("tconst", "rating_br", traits.alias("traits")), "age-rating-traits")
+    found = written(forecast_label(rows, "tconst", "rating_br", "traits", AGE_RATINGS), "age-rating-forecasts")
+    for r in found.filter("rating_br is not null").groupBy("rating_br").agg(
+            F.count(F.lit(1)).alias("n"), F.count_if(F.col("rating_br") == F.col("forecast")).alias("right")).orderBy("rating_br").collect():
+        log.info("age rating %s: %d of %d titles forecast rightly", r["rating_br"], r["right"], r["n"])
+    return found
+
+
 # ---- countries and facts ----------------------------------------------------
 def title_countries(spark: SparkSession, root: str) -> DataFrame:
     """Per population title: member count, sole country and presence of the US."""

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crossrate.operators.normalize import with_rank
+from crossrate.operators.normalize import updated_counts, value_counts, with_counted_rank, with_rank
+from crossrate.operators.summaries import quantiles, summarise
 from crossrate.sources.raw import raw_path, register_layers
+from crossrate.sources.sinks import written
 
 # Published tables: the stored table of each, and its key within a version.
 PUBLISHED = {
@@ -76,12 +78,17 @@ def snapshot_dictionary(spark: SparkSession, root: str, version: str = "2026-10-
     return out
 
 
+def _ranked_scores(spark: SparkSession, root: str, version: str, min_votes: int) -> DataFrame:
+    """The scores of one published version that take a place within their source."""
+    rows = snapshot_tables(spark, root, version)["rating_fact"]
+    return rows.filter((F.col("votes") >= min_votes) & F.col("score").isNotNull() & ~F.isnan("score")).select("tconst", "source", "score")
+
+
 def position_moves(spark: SparkSession, root: str, old_version: str = "2026-09-13", new_version: str = "2026-10-11",
                    min_votes: int = 30) -> DataFrame:
     """Each title's position within its source in two published versions, how it moved, and whether its own score did."""
     def ranked(version: str, side: str) -> DataFrame:
-        rows = snapshot_tables(spark, root, version)["rating_fact"]
-        rows = rows.filter((F.col("votes") >= min_votes) & F.col("score").isNotNull() & ~F.isnan("score")).select("tconst", "source", "score")
+        rows = _ranked_scores(spark, root, version, min_votes)
         return with_rank(rows, ["source"], "score", f"{side}_position").withColumnRenamed("score", f"_{side}_score")
 
     both = ranked(old_version, "old").join(ranked(new_version, "new"), ["tconst", "source"], "full_outer")
@@ -89,3 +96,32 @@ def position_moves(spark: SparkSession, root: str, old_version: str = "2026-09-1
     cause = (F.when(old.isNull(), "entered").when(new.isNull(), "left").when(F.col("_old_score") != F.col("_new_score"), "own score")
              .when(old != new, "others").otherwise("none"))
     return both.select("tconst", "source", old, new, (new - old).alias("move"), cause.alias("cause"))
+
+
+def updated_positions(spark: SparkSession, root: str, old_version: str = "2026-09-13", new_version: str = "2026-10-11",
+                      min_votes: int = 30) -> DataFrame:
+    """Each title's position within its source in the new version, from the old version's counts and the rows that changed.
+
+    The counts of the old version are stored; only added, removed and changed
+    scores are counted again, so a refresh that touches few titles counts few rows.
+    """
+    old, new = (_ranked_scores(spark, root, version, min_votes) for version in (old_version, new_version))
+    stored = written(value_counts(old, ["source"], "score"), "score-counts")
+    row = ["tconst", "source", "score"]
+    counts = written(updated_counts(stored, old.join(new, row, "left_anti"), new.join(old, row, "left_anti"), ["source"], "score"), "score-counts")
+    return with_counted_rank(new, counts, ["source"], "score", "position")
+
+
+VOTE_SHARES = {"lowest_tenth": 0.1, "lower_quarter": 0.25, "median": 0.5, "upper_quarter": 0.75, "highest_tenth": 0.9}
+
+
+def vote_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """How votes are spread over titles, per source and version and, with a null version, over all versions of a source.
+
+    One summary per source and version is stored; everything is read from
+    those, so a new version never needs the rows of earlier ones.
+    """
+    ratings = spark.read.parquet(raw_path(root, PUBLISHED["rating_fact"][0]))
+    stored = written(summarise(ratings, ["source", "version"], "votes"), "vote-summaries")
+    merged = quantiles(stored, ["source"], VOTE_SHARES).withColumn("version", F.lit(None).cast("string"))
+    return quantiles(stored, ["source", "version"], VOTE_SHARES).unionByName(merged)
