@@ -32,6 +32,7 @@ class Quantiser:
 
     centroids: np.ndarray  # lists x dimensions
     books: np.ndarray  # subspaces x codes x dimensions of a subspace
+    spread: float  # how many dimensions the vectors really fill, at most all of them
 
     def nearest(self, units: np.ndarray) -> np.ndarray:
         return (units @ self.centroids.T - (self.centroids**2).sum(1) / 2).argmax(1)
@@ -54,14 +55,15 @@ class Quantiser:
 
         Such a vector is nearer to that list's centroid than to the searching
         one's own.  Its step across the border between the two is at most
-        ``reach``, and beyond SIGMAS / sqrt(dimensions) of it only if it
-        points straight at the centroid.
+        ``reach``, and beyond SIGMAS / sqrt(filled dimensions) of it only if it
+        points straight at the centroid.  Up to SIGMAS**2 filled dimensions
+        the bound is exact.
         """
         fit = units @ self.centroids.T - (self.centroids**2).sum(1) / 2
         own = fit.argmax(1)
         squares = (self.centroids**2).sum(1)
         apart = np.sqrt(np.maximum(squares[own][:, None] + squares - 2 * self.centroids[own] @ self.centroids.T, 0))
-        bound = reach * min(1.0, SIGMAS / np.sqrt(units.shape[1])) * apart
+        bound = reach * min(1.0, SIGMAS / np.sqrt(self.spread)) * apart
         return np.nonzero(fit[np.arange(len(units)), own][:, None] - fit <= bound + 1e-9)
 
 
@@ -78,11 +80,18 @@ def k_means(points: np.ndarray, count: int, rounds: int = 8) -> np.ndarray:
     return centres
 
 
+def filled_dimensions(units: np.ndarray) -> float:
+    """The number of equally long axes that would spread the vectors as much as theirs do."""
+    around = units - units.mean(0)
+    spread = around.T @ around
+    return float(max(1.0, np.trace(spread) ** 2 / max((spread**2).sum(), 1e-300)))
+
+
 def fit_quantiser(units: np.ndarray, lists: int) -> Quantiser:
     """Fit centroids and codebooks to sample vectors of length one."""
     size = units.shape[1]
     width = next(w for w in (4, 3, 2, 5, 7, 1) if size % w == 0)
-    made = Quantiser(k_means(units, lists), np.zeros((size // width, CODES, width)))
+    made = Quantiser(k_means(units, lists), np.zeros((size // width, CODES, width)), filled_dimensions(units))
     rest = made.parts(units - made.centroids[made.nearest(units)])[:20_000]
     made.books = np.stack([k_means(rest[:, k], CODES, 4) for k in range(size // width)])
     return made

@@ -23,6 +23,7 @@ from crossrate.llm.shared import stage, text_blocks
 
 BLANKS = b" \t\n\v\f\r"
 SLOTS, KICKS = 4, 500  # entries of a bucket; moves before a filter counts as full
+LINES_PER_TASK = 5_000_000  # lines that ask one copy of a filter
 COUNTS = "high long, low long, n_docs long"
 
 
@@ -195,12 +196,13 @@ def drop_frequent_lines(docs: DataFrame, index: LineIndex, max_filter_bytes: int
 
     Filters of ``max_filter_bytes`` in all go to every task.  The few lines
     that a filter claims wrongly are known, since the index has all lines, and
-    go along.  Larger indexes are joined with the documents' lines instead;
-    the result is the same.
+    go along.  With larger indexes the documents' lines go to their shard's
+    filter instead, and the exact counts confirm what it claims; the result is
+    the same.
     """
     size = index.filters.agg(F.coalesce(F.sum(F.length("filter")), F.lit(0))).first()[0]
     if size > max_filter_bytes:
-        return _drop_by_join(docs, index)
+        return _drop_shard_by_shard(docs, index)
     spark = docs.sparkSession
     tables = {r.shard: np.frombuffer(r["filter"], np.uint32).reshape(-1, SLOTS) for r in index.filters.toLocalIterator()}
     shared, shards, least = spark.sparkContext.broadcast(tables), index.shards, index.min_chars
@@ -220,7 +222,7 @@ def drop_frequent_lines(docs: DataFrame, index: LineIndex, max_filter_bytes: int
     rare = index.counts.where(F.col("n_docs") < index.min_docs)
     mistaken = stage(rare.mapInArrow(wrong, COUNTS), "line-mistakes")
     if mistaken.count() * 16 > max_filter_bytes:
-        return _drop_by_join(docs, index)
+        return _drop_shard_by_shard(docs, index)
     except_for = spark.sparkContext.broadcast({(r.high, r.low) for r in mistaken.toLocalIterator()})
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -243,8 +245,12 @@ def kept_lines(part: pa.RecordBatch, lines: list[list[bytes]], frequent: set[byt
                                       ["doc_id", "n_lines", "n_dropped", "kept_text"])
 
 
-def _drop_by_join(docs: DataFrame, index: LineIndex) -> DataFrame:
-    """``drop_frequent_lines`` with the frequent lines joined to each row's lines."""
+def _drop_shard_by_shard(docs: DataFrame, index: LineIndex) -> DataFrame:
+    """``drop_frequent_lines`` where no task can hold all filters: each line asks that of its shard, and the counts confirm it.
+
+    A shard is asked by several tasks if many lines fall into it, each with a
+    copy of its filter, so that a line which most documents share is split.
+    """
     least = index.min_chars
     rows = stage(docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")), "line-texts")
 
@@ -262,8 +268,31 @@ def _drop_by_join(docs: DataFrame, index: LineIndex) -> DataFrame:
                 frequent = {key for key in map(line_key, lines) if hit and long_enough(key, least) and halves(key) in hit}
                 yield kept_lines(part.slice(k, 1), [lines], frequent)
 
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows come shard by shard, each filter before the lines that ask it."""
+        place, held = None, None
+        for batch in batches:
+            where = np.stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("shard", "part", "asks")], 1)
+            edges = [0, *(np.flatnonzero((where[1:] != where[:-1]).any(1)) + 1).tolist(), len(where)]
+            for start, stop in zip(edges, edges[1:]):
+                some, now = batch.slice(start, stop - start), tuple(where[start, :2])
+                if not where[start, 2]:
+                    place, held = now, CuckooFilter(np.frombuffer(some.column("filter")[0].as_py(), np.uint32).reshape(-1, SLOTS))
+                elif now == place:
+                    claimed = held.may_hold(some.column("low").to_numpy())
+                    yield some.select(["row", "high", "low"]).filter(pa.array(claimed))
+
+    lines = index.counts.agg(F.coalesce(F.sum("n_docs"), F.lit(0))).first()[0]
+    parts = 1 + lines // (index.shards * LINES_PER_TASK)
+    asked = (rows.select("row", "text").mapInArrow(hashes, "row long, high long, low long")
+             .select("row", "high", "low", F.lit(None).cast("binary").alias("filter"), _shard(index.shards).cast("long").alias("shard"),
+                     F.pmod(F.xxhash64("row"), F.lit(parts)).alias("part"), F.lit(True).alias("asks")))
+    zero = F.lit(0).cast("long")
+    held = index.filters.select(zero.alias("row"), zero.alias("high"), zero.alias("low"), "filter", "shard",
+                                F.explode(F.sequence(zero, F.lit(parts - 1).cast("long"))).alias("part"), F.lit(False).alias("asks"))
+    claimed = (held.unionByName(asked).repartition("shard", "part").sortWithinPartitions("shard", "part", "asks")
+               .mapInArrow(ask, "row long, high long, low long"))
     frequent = index.counts.where(F.col("n_docs") >= index.min_docs).select("high", "low")
-    found = (rows.select("row", "text").mapInArrow(hashes, "row long, high long, low long").join(frequent, ["high", "low"])
-             .groupBy("row").agg(F.collect_list(F.struct("high", "low")).alias("found")))
+    found = claimed.join(frequent, ["high", "low"]).groupBy("row").agg(F.collect_list(F.struct("high", "low")).alias("found"))
     return (rows.join(found, "row", "left").select("doc_id", "text", "found")
             .mapInArrow(drop, "doc_id long, n_lines long, n_dropped long, kept_text string"))

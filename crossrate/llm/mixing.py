@@ -13,16 +13,19 @@ from pyspark.sql import functions as F
 
 from crossrate.llm.shared import stage
 
+WRITE_EVERY = 8  # steps between two written tables of rates, which keeps expressions short
+
 
 def _words(text: Column) -> Column:
-    return F.filter(F.split(F.replace(F.coalesce(text, F.lit("")), F.lit("\n"), F.lit(" ")), " "), lambda w: w != "")
+    return F.filter(F.split(F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit("\n"), F.lit(" ")), " "), lambda w: w != "")
 
 
-def domain_words(docs: DataFrame, labelled: DataFrame, domains: list[str], max_rows: int = 20_000, max_words: int = 2_000) -> DataFrame:
-    """Naive Bayes evidence of the commonest words: ``word, evidence``, a log likelihood for each domain.
+def domain_words(docs: DataFrame, labelled: DataFrame, domains: list[str], max_rows: int = 20_000, min_count: int = 5) -> DataFrame:
+    """Naive Bayes evidence of words, whatever their case: ``word, evidence``, a log likelihood for each domain.
 
     ``labelled`` has ``doc_id, domain``.  At most ``max_rows`` of its rows are
-    used, chosen by a hash of their id, and at most ``max_words`` words kept.
+    used, chosen by a hash of their id, which bounds the number of words too.
+    Words that stand there fewer than ``min_count`` times say nothing.
     """
     sample = (labelled.where(F.col("domain").isin(domains) & F.col("doc_id").isNotNull()).select("doc_id", "domain")
               .orderBy(F.xxhash64("doc_id"), "domain").limit(max_rows))
@@ -30,9 +33,9 @@ def domain_words(docs: DataFrame, labelled: DataFrame, domains: list[str], max_r
              .select("domain", F.explode(_words(F.col("text"))).alias("word")))
     counts = found.groupBy("word").agg(*(F.count_if(F.col("domain") == d).alias(f"c{k}") for k, d in enumerate(domains)))
     total = sum(F.col(f"c{k}") for k in range(len(domains)))
-    top = stage(counts.orderBy(total.desc(), "word").limit(max_words), "domain-words")
-    sums = top.agg(*(F.coalesce(F.sum(f"c{k}"), F.lit(0)) for k in range(len(domains)))).first()
-    return top.select("word", F.array(*(F.log((F.col(f"c{k}") + 0.5) / (n + 0.5 * max_words)) for k, n in enumerate(sums))).alias("evidence"))
+    told = stage(counts.where(total >= min_count), "domain-words")
+    *sums, size = told.agg(*(F.coalesce(F.sum(f"c{k}"), F.lit(0)) for k in range(len(domains))), F.count("*")).first()
+    return told.select("word", F.array(*(F.log((F.col(f"c{k}") + 0.5) / (n + 0.5 * size)) for k, n in enumerate(sums))).alias("evidence"))
 
 
 def memberships(docs: DataFrame, words: DataFrame, domains: list[str], strength: int = 30) -> DataFrame:
@@ -75,19 +78,24 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
     total = sum(present)
     if growth is None:
         growth = max((p / total / s for p, s in zip(present, shares) if s > 0), default=1.0) if total else 1.0
-    moves = [0.0] * len(domains)
+    rows, moves = rows.withColumn("rate", F.lit(max(least, growth))), []
 
     def rate() -> Column:
-        moved = sum(F.col("membership")[k] * F.lit(m) for k, m in enumerate(moves))
-        return F.greatest(F.lit(least), F.lit(growth) + moved)
+        """The rate after the moves since it was last written, each projected onto the allowed range."""
+        now = F.col("rate")
+        for move in moves:
+            now = F.greatest(F.lit(least), now + sum(F.col("membership")[k] * F.lit(m) for k, m in enumerate(move)))
+        return now
 
     for _ in range(steps if total else 0):
-        now = rows.agg(*(F.sum(rate() * t) for t in tokens)).first()
+        now = rows.select("n_tokens", "membership", rate().alias("rate")).agg(*(F.sum(F.col("rate") * t) for t in tokens)).first()
         gaps = [(growth * total * s - n) / max(p, 1.0) for s, n, p in zip(shares, now, present)]
         if max(abs(g) * p for g, p in zip(gaps, present)) <= tolerance * growth * total:
             break
-        moves = [m + g for m, g in zip(moves, gaps)]
-    return rows.select("doc_id", "n_tokens", "membership", rate().alias("rate"))
+        moves.append(gaps)
+        if len(moves) == WRITE_EVERY:
+            rows, moves = stage(rows.withColumn("rate", rate()), "mixing-rates"), []
+    return rows.withColumn("rate", rate())
 
 
 def mix(docs: DataFrame, rates: DataFrame) -> DataFrame:

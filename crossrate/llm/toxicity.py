@@ -37,7 +37,9 @@ CLASSES = {
 WORD_CLASS = {word.encode(): kind for kind, words in CLASSES.items() for word in words.split()}
 
 # A machine maps (state, class) to (next state, factor on the word's weight, weight added); others leave it as it is.
+# In this order: insults that pile up, insults after a target, negated ones, reported ones, and threats that name a target.
 MACHINES = (
+    {(0, INSULT): (1, 1, 0), (1, INSULT): (1, 1.5, 0)},
     {(0, TARGET): (1, 1, 0), (1, INSULT): (1, 1.5, 0)},
     {(0, NEGATION): (1, 1, 0), (1, INSULT): (0, 0.5, 0), (1, THREAT): (0, 1, 0)},
     {(0, REPORT): (1, 1, 0), (1, INSULT): (1, 0.6, 0)},
@@ -107,13 +109,13 @@ def _terms(text: bytes) -> set[bytes]:
     return words | {w[:n] + b"*" for w in words for n in BEGINNINGS if len(w) > n}
 
 
-def learn(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_terms: int = 5_000) -> ToxicityModel:
+def learn(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> ToxicityModel:
     """Learn from at most ``max_rows`` labelled documents, chosen by a hash of their id.
 
     ``labels`` has ``doc_id, toxic`` (0 or 1); rows with nulls are ignored.  A
     term is an insult if it stands in toxic documents far more often than in
     others, and after several different words, so that phrases which copies
-    repeat don't count.  At most ``max_terms`` are kept.
+    repeat don't count.  All such terms are kept; the labelled rows bound their number.
     """
     sample = (labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna()
               .orderBy(F.xxhash64("doc_id"), "toxic").limit(max_rows))
@@ -131,7 +133,7 @@ def learn(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_terms:
     weight = F.log((F.col("toxic") + 0.5) / toxic) - F.log((F.col("other") + 0.5) / other)
     counts = (rows.mapInArrow(count, "term binary, toxic long, other long").groupBy("term")
               .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).withColumn("weight", weight))
-    found = counts.where("toxic >= 3 and weight >= 3.5").orderBy(F.desc(F.col("weight") * F.log("toxic")), "term").limit(max_terms)
+    found = counts.where("toxic >= 3 and weight >= 3.5")
     terms = {bytes(r.term): r.weight for r in found.collect()}
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

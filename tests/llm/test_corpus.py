@@ -219,3 +219,28 @@ def test_empty_tables(spark):
                quality.score_quality(docs, labels, F.col("label"), F.col("label")), mixing.mixing_rates(docs, labels, {"en": 1.0}),
                embedding_dedup.group_near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>"))]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_near_vectors_are_found_where_vectors_fill_few_dimensions():
+    """Vectors of 768 dimensions that lie along eight directions, each with a copy just near enough."""
+    rng = np.random.default_rng(5)
+    axes = np.linalg.qr(rng.normal(size=(768, 8)))[0].T
+    units = (lambda v: v / np.linalg.norm(v, axis=1, keepdims=True))(rng.normal(size=(4000, 8)))
+    aside = rng.normal(size=units.shape)
+    aside -= (aside * units).sum(1, keepdims=True) * units
+    copies = 0.951 * units + np.sqrt(1 - 0.951**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    made = embedding_dedup.Quantiser(embedding_dedup.k_means(units @ axes, 200), np.zeros((1, 1, 768)), embedding_dedup.filled_dimensions(units @ axes))
+    asked, lists = made.probes(units @ axes, np.sqrt(2 - 2 * 0.95))
+    probed = np.zeros((len(units), 200), bool)
+    probed[asked, lists] = True
+    assert made.spread < 9 and probed[np.arange(len(units)), made.nearest(copies @ axes)].mean() >= 0.99
+
+
+def test_rates_meet_their_targets_and_stay_in_range(spark):
+    words = {"a": "alpha beta gamma", "b": "delta epsilon zeta"}
+    rows = [(k, " ".join([words["a" if k % 4 else "b"]] * (k % 5 + 1))) for k in range(200)] + [(900, None)]
+    labelled = spark.createDataFrame([(k, "a" if k % 4 else "b") for k in range(100)], "doc_id long, domain string")
+    for least, growth in ((1.0, None), (0.0, 1.0)):
+        rates = mixing.mixing_rates(documents(spark, rows), labelled, {"a": 1.0, "b": 1.0}, growth=growth, least=least).collect()
+        tokens = np.array([np.array(r.membership) * r.n_tokens * r.rate for r in rates]).sum(0)
+        assert len(rates) == 201 and abs(tokens[0] / tokens.sum() - 0.5) < 1e-3 and all(r.rate >= least for r in rates)
