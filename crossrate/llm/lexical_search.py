@@ -26,6 +26,7 @@ from crossrate.llm.shared import stage, text_blocks
 # Terms are runs of digits, letters and everything beyond ASCII; A-Z become a-z.
 TERM_BYTES = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256)).lower()
 PACK_TERMS = 400_000  # about as many query terms are searched for in one pass over the index
+GROUP_BLOCKS = 4  # blocks that a task writes or reads at once, each of some megabytes
 NO_ID = -(2**63)  # stands for a null doc_id
 INDEX = "doc_ids array<long>, lengths array<int>, terms array<binary>, starts array<int>, docs array<int>, counts array<int>"
 BOUNDED = ("doc_ids array<long>, starts array<int>, docs array<int>, weights array<long>, "
@@ -65,7 +66,7 @@ def build_index(docs: DataFrame) -> DataFrame:
                 pc.fill_null(part.column("doc_id").cast(pa.int64()), NO_ID), np.bincount(owner, minlength=len(texts)).astype(np.int32), coded.dictionary.cast(pa.binary()),
                 starts.astype(np.int32), (found % len(texts)).astype(np.int32), counts.astype(np.int32)), names)
 
-    return stage(docs.select("doc_id", "text").mapInArrow(invert, INDEX), "term-index")
+    return stage(docs.select("doc_id", "text").mapInArrow(invert, INDEX), "term-index", GROUP_BLOCKS)
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
@@ -125,7 +126,7 @@ def bound_index(index: DataFrame, terms: list[bytes], weights: np.ndarray, queri
             yield pa.RecordBatch.from_arrays(_lists(
                 doc_ids, first.astype(np.int32), docs, gain, np.array(single, np.int64), np.array(joint, np.int64)), names)
 
-    return stage(index.mapInArrow(weigh, BOUNDED), "bounded-index")
+    return stage(index.mapInArrow(weigh, BOUNDED), "bounded-index", GROUP_BLOCKS)
 
 
 def prefix_bounds(single: list[int], joint: list[int]) -> list[int]:

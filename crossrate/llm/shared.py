@@ -18,14 +18,16 @@ from crossrate.session import shared_folder
 BLOCK_BYTES = 2 << 20
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
+def stage(df: DataFrame, name: str, group_rows: int | None = None) -> DataFrame:
     """Write ``df`` once below ``spark.checkpoint.dir`` and read it back.
 
     Everything before it is computed once, and a lost executor costs nothing
-    that was written.  Each call writes a new folder.
+    that was written.  Each call writes a new folder.  Spark writes and reads
+    up to thousands of rows at once; where a row holds megabytes,
+    ``group_rows`` says how many may be in memory together.
     """
     path = f"{shared_folder(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    (df.write.option("parquet.block.row.count.limit", group_rows) if group_rows else df.write).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

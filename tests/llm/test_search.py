@@ -5,6 +5,9 @@ import random
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
+
 from crossrate.llm import lexical_search
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -58,3 +61,11 @@ def test_empty_tables_give_no_rows(spark):
 def test_pairs_that_never_meet_bound_by_the_larger_weight():
     assert lexical_search.prefix_bounds([5, 7, 4], [5, 7, 7]) == [0, 5, 7, 11]
     assert lexical_search.prefix_bounds([5, 7, 4], [5, 12, 7]) == [0, 5, 12, 12]
+
+
+def test_few_blocks_are_in_memory_together(spark):
+    docs = spark.range(10).coalesce(1).select(F.col("id").alias("doc_id"), F.repeat(F.concat(F.lit("word"), "id", F.lit(" ")), 400_000).alias("text"))
+    index = lexical_search.build_index(docs)
+    files = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in index.inputFiles()]
+    groups = [m.row_group(i).num_rows for m in files for i in range(m.num_row_groups)]
+    assert sum(groups) == 10 and max(groups) <= lexical_search.GROUP_BLOCKS
