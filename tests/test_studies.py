@@ -2,6 +2,7 @@
 
 import random
 import statistics
+import time
 from decimal import Decimal
 from itertools import combinations
 
@@ -151,6 +152,21 @@ def test_two_camps_are_told_apart(spark):
     assert forecast < 0.5 * mean
 
 
+def test_learning_leaves_few_shuffle_files(spark):
+    def shuffles():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        names = (files.apply(i).getName() for i in range(files.size()))
+        return {n.split("_")[1] for n in names if n.startswith("shuffle_")}
+
+    rows = spark.range(600).selectExpr("int(id % 30) user", "int(id % 20) item", "double(id % 7) - 3 residual")
+    before = shuffles()
+    tastes.learn_tastes(rows, 2)
+    until = time.monotonic() + 20  # Spark deletes files a moment later
+    while len(shuffles() - before) > 10 and time.monotonic() < until:
+        time.sleep(0.2)
+    assert len(shuffles() - before) <= 10
+
+
 def test_ratings_without_tastes_are_forecast_by_the_means(spark):
     mean, forecast = forecasts(spark, lambda rng, u, m: rng.choice([1.0, 2.0, 3.0, 4.0, 5.0]))
     assert forecast < 1.05 * mean
