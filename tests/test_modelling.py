@@ -54,6 +54,19 @@ def test_drift_less_the_leniency_of_raters(spark):
         assert [got[key].raw_deviation, got[key].adjusted_deviation] == pytest.approx([np.mean([r[k] for r in rows]) for k in (1, 2)])
 
 
+def test_ratings_stream_past_titles_and_raters(spark):
+    ratings = spark.createDataFrame([(1, 1, 4.0, 990000000)], "userId long, movieId long, rating double, timestamp long")
+    titles = spark.createDataFrame([("t1", 1, 2000, 0.9)], "tconst string, movieId long, year int, vote_rank double")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = fx.rater_adjusted_drift(ratings, titles, 0.75)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "SortMergeJoin [userId" not in plan
+    assert "ShuffledHashJoin [userId" in plan and "ShuffledHashJoin [movieId" in plan
+
+
 def test_effects_minimise_the_penalised_error(spark):
     rng = np.random.default_rng(2)
     rows = [([("genre", g) for g in "abc" if rng.random() < 0.5] + [("size", str(rng.choice(["s", "l"])))], float(rng.normal())) for _ in range(60)]
