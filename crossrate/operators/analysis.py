@@ -108,14 +108,22 @@ def shared_combinations(rows: DataFrame, traits: str, value: str, min_n: int) ->
         held = longer.join(common.select("traits"), "traits", "left_semi")
 
 
+CLUSTER_ROWS = 250_000  # about as many rows are read by one task of each k-means step
+
+
 def clusters(rows: DataFrame, key: str, values: Sequence[str], k: int, seeds: int = 5) -> DataFrame:
     """Add each row's ``cluster`` (from 1) and its ``distance`` to the mean of that cluster's rows.
 
     k-means runs from several starts and the tightest result is kept.  Rows
-    are put in order of ``key`` first, so a rerun groups them alike; clusters
-    are numbered by their means.
+    are dealt by ``key`` and put in order first, so a rerun groups them alike;
+    clusters are numbered by their means.  The rows are written before: each
+    of the many short steps then runs a few tasks that report on one scan, not
+    on everything that led to the rows.
     """
-    points = VectorAssembler(inputCols=list(values), outputCol="_point").transform(rows.orderBy(key, *values)).persist()
+    rows = written(rows, "cluster-rows")
+    parts = rows.count() // CLUSTER_ROWS + 1
+    rows = written(rows.repartition(parts, key).sortWithinPartitions(key, *values), "cluster-points")
+    points = VectorAssembler(inputCols=list(values), outputCol="_point").transform(rows)
     if points.isEmpty():
         return rows.select("*", F.lit(1).alias("cluster"), F.lit(0.0).alias("distance"))
     models = [KMeans(k=k, seed=seed, maxIter=200, tol=1e-6, featuresCol="_point", predictionCol="_found").fit(points) for seed in range(seeds)]

@@ -96,6 +96,19 @@ def test_clusters_hold_their_nearest_rows(spark):
     assert an.clusters(same.limit(0), "tconst", ["x", "y"], 3).isEmpty()
 
 
+def test_steps_of_the_clustering_run_few_tasks(spark):
+    df = spark.range(0, 400, 1, 8).selectExpr("id", "double(id % 7) x", "double(id % 5) y")
+    context = spark.sparkContext
+    context.setJobGroup("clusters", "clusters")
+    try:
+        an.clusters(df, "id", ["x", "y"], 3)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("clusters") for s in tracker.getJobInfo(job).stageIds]
+    assert np.median([s.numTasks for s in stages if s]) == 1
+
+
 def test_every_catalogue_film_of_the_name_and_year_is_a_candidate(spark):
     lake = FilmLake(spark, "unused")
     lake.population = spark.createDataFrame([("t1", "Alpha", 1990), ("t2", "Beta", 1990), ("t3", "Gamma", 1990), ("t4", "Delta", 1990)], "tconst string, title string, year int")
